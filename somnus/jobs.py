@@ -286,3 +286,21 @@ def check_rates_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.quality_report(published_models(_model(spark, tables_dir)))
+
+
+# publishing --------------------------------------------------------------------------------------
+def build_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish staging views and rebuild the analytics tables in a fresh warehouse folder."""
+    from somnus.plans.loads import Warehouse, build_analytics as build
+    from somnus.session import run_folder
+    wh = Warehouse(spark, run_folder(spark, "build-analytics"))
+    return build(_model(spark, tables_dir), wh)
+
+
+def clustered_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the facts and billing with a layout that lets date, clinic and month filters skip files."""
+    from somnus.plans.loads import clustered_write as write
+    from somnus.session import run_folder
+    m = _model(spark, tables_dir)
+    return write(m.fct_appointments, m.fct_sleep_studies, m.stg_billing,
+                 run_folder(spark, "clustered-write"))

@@ -128,15 +128,23 @@ INSTANCE_SCHEMA = T.StructType([T.StructField("model", T.StringType()),
                                 T.StructField("check", T.StringType())])
 
 
-def declared_instances(spark: SparkSession) -> DataFrame:
-    """The 73 declared check instances (a fixed list of rule definitions)."""
+def _instance_rows() -> list:
     rows = [(m, c, "not_null") for m, cols in NOT_NULL for c in cols]
     rows += [(m, c, "unique") for m, c in UNIQUE]
     rows += [(m, c, "accepted_values") for m, c, _ in ACCEPTED_VALUES]
     rows += [(m, c, "relationships") for m, c, _ in RELATIONSHIPS]
     rows += [("fct_appointments", None, "no_future_appointments"),
              ("mart_clinic_monthly_metrics", None, "rates_in_range")]
-    return spark.createDataFrame(rows, INSTANCE_SCHEMA)
+    return rows
+
+
+def instance_count() -> int:
+    return len(_instance_rows())
+
+
+def declared_instances(spark: SparkSession) -> DataFrame:
+    """The 73 declared check instances (a fixed list of rule definitions)."""
+    return spark.createDataFrame(_instance_rows(), INSTANCE_SCHEMA)
 
 
 def quality_report(models: dict, as_of=DEFAULT_AS_OF) -> DataFrame:

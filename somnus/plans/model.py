@@ -121,3 +121,20 @@ class ClinicModel:
 
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+    def use_published(self, name: str, df: DataFrame) -> None:
+        """Let downstream models read ``name`` from its published table."""
+        self.__dict__[name] = df
+
+
+class WarehouseModel(ClinicModel):
+    """The same model over raw tables already loaded into a warehouse folder."""
+
+    def __init__(self, spark: SparkSession, warehouse, as_of=DEFAULT_AS_OF,
+                 run_ts=DEFAULT_RUN_TS):
+        super().__init__(spark, tables_dir=None, as_of=as_of, run_ts=run_ts)
+        self.warehouse = warehouse
+
+    @cached_property
+    def _raw(self) -> dict:
+        return {t.name: self.warehouse.read_raw(t) for t in schemas.ALL_SOURCES}
