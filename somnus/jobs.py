@@ -304,3 +304,20 @@ def clustered_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _model(spark, tables_dir)
     return write(m.fct_appointments, m.fct_sleep_studies, m.stg_billing,
                  run_folder(spark, "clustered-write"))
+
+
+# models and text similarity ------------------------------------------------------------------------
+def no_show_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from somnus.plans import models
+    m = _model(spark, tables_dir)
+    people = patients.latest_patients(read_source(spark, tables_dir, schemas.PATIENTS))
+    return models.no_show_model(m.stg_appointments, people)
+
+
+def severity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from somnus.plans import models
+    return models.severity_model(_model(spark, tables_dir).stg_sleep_studies)
+
+
+def note_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notes.note_near_duplicates(_model(spark, tables_dir).stg_clinician_notes)

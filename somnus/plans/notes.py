@@ -28,3 +28,16 @@ def notes_redacted(stg_notes: DataFrame) -> DataFrame:
     text, count = contact.redact("content")
     return stg_notes.select("note_id", "patient_id", text.alias("redacted_content"),
                             count.alias("redactions"))
+
+
+def note_near_duplicates(stg_notes: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """Pairs of notes whose 5-word shingle sets have Jaccard similarity >= threshold.
+
+    One note per id (the smallest content), notes without content left out.
+    """
+    from somnus.operators.similarity import near_duplicate_pairs
+    notes = (stg_notes.where(F.col("content").isNotNull())
+             .groupBy("note_id").agg(F.min("content").alias("content")))
+    pairs = near_duplicate_pairs(notes, "note_id", "content", threshold=threshold)
+    return pairs.select(F.col("id_a").alias("note_a"), F.col("id_b").alias("note_b"),
+                        F.col("similarity").cast("double"))
