@@ -25,8 +25,13 @@ def shingle_sets(df: DataFrame, text_col: str, k: int = 5) -> DataFrame:
     return df.withColumn("shingles", F.array_sort(F.array_distinct(shingles)))
 
 
+def _seeded_hash(seed: int):
+    # a one-argument lambda: with two, transform would pass the element index
+    return lambda s: F.xxhash64(s, F.lit(seed))
+
+
 def minhash_signature(shingles, n_hashes: int):
-    return F.array(*[F.array_min(F.transform(shingles, lambda s, seed=seed: F.xxhash64(s, F.lit(seed))))
+    return F.array(*[F.array_min(F.transform(shingles, _seeded_hash(seed)))
                      for seed in range(1, n_hashes + 1)])
 
 
