@@ -10,12 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 DEFAULT_BROADCAST_ROWS = 200_000
+_DECISIONS: dict = {}
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+
+    The decision is remembered per logical plan, so a lookup used in several
+    joins of one job is counted once.
+    """
+    key = (df.semanticHash(), max_rows)
+    if key not in _DECISIONS:
+        if len(_DECISIONS) > 1024:
+            _DECISIONS.clear()
+        _DECISIONS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _DECISIONS[key] else df
 
 
 def lookup_key(rows: DataFrame, dim: DataFrame, natural_key: str, surrogate: str,

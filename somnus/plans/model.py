@@ -40,16 +40,21 @@ class ClinicModel:
 
     # raw ---------------------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
+        if name not in self._raw:
+            self._raw[name] = self._build_raw(schemas.BY_NAME[name])
         return self._raw[name]
 
     @cached_property
     def _raw(self) -> dict:
-        out = {}
-        for table in schemas.INCREMENTAL_SOURCES:
-            out[table.name] = raw.raw_incremental(self.landing(table), table)
-        for table in (schemas.CLINICS, schemas.CLINICIANS, schemas.BILLING):
-            out[table.name] = raw.raw_snapshot(self.landing(table), table, self.run_ts)
-        return out
+        return {}
+
+    def _build_raw(self, table: schemas.RawTable) -> DataFrame:
+        if table.mark_column:
+            # The raw layer is a stored layer: materialise the replayed load once
+            # in the checkpoint folder so later plans scan it instead of replaying
+            # the deliveries again, and so a lost executor does not recompute it.
+            return raw.raw_incremental(self.landing(table), table).checkpoint(eager=True)
+        return raw.raw_snapshot(self.landing(table), table, self.run_ts)
 
     # staging -----------------------------------------------------------------
     @cached_property
@@ -135,6 +140,5 @@ class WarehouseModel(ClinicModel):
         super().__init__(spark, tables_dir=None, as_of=as_of, run_ts=run_ts)
         self.warehouse = warehouse
 
-    @cached_property
-    def _raw(self) -> dict:
-        return {t.name: self.warehouse.read_raw(t) for t in schemas.ALL_SOURCES}
+    def _build_raw(self, table: schemas.RawTable) -> DataFrame:
+        return self.warehouse.read_raw(table)
