@@ -21,7 +21,9 @@ def latest_patients(landing_patients: DataFrame) -> DataFrame:
     so a patient with very many rows never lands whole in one task.
     """
     cleaned = stg_patients(landing_patients, carry=("received_at",))
-    best = F.max_by(F.struct(*PATIENT_COLUMNS[1:]), F.struct("updated_at", "received_at"))
+    # created_at only breaks ties left by identical update and delivery times
+    best = F.max_by(F.struct(*PATIENT_COLUMNS[1:]),
+                    F.struct("updated_at", "received_at", "created_at"))
     return (cleaned.groupBy("patient_id").agg(best.alias("v"))
             .select("patient_id", *[F.col(f"v.{c}").alias(c) for c in PATIENT_COLUMNS[1:]]))
 

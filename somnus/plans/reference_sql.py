@@ -151,7 +151,7 @@ fct_sleep_studies AS (
 
 
 def _rate(n: str, d: str) -> str:
-    return f"CASE WHEN {d} > 0 THEN (20000 * {n} + {d}) // (2 * {d}) / 10000.0 END"
+    return f"CASE WHEN ({d}) > 0 THEN (20000 * ({n}) + ({d})) // (2 * ({d})) / 10000.0 END"
 
 
 METRIC_CTES = f"""
@@ -296,6 +296,326 @@ SELECT ingested_at AS run_at, source_name, count(*) AS attempts,
        count(*) FILTER (WHERE status IS DISTINCT FROM 'success') = 0 AS all_succeeded
 FROM ingestion_log GROUP BY GROUPING SETS ((ingested_at, source_name), (ingested_at))"""
 
+CARE_EPISODES = _select("""
+, one AS (
+  SELECT appointment_id, min({'d': appointment_date, 'p': patient_id, 's': status}) AS r
+  FROM stg_appointments WHERE patient_id IS NOT NULL AND appointment_date IS NOT NULL
+  GROUP BY appointment_id),
+days AS (
+  SELECT r.p AS patient_id, r.d AS day, count(*) AS n,
+         count(*) FILTER (WHERE r.s = 'completed') AS done
+  FROM one GROUP BY ALL),
+marked AS (
+  SELECT *, CASE WHEN lag(day) OVER (PARTITION BY patient_id ORDER BY day) IS NULL
+                   OR day - lag(day) OVER (PARTITION BY patient_id ORDER BY day) > 30
+                 THEN 1 ELSE 0 END AS new_episode
+  FROM days),
+numbered AS (
+  SELECT *, sum(new_episode) OVER (PARTITION BY patient_id ORDER BY day
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode_no
+  FROM marked)
+SELECT patient_id, CAST(episode_no AS BIGINT) AS episode_no, min(day) AS start_date,
+       max(day) AS end_date, CAST(sum(n) AS BIGINT) AS appointments,
+       CAST(sum(done) AS BIGINT) AS completed, CAST(max(day) - min(day) AS BIGINT) AS span_days
+FROM numbered GROUP BY patient_id, episode_no""")
+
+COHORT_RETENTION = _select(f"""
+, visits AS (
+  SELECT DISTINCT patient_id, CAST(date_trunc('month', appointment_date) AS DATE) AS month
+  FROM stg_appointments
+  WHERE status = 'completed' AND patient_id IS NOT NULL AND appointment_date IS NOT NULL),
+cohort AS (SELECT patient_id, min(month) AS cohort_month FROM visits GROUP BY patient_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohort GROUP BY cohort_month),
+grid AS (SELECT cohort_month, cohort_size, range AS months_after FROM sizes, range(0, 7)),
+active AS (
+  SELECT c.cohort_month, datediff('month', c.cohort_month, v.month) AS months_after,
+         count(*) AS active_patients
+  FROM visits v JOIN cohort c USING (patient_id) GROUP BY ALL)
+SELECT g.cohort_month, CAST(g.months_after AS BIGINT) AS months_after, g.cohort_size,
+       coalesce(a.active_patients, 0) AS active_patients,
+       {_rate('coalesce(a.active_patients, 0)', 'g.cohort_size')} AS retention
+FROM grid g LEFT JOIN active a USING (cohort_month, months_after)""")
+
+STUDY_TO_THERAPY_DAYS = _select("""
+, first_study AS (
+  SELECT patient_id, min(study_date) AS first_study_date FROM stg_sleep_studies
+  WHERE status = 'completed' AND patient_id IS NOT NULL AND study_date IS NOT NULL
+  GROUP BY patient_id),
+therapy AS (
+  SELECT f.patient_id, min(a.appointment_date) AS first_therapy_date
+  FROM first_study f JOIN stg_appointments a ON a.patient_id = f.patient_id
+  WHERE a.appointment_type = 'cpap_followup' AND a.status = 'completed'
+    AND a.appointment_date >= f.first_study_date
+  GROUP BY f.patient_id)
+SELECT f.patient_id, f.first_study_date, t.first_therapy_date,
+       CAST(t.first_therapy_date - f.first_study_date AS BIGINT) AS days_to_therapy
+FROM first_study f LEFT JOIN therapy t USING (patient_id)""")
+
+CARE_PATHWAY_FUNNEL = _select(f"""
+, consults AS (
+  SELECT patient_id, appointment_date, clinic_id FROM stg_appointments
+  WHERE status = 'completed' AND appointment_type = 'initial_consult'
+    AND patient_id IS NOT NULL AND appointment_date IS NOT NULL),
+entry AS (
+  SELECT c.patient_id, c.appointment_date AS entry_date, min(c.clinic_id) AS entry_clinic_id
+  FROM consults c
+  WHERE c.appointment_date = (SELECT min(appointment_date) FROM consults x
+                              WHERE x.patient_id = c.patient_id)
+  GROUP BY c.patient_id, c.appointment_date),
+studied AS (
+  SELECT e.patient_id, min(s.study_date) AS first_study
+  FROM entry e JOIN stg_sleep_studies s ON s.patient_id = e.patient_id
+  WHERE s.status = 'completed' AND s.study_date IS NOT NULL AND s.study_date >= e.entry_date
+  GROUP BY e.patient_id),
+treated AS (
+  SELECT DISTINCT st.patient_id FROM studied st JOIN stg_appointments a
+    ON a.patient_id = st.patient_id
+  WHERE a.appointment_type = 'cpap_followup' AND a.status = 'completed'
+    AND a.appointment_date >= st.first_study),
+per AS (
+  SELECT e.entry_clinic_id, CAST(date_trunc('month', e.entry_date) AS DATE) AS entry_month,
+         st.first_study IS NOT NULL AS is_studied, t.patient_id IS NOT NULL AS is_treated
+  FROM entry e LEFT JOIN studied st USING (patient_id) LEFT JOIN treated t USING (patient_id))
+SELECT entry_clinic_id, entry_month, count(*) AS consulted,
+       count(*) FILTER (WHERE is_studied) AS studied, count(*) FILTER (WHERE is_treated) AS treated,
+       {_rate('count(*) FILTER (WHERE is_studied)', 'count(*)')} AS study_rate,
+       {_rate('count(*) FILTER (WHERE is_treated)', 'count(*) FILTER (WHERE is_studied)')}
+         AS treatment_rate
+FROM per GROUP BY ALL""")
+
+CLINICIAN_REVENUE = _select("""
+, seen AS (SELECT appointment_id, min(clinician_id) AS clinician_id FROM stg_appointments
+           GROUP BY appointment_id)
+SELECT s.clinician_id, CAST(date_trunc('month', b.service_date) AS DATE) AS month_date,
+       count(*) AS lines, CAST(sum(CAST(b.amount AS DECIMAL(18,2))) AS DOUBLE) AS billed,
+       CAST(coalesce(sum(CAST(b.amount AS DECIMAL(18,2))) FILTER (
+           WHERE b.billing_status IN ('paid', 'approved')), 0) AS DOUBLE) AS collected
+FROM stg_billing b LEFT JOIN seen s ON b.appointment_id = s.appointment_id
+GROUP BY ALL""")
+
+INSURER_COLLECTION_RATES = _select(f"""
+, sums AS (
+  SELECT insurance_provider, CAST(date_trunc('month', service_date) AS DATE) AS month_date,
+         count(*) AS lines, sum(CAST(amount AS DECIMAL(18,2))) AS billed,
+         coalesce(sum(CAST(amount AS DECIMAL(18,2))) FILTER (
+           WHERE billing_status IN ('paid', 'approved')), 0) AS collected,
+         coalesce(sum(CAST(amount AS DECIMAL(18,2))) FILTER (WHERE billing_status = 'denied'), 0)
+           AS denied,
+         coalesce(sum(CAST(amount AS DECIMAL(18,2))) FILTER (WHERE billing_status = 'pending'), 0)
+           AS pending
+  FROM stg_billing GROUP BY ALL)
+SELECT insurance_provider, month_date, lines, CAST(billed AS DOUBLE) AS billed,
+       CAST(collected AS DOUBLE) AS collected, CAST(denied AS DOUBLE) AS denied,
+       CAST(pending AS DOUBLE) AS pending,
+       {_rate('CAST(collected * 100 AS BIGINT)', 'CAST(billed * 100 AS BIGINT)')} AS collection_rate
+FROM sums""")
+
+BILLING_RECONCILIATION = _select("""
+, visits AS (SELECT appointment_id, bool_or(coalesce(status = 'completed', false)) AS completed
+             FROM stg_appointments GROUP BY appointment_id)
+SELECT CASE WHEN v.appointment_id IS NULL THEN 'unknown_appointment' ELSE 'not_completed' END
+         AS issue, b.appointment_id, b.billing_id
+FROM stg_billing b LEFT JOIN visits v ON b.appointment_id = v.appointment_id
+WHERE v.appointment_id IS NULL OR NOT v.completed
+UNION ALL
+SELECT 'unbilled', v.appointment_id, NULL FROM visits v
+WHERE v.completed AND NOT EXISTS (SELECT 1 FROM stg_billing b
+                                  WHERE b.appointment_id = v.appointment_id)""")
+
+SEVERITY_MIX_BY_CLINIC = _select(f"""
+, counted AS (
+  SELECT c.clinic_id, f.study_month,
+         count(*) FILTER (WHERE severity_category = 'normal') AS normal,
+         count(*) FILTER (WHERE severity_category = 'mild') AS mild,
+         count(*) FILTER (WHERE severity_category = 'moderate') AS moderate,
+         count(*) FILTER (WHERE severity_category = 'severe') AS severe,
+         count(*) FILTER (WHERE severity_category = 'unknown') AS unknown
+  FROM fct_sleep_studies f JOIN dim_clinics c ON f.clinic_sk = c.clinic_sk GROUP BY ALL)
+SELECT *, normal + mild + moderate + severe + unknown AS studies,
+       {_rate('severe', 'normal + mild + moderate + severe')} AS severe_share
+FROM counted""")
+
+REPORT_TURNAROUND_BY_CLINIC = _select(f"""
+, base AS (
+  SELECT clinic_sk, study_month, days_to_report,
+         row_number() OVER (PARTITION BY clinic_sk, study_month ORDER BY days_to_report) AS rn,
+         count(*) OVER (PARTITION BY clinic_sk, study_month) AS n
+  FROM fct_sleep_studies
+  WHERE is_completed AND days_to_report IS NOT NULL AND clinic_sk IS NOT NULL)
+SELECT clinic_sk, study_month, count(*) AS reports,
+       CAST(median(days_to_report) AS DOUBLE) AS median_days,
+       CAST(min(days_to_report) FILTER (WHERE rn >= ceil(0.9 * n)) AS BIGINT) AS p90_days,
+       CAST(max(days_to_report) AS BIGINT) AS max_days,
+       {_rate('count(*) FILTER (WHERE days_to_report > 7)', 'count(*)')} AS late_share
+FROM base GROUP BY ALL""")
+
+PROVINCE_MONTHLY_ROLLUP = _select(f"""
+, m AS (SELECT * FROM mart_clinic_monthly_metrics WHERE month_date IS NOT NULL),
+g AS (
+  SELECT province, month_date, false AS is_total, count(*) AS clinics,
+         sum(total_appointments) AS ta, sum(completed_appointments) AS ca,
+         sum(total_studies) AS ts, sum(completed_studies) AS cs,
+         sum(patients_with_followup_30d) AS pf, sum(patients_needing_followup) AS pn,
+         sum(CAST(total_billed_amount AS DECIMAL(18,2))) AS billed,
+         sum(CAST(total_collected_amount AS DECIMAL(18,2))) AS collected
+  FROM m GROUP BY province, month_date
+  UNION ALL
+  SELECT NULL, month_date, true, count(*), sum(total_appointments), sum(completed_appointments),
+         sum(total_studies), sum(completed_studies), sum(patients_with_followup_30d),
+         sum(patients_needing_followup), sum(CAST(total_billed_amount AS DECIMAL(18,2))),
+         sum(CAST(total_collected_amount AS DECIMAL(18,2)))
+  FROM m GROUP BY month_date)
+SELECT province, month_date, is_total, clinics, CAST(ta AS BIGINT), CAST(ca AS BIGINT),
+       CAST(ts AS BIGINT), CAST(cs AS BIGINT), CAST(pf AS BIGINT), CAST(pn AS BIGINT),
+       CAST(billed AS DOUBLE), CAST(collected AS DOUBLE),
+       {_rate('ca', 'ta')}, {_rate('cs', 'ts')}, {_rate('pf', 'pn')}
+FROM g""")
+
+TOP_CLINICS_BY_COLLECTED = _select("""
+, ranked AS (
+  SELECT billing_month, clinic_sk, total_collected_amount, total_billed_amount,
+         row_number() OVER (PARTITION BY billing_month
+                            ORDER BY total_collected_amount DESC, clinic_sk ASC) AS rank
+  FROM monthly_billing_totals WHERE billing_month IS NOT NULL)
+SELECT r.billing_month, CAST(r.rank AS BIGINT) AS rank, r.clinic_sk,
+       (SELECT min(clinic_id) FROM dim_clinics d WHERE d.clinic_sk = r.clinic_sk) AS clinic_id,
+       r.total_collected_amount, r.total_billed_amount
+FROM ranked r WHERE r.rank <= 3""")
+
+LATEST_PATIENTS = """
+SELECT patient_id, arg_max({'first_name': trim(first_name), 'last_name': trim(last_name),
+         'date_of_birth': date_of_birth, 'gender': upper(trim(gender)), 'email': lower(trim(email)),
+         'phone': trim(phone), 'clinic_id': clinic_id, 'is_active': coalesce(is_active, true),
+         'created_at': created_at, 'updated_at': updated_at},
+       {'u': coalesce(updated_at, TIMESTAMP '0001-01-01'), 'r': received_at,
+        'c': coalesce(created_at, TIMESTAMP '0001-01-01')}) AS v
+FROM patients WHERE patient_id IS NOT NULL GROUP BY patient_id"""
+LATEST_PATIENTS = ("SELECT patient_id, v.first_name, v.last_name, v.date_of_birth, v.gender, "
+                   "v.email, v.phone, v.clinic_id, v.is_active, v.created_at, v.updated_at FROM ("
+                   + LATEST_PATIENTS + ")")
+
+PATIENT_HISTORY_SCD2 = """
+WITH v AS (
+  SELECT patient_id, updated_at,
+         arg_max({'clinic_id': clinic_id, 'email': lower(trim(email)), 'phone': trim(phone),
+                  'is_active': coalesce(is_active, true)}, received_at) AS r
+  FROM patients WHERE patient_id IS NOT NULL AND updated_at IS NOT NULL
+  GROUP BY patient_id, updated_at)
+SELECT patient_id,
+       CAST(row_number() OVER (PARTITION BY patient_id ORDER BY updated_at) AS BIGINT) AS version_no,
+       r.clinic_id, r.email, r.phone, r.is_active, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY patient_id ORDER BY updated_at) AS valid_to,
+       lead(updated_at) OVER (PARTITION BY patient_id ORDER BY updated_at) IS NULL AS is_current
+FROM v"""
+
+DUPLICATE_DELIVERIES = " UNION ALL ".join(
+    f"""SELECT '{t.name}' AS source_name, CAST({t.id_column} AS VARCHAR) AS record_id,
+               count(*) AS copies, count(DISTINCT received_at) AS deliveries,
+               min(received_at) AS first_received_at, max(received_at) AS last_received_at
+        FROM {t.name} GROUP BY {', '.join(n for n, _ in t.columns)} HAVING count(*) > 1"""
+    for t in schemas.INCREMENTAL_SOURCES)
+
+INGESTION_FAILURE_REPORT = f"""
+WITH base AS (
+  SELECT *, CAST(date_trunc('month', ingested_at) AS DATE) AS month_date,
+         status IS DISTINCT FROM 'success' AS failed FROM ingestion_log),
+counts AS (
+  SELECT source_name, month_date, count(*) AS attempts, count(*) FILTER (WHERE failed) AS failures
+  FROM base GROUP BY ALL),
+lines AS (
+  SELECT source_name, month_date, split_part(error_message, chr(10), 1) AS line, count(*) AS n
+  FROM base WHERE failed AND error_message IS NOT NULL GROUP BY ALL),
+top AS (
+  SELECT source_name, month_date, arg_min(line, {{'n': -n, 'line': line}}) AS top_error
+  FROM lines GROUP BY ALL),
+islands AS (
+  SELECT source_name, month_date,
+         row_number() OVER (PARTITION BY source_name, month_date ORDER BY log_id)
+         - row_number() OVER (PARTITION BY source_name, month_date, failed ORDER BY log_id) AS island,
+         failed
+  FROM base),
+streaks AS (
+  SELECT source_name, month_date, max(len) AS longest_streak FROM (
+    SELECT source_name, month_date, island, count(*) AS len FROM islands WHERE failed GROUP BY ALL)
+  GROUP BY ALL)
+SELECT c.source_name, c.month_date, c.attempts, c.failures,
+       {_rate('c.failures', 'c.attempts')} AS failure_rate, t.top_error,
+       CAST(coalesce(s.longest_streak, 0) AS BIGINT) AS longest_streak
+FROM counts c LEFT JOIN top t USING (source_name, month_date)
+LEFT JOIN streaks s USING (source_name, month_date)"""
+
+MASKED_DIM_PATIENTS = _select("""
+SELECT patient_sk, patient_id, first_name, last_name, full_name, CAST(NULL AS DATE) AS date_of_birth,
+       age, gender, '****MASKED****' AS email_hash, '****MASKED****' AS phone_hash, clinic_id,
+       clinic_sk, is_active, created_at, updated_at, built_at
+FROM dim_patients""")
+
+PARSE_TEMPORAL = f"""
+SELECT note_id, note_date AS note_text, {_note_ts('note_date')} AS note_ts,
+       note_date IS NULL OR ({_note_ts('note_date')}) IS NOT NULL AS parsed_ok
+FROM clinician_notes"""
+
+NAN_TO_NULL = """
+SELECT study_id, patient_id, clinic_id, clinician_id, study_date, study_type, status,
+       CASE WHEN isnan(ahi_score) THEN NULL ELSE ahi_score END AS ahi_score,
+       CASE WHEN isnan(odi_score) THEN NULL ELSE odi_score END AS odi_score,
+       CASE WHEN isnan(spo2_nadir) THEN NULL ELSE spo2_nadir END AS spo2_nadir,
+       report_generated_at, created_at, received_at
+FROM sleep_studies"""
+
+FILTER_INCREMENTAL = """
+SELECT * FROM appointments WHERE created_at > TIMESTAMP '2024-06-30 12:00:00'"""
+
+CHECK_NO_FUTURE_APPOINTMENTS = _select(f"""
+SELECT appointment_id, appointment_date, status, {AS_OF} AS as_of FROM fct_appointments
+WHERE appointment_date > {AS_OF}""")
+
+CHECK_RATES_IN_RANGE = _select("""
+SELECT clinic_id, month_year, appointment_completion_rate, study_completion_rate,
+       followup_compliance_rate
+FROM mart_clinic_monthly_metrics
+WHERE appointment_completion_rate NOT BETWEEN 0 AND 1 OR study_completion_rate NOT BETWEEN 0 AND 1
+   OR followup_compliance_rate NOT BETWEEN 0 AND 1""")
+
+
+def _checks_sql():
+    from somnus.plans import checks
+    not_null = " UNION ALL ".join(
+        f"SELECT '{m}' AS model, '{c}' AS \"column\", count(*) FILTER (WHERE {c} IS NULL) AS failures "
+        f"FROM {m}" for m, cols in checks.NOT_NULL for c in cols)
+    unique = " UNION ALL ".join(
+        f"SELECT '{m}' AS model, '{c}' AS \"column\", CAST({c} AS VARCHAR) AS value, count(*) AS copies "
+        f"FROM {m} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1" for m, c in checks.UNIQUE)
+    accepted = " UNION ALL ".join(
+        f"SELECT '{m}' AS model, '{c}' AS \"column\", CAST({c} AS VARCHAR) AS value, count(*) AS rows "
+        f"FROM {m} WHERE {c} IS NOT NULL AND {c} NOT IN ({', '.join(repr(v) for v in values)}) "
+        f"GROUP BY {c}" for m, c, values in checks.ACCEPTED_VALUES)
+    relationships = " UNION ALL ".join(
+        f"SELECT '{child}' AS model, '{c}' AS \"column\", CAST(x.{c} AS VARCHAR) AS value, "
+        f"count(*) AS rows FROM {child} x WHERE x.{c} IS NOT NULL AND NOT EXISTS ("
+        f"SELECT 1 FROM {parent} p WHERE p.{c} = x.{c}) GROUP BY x.{c}"
+        for child, c, parent in checks.RELATIONSHIPS)
+    return _select(not_null), _select(unique), _select(accepted), _select(relationships)
+
+
+CHECK_NOT_NULL, CHECK_UNIQUE, CHECK_ACCEPTED_VALUES, CHECK_RELATIONSHIPS = _checks_sql()
+
+
+def _conform_sql():
+    parts = []
+    for t in schemas.ALL_SOURCES:
+        for c in t.not_null:
+            parts.append(f"SELECT '{t.name}' AS table_name, CAST({t.id_column} AS VARCHAR) AS record_id, "
+                         f"'{c}' AS column_name, 'not_null' AS rule, CAST(NULL AS BIGINT) AS length "
+                         f"FROM {t.name} WHERE {c} IS NULL")
+        for c, n in t.max_length.items():
+            parts.append(f"SELECT '{t.name}', CAST({t.id_column} AS VARCHAR), '{c}', 'max_length', "
+                         f"CAST(length({c}) AS BIGINT) FROM {t.name} WHERE length({c}) > {n}")
+    return " UNION ALL ".join(parts)
+
+
+CONFORM_TO_SCHEMA = _conform_sql()
+
 BY_QUERY = {
     "stg_patients": STG_PATIENTS,
     "stg_appointments": STG_APPOINTMENTS,
@@ -320,4 +640,30 @@ BY_QUERY = {
     "stale_scheduled_appointments": STALE_SCHEDULED_APPOINTMENTS,
     "high_water_mark": HIGH_WATER_MARK,
     "load_summary": LOAD_SUMMARY,
+    "care_episodes": CARE_EPISODES,
+    "cohort_retention": COHORT_RETENTION,
+    "study_to_therapy_days": STUDY_TO_THERAPY_DAYS,
+    "care_pathway_funnel": CARE_PATHWAY_FUNNEL,
+    "clinician_revenue": CLINICIAN_REVENUE,
+    "insurer_collection_rates": INSURER_COLLECTION_RATES,
+    "billing_reconciliation": BILLING_RECONCILIATION,
+    "severity_mix_by_clinic": SEVERITY_MIX_BY_CLINIC,
+    "report_turnaround_by_clinic": REPORT_TURNAROUND_BY_CLINIC,
+    "province_monthly_rollup": PROVINCE_MONTHLY_ROLLUP,
+    "top_clinics_by_collected": TOP_CLINICS_BY_COLLECTED,
+    "latest_patients": LATEST_PATIENTS,
+    "patient_history_scd2": PATIENT_HISTORY_SCD2,
+    "duplicate_deliveries": DUPLICATE_DELIVERIES,
+    "ingestion_failure_report": INGESTION_FAILURE_REPORT,
+    "masked_dim_patients": MASKED_DIM_PATIENTS,
+    "parse_temporal": PARSE_TEMPORAL,
+    "nan_to_null": NAN_TO_NULL,
+    "filter_incremental": FILTER_INCREMENTAL,
+    "check_no_future_appointments": CHECK_NO_FUTURE_APPOINTMENTS,
+    "check_rates_in_range": CHECK_RATES_IN_RANGE,
+    "check_not_null": CHECK_NOT_NULL,
+    "check_unique": CHECK_UNIQUE,
+    "check_accepted_values": CHECK_ACCEPTED_VALUES,
+    "check_relationships": CHECK_RELATIONSHIPS,
+    "conform_to_schema": CONFORM_TO_SCHEMA,
 }
