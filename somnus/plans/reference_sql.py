@@ -616,6 +616,53 @@ def _conform_sql():
 
 CONFORM_TO_SCHEMA = _conform_sql()
 
+MONTHLY_KPI_TREND = _select("""
+, base AS (SELECT * FROM mart_clinic_monthly_metrics WHERE month_date IS NOT NULL),
+months AS (
+  SELECT clinic_sk, month_date,
+         max({'a': appointment_completion_rate, 'f': followup_compliance_rate}) AS r
+  FROM base GROUP BY ALL),
+prev AS (
+  SELECT clinic_sk, month_date,
+         lag(month_date) OVER (PARTITION BY clinic_sk ORDER BY month_date) AS prev_month_date,
+         lag(r) OVER (PARTITION BY clinic_sk ORDER BY month_date) AS p
+  FROM months)
+SELECT b.clinic_sk, b.clinic_id, b.month_date, b.appointment_completion_rate, p.prev_month_date,
+       p.p.a AS prev_completion_rate,
+       round(b.appointment_completion_rate - p.p.a, 4) AS completion_change,
+       b.followup_compliance_rate, p.p.f AS prev_followup_rate,
+       round(b.followup_compliance_rate - p.p.f, 4) AS followup_change
+FROM base b JOIN prev p USING (clinic_sk, month_date)""")
+
+
+def _late_arrivals_sql():
+    parts = []
+    for t in schemas.INCREMENTAL_SOURCES:
+        viol = _violation(t)
+        for c in t.temporal_text:
+            viol += f" OR ({c} IS NOT NULL AND ({_note_ts(c)}) IS NULL)"
+        m = t.mark_column
+        parts.append(f"""
+SELECT '{t.name}' AS source_name, received_at, count(*) AS rows_received,
+       count(*) FILTER (WHERE kept) AS rows_kept, count(*) FILTER (WHERE NOT kept) AS rows_dropped,
+       count(*) FILTER (WHERE NOT kept AND {m} IS NULL) AS dropped_null_mark,
+       max(CAST(trunc((epoch_us(mark) - epoch_us({m})) / 3600000000.0) AS BIGINT))
+         FILTER (WHERE NOT kept AND {m} IS NOT NULL)
+         AS max_lateness_hours
+FROM (
+  SELECT t.*, mk.mark, NOT mk.failed AND (mk.mark IS NULL OR t.{m} > mk.mark) AS kept
+  FROM {t.name} t JOIN (
+    SELECT received_at, failed,
+           max(CASE WHEN NOT failed THEN dmax END) OVER (
+             ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+    FROM (SELECT received_at, max({m}) AS dmax, bool_or({viol}) AS failed
+          FROM {t.name} GROUP BY received_at)) mk USING (received_at))
+GROUP BY received_at HAVING count(*) FILTER (WHERE NOT kept) > 0""")
+    return " UNION ALL ".join(parts)
+
+
+LATE_ARRIVALS = _late_arrivals_sql()
+
 BY_QUERY = {
     "stg_patients": STG_PATIENTS,
     "stg_appointments": STG_APPOINTMENTS,
@@ -666,4 +713,6 @@ BY_QUERY = {
     "check_accepted_values": CHECK_ACCEPTED_VALUES,
     "check_relationships": CHECK_RELATIONSHIPS,
     "conform_to_schema": CONFORM_TO_SCHEMA,
+    "monthly_kpi_trend": MONTHLY_KPI_TREND,
+    "late_arrivals": LATE_ARRIVALS,
 }
