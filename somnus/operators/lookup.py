@@ -19,12 +19,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     The decision is remembered per logical plan, so a lookup used in several
     joins of one job is counted once.
     """
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
     key = (df.semanticHash(), max_rows)
     if key not in _DECISIONS:
         if len(_DECISIONS) > 1024:
             _DECISIONS.clear()
         _DECISIONS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _DECISIONS[key] else df
+    return _DECISIONS[key]
 
 
 def lookup_key(rows: DataFrame, dim: DataFrame, natural_key: str, surrogate: str,

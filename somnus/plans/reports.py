@@ -296,11 +296,14 @@ def care_pathway_funnel(stg_appointments: DataFrame, stg_sleep_studies: DataFram
     """First consultation -> completed study on or after it -> CPAP follow-up after that study."""
     consults = _completed_visits(stg_appointments).where(
         F.col("appointment_type") == "initial_consult")
-    entry_date = consults.groupBy("patient_id").agg(F.min("appointment_date").alias("entry_date"))
-    entry = (consults.join(entry_date, "patient_id")
-             .where(F.col("appointment_date") == F.col("entry_date"))
-             .groupBy("patient_id", "entry_date")
-             .agg(F.min("clinic_id").alias("entry_clinic_id")))
+    # two map-side combined aggregations instead of a join on the patient key:
+    # smallest clinic per consultation day, then the patient's first day
+    per_day = (consults.groupBy("patient_id", "appointment_date")
+               .agg(F.min("clinic_id").alias("clinic_id")))
+    entry = (per_day.groupBy("patient_id")
+             .agg(F.min(F.struct("appointment_date", "clinic_id")).alias("e"))
+             .select("patient_id", F.col("e.appointment_date").alias("entry_date"),
+                     F.col("e.clinic_id").alias("entry_clinic_id")))
     studies = (stg_sleep_studies.where((F.col("status") == "completed")
                                        & F.col("patient_id").isNotNull()
                                        & F.col("study_date").isNotNull())

@@ -19,10 +19,14 @@ def test_next_in_sequence_matches_a_plain_window(spark):
         rows.append((f"{rnd.randrange(16**4):04x}-{i}", g, day, rnd.choice(["a", "b", None])))
     rows += [rows[0], rows[1]]  # exact repeats
     df = spark.createDataFrame(rows, "id string, g string, d date, t string")
-    got = next_in_sequence(df, "g", "d", "id", ["d", "t"])
     w = Window.partitionBy("g").orderBy(F.col("d").asc_nulls_last(), "id", F.col("t").asc_nulls_first())
-    want = df.select("*", F.lead("d").over(w).alias("next_d"), F.lead("t").over(w).alias("next_t"))
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    want = sorted(map(tuple, df.select("*", F.lead("d").over(w).alias("next_d"),
+                                       F.lead("t").over(w).alias("next_t")).collect()), key=str)
+    # hot_rows 40: the hot key and the null key take the bucketed path, the rest the plain window;
+    # hot_rows 1: every group is hot
+    for hot_rows in (40, 1, 10_000):
+        got = next_in_sequence(df, "g", "d", "id", ["d", "t"], hot_rows=hot_rows)
+        assert sorted(map(tuple, got.collect()), key=str) == want
 
 
 def union_find(edges):
