@@ -321,3 +321,20 @@ def severity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def note_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return notes.note_near_duplicates(_model(spark, tables_dir).stg_clinician_notes)
+
+
+# further operational reports ---------------------------------------------------------------------
+def billing_lag_by_clinic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from service to billing per clinic and service month."""
+    return reports.billing_lag_by_clinic(_model(spark, tables_dir).stg_billing)
+
+
+def clinician_follow_up_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed visits per clinician and month and the share followed up within 30 days."""
+    m = _model(spark, tables_dir)
+    return reports.clinician_follow_up_compliance(m.fct_appointments, m.dim_clinicians)
+
+
+def pending_study_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed sleep studies still waiting for their report on the as-of date."""
+    return reports.pending_study_reports(_model(spark, tables_dir).fct_sleep_studies)

@@ -663,6 +663,38 @@ GROUP BY received_at HAVING count(*) FILTER (WHERE NOT kept) > 0""")
 
 LATE_ARRIVALS = _late_arrivals_sql()
 
+BILLING_LAG_BY_CLINIC = _select(f"""
+, base AS (
+  SELECT clinic_id, CAST(date_trunc('month', service_date) AS DATE) AS month_date,
+         CAST(created_at AS DATE) - service_date AS lag_days
+  FROM stg_billing WHERE service_date IS NOT NULL AND created_at IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY clinic_id, month_date ORDER BY lag_days) AS rn,
+         count(*) OVER (PARTITION BY clinic_id, month_date) AS n
+  FROM base)
+SELECT clinic_id, month_date, count(*) AS lines, CAST(median(lag_days) AS DOUBLE) AS median_lag_days,
+       CAST(min(lag_days) FILTER (WHERE rn >= ceil(0.9 * n)) AS BIGINT) AS p90_lag_days,
+       {_rate('count(*) FILTER (WHERE lag_days > 14)', 'count(*)')} AS late_share
+FROM ranked GROUP BY ALL""")
+
+CLINICIAN_FOLLOW_UP_COMPLIANCE = _select(f"""
+, counts AS (
+  SELECT clinician_sk, appointment_month, count(*) AS completed_visits,
+         count(*) FILTER (WHERE has_follow_up_within_30d) AS followed_up
+  FROM fct_appointments WHERE is_completed AND clinician_sk IS NOT NULL GROUP BY ALL)
+SELECT c.clinician_sk,
+       (SELECT min(clinician_id) FROM dim_clinicians d WHERE d.clinician_sk = c.clinician_sk)
+         AS clinician_id,
+       c.appointment_month AS month_date, c.completed_visits, c.followed_up,
+       {_rate('c.followed_up', 'c.completed_visits')} AS compliance_rate
+FROM counts c""")
+
+PENDING_STUDY_REPORTS = _select(f"""
+SELECT study_id, clinic_sk, clinician_sk, study_date, CAST({AS_OF} - study_date AS BIGINT) AS days_waiting
+FROM fct_sleep_studies
+WHERE is_completed AND report_generated_at IS NULL AND study_date IS NOT NULL
+  AND study_date <= {AS_OF}""")
+
 BY_QUERY = {
     "stg_patients": STG_PATIENTS,
     "stg_appointments": STG_APPOINTMENTS,
@@ -715,4 +747,7 @@ BY_QUERY = {
     "conform_to_schema": CONFORM_TO_SCHEMA,
     "monthly_kpi_trend": MONTHLY_KPI_TREND,
     "late_arrivals": LATE_ARRIVALS,
+    "billing_lag_by_clinic": BILLING_LAG_BY_CLINIC,
+    "clinician_follow_up_compliance": CLINICIAN_FOLLOW_UP_COMPLIANCE,
+    "pending_study_reports": PENDING_STUDY_REPORTS,
 }

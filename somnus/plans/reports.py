@@ -323,3 +323,49 @@ def care_pathway_funnel(stg_appointments: DataFrame, stg_sleep_studies: DataFram
     return out.select("entry_clinic_id", "entry_month", "consulted", "studied", "treated",
                       half_up_ratio("studied", "consulted").alias("study_rate"),
                       half_up_ratio("treated", "studied").alias("treatment_rate"))
+
+
+def billing_lag_by_clinic(stg_billing: DataFrame, late_after_days: int = 14) -> DataFrame:
+    """How long after the service each clinic bills, per service month.
+
+    lag_days = calendar days from service_date to the date the billing line was
+    created.  Exact median and 90th percentile (the smallest lag with at least
+    90% of lines at or below it); lag days take few distinct values, so the
+    exact percentile state per group stays small.
+    """
+    lag = F.datediff(F.to_date("created_at"), F.col("service_date"))
+    base = (stg_billing.where(F.col("service_date").isNotNull() & F.col("created_at").isNotNull())
+            .withColumn("lag_days", lag).withColumn("month_date", month_start("service_date")))
+    return (base.groupBy("clinic_id", "month_date")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.median("lag_days").cast("double").alias("median_lag_days"),
+                 F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY lag_days)").cast("long")
+                 .alias("p90_lag_days"),
+                 F.count_if(F.col("lag_days") > late_after_days).alias("_late"))
+            .select("clinic_id", "month_date", "lines", "median_lag_days", "p90_lag_days",
+                    half_up_ratio("_late", "lines").alias("late_share")))
+
+
+def clinician_follow_up_compliance(fct_appointments: DataFrame, dim_clinicians: DataFrame) -> DataFrame:
+    """Per clinician and month: completed visits and the share followed up within 30 days."""
+    names = bounded_broadcast(
+        dim_clinicians.groupBy("clinician_sk").agg(F.min("clinician_id").alias("clinician_id")),
+        LOOKUP_ROWS)
+    done = fct_appointments.where(F.col("is_completed") & F.col("clinician_sk").isNotNull())
+    counts = (done.groupBy("clinician_sk", "appointment_month")
+              .agg(F.count(F.lit(1)).alias("completed_visits"),
+                   F.count_if(F.col("has_follow_up_within_30d")).alias("followed_up")))
+    return (counts.join(names, "clinician_sk", "left")
+            .select("clinician_sk", "clinician_id", F.col("appointment_month").alias("month_date"),
+                    "completed_visits", "followed_up",
+                    half_up_ratio("followed_up", "completed_visits").alias("compliance_rate")))
+
+
+def pending_study_reports(fct_sleep_studies: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Completed studies on or before the as-of date that still have no report."""
+    waiting = (F.col("is_completed") & F.col("report_generated_at").isNull()
+               & F.col("study_date").isNotNull() & (F.col("study_date") <= date_lit(as_of)))
+    return (fct_sleep_studies.where(waiting)
+            .select("study_id", "clinic_sk", "clinician_sk", "study_date",
+                    F.datediff(date_lit(as_of), F.col("study_date")).cast("long")
+                    .alias("days_waiting")))
