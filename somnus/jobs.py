@@ -338,3 +338,157 @@ def clinician_follow_up_compliance(spark: SparkSession, tables_dir: str) -> Data
 def pending_study_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed sleep studies still waiting for their report on the as-of date."""
     return reports.pending_study_reports(_model(spark, tables_dir).fct_sleep_studies)
+
+
+# building blocks on their own ------------------------------------------------------------------------
+def scan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register every landing table as a view and read one back by name."""
+    from somnus.sources.landing import register_views
+    register_views(spark, tables_dir)
+    return spark.table("appointments")
+
+
+def drop_optional_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from somnus.plans import building_blocks
+    return building_blocks.without_optional_columns(read_source(spark, tables_dir,
+                                                                schemas.APPOINTMENTS))
+
+
+def stamp_load_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clinic lookup as stored by a full refresh: every row stamped with the load time."""
+    return _model(spark, tables_dir).raw("clinics")
+
+
+def materialize_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the KPI mart as a fully replaced table and read the published table back."""
+    from somnus.operators.sinks import VersionedTable
+    from somnus.session import run_folder
+    table = VersionedTable(spark, f"{run_folder(spark, 'materialize')}/mart_clinic_monthly_metrics")
+    table.replace(_model(spark, tables_dir).mart_clinic_monthly_metrics, skip_empty=False,
+                  sort_within=["clinic_id", "month_date"])
+    return table.read()
+
+
+def dimension_key_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from somnus.plans import building_blocks
+    m = _model(spark, tables_dir)
+    return building_blocks.key_lookups(m.stg_appointments, m.dim_patients)
+
+
+def inner_join_clinics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from somnus.plans import building_blocks
+    m = _model(spark, tables_dir)
+    return building_blocks.billing_with_known_clinics(m.stg_billing, m.dim_clinics)
+
+
+def spine_left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from somnus.plans import building_blocks
+    return building_blocks.aligned_measures(_model(spark, tables_dir))
+
+
+def clinic_month_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from somnus.plans import building_blocks
+    return building_blocks.clinic_month_spine(_model(spark, tables_dir))
+
+
+def guarded_kpi_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from somnus.plans import building_blocks
+    return building_blocks.guarded_rates(_model(spark, tables_dir))
+
+
+def order_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mart in its published order: clinic id, then month with nulls last."""
+    return _model(spark, tables_dir).mart_clinic_monthly_metrics
+
+
+def follow_up_within_30d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from somnus.plans import building_blocks
+    return building_blocks.follow_up_flags(_lead(_model(spark, tables_dir).stg_appointments))
+
+
+def surrogate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from somnus.plans import building_blocks
+    return building_blocks.surrogate_keys(_model(spark, tables_dir).stg_appointments)
+
+
+def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from somnus.plans import building_blocks
+    return building_blocks.normalized_text(_model(spark, tables_dir).raw("appointments"))
+
+
+def default_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from somnus.plans import building_blocks
+    m = _model(spark, tables_dir)
+    return building_blocks.default_nulls(m.raw("appointments"), m.raw("patients"))
+
+
+def full_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from somnus.plans import building_blocks
+    return building_blocks.full_names(_model(spark, tables_dir).stg_patients)
+
+
+def hash_email(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from somnus.plans import building_blocks
+    return building_blocks.contact_hashes(_model(spark, tables_dir).stg_patients).select(
+        "patient_id", "email", "email_hash")
+
+
+def hash_phone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from somnus.plans import building_blocks
+    return building_blocks.contact_hashes(_model(spark, tables_dir).stg_patients).select(
+        "patient_id", "phone", "phone_hash")
+
+
+def age_in_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from somnus.plans import building_blocks
+    m = _model(spark, tables_dir)
+    return building_blocks.ages(m.stg_patients, m.as_of)
+
+
+def days_between(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from somnus.plans import building_blocks
+    return building_blocks.report_days(_model(spark, tables_dir).stg_sleep_studies)
+
+
+def month_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from somnus.plans import building_blocks
+    return building_blocks.month_starts(_model(spark, tables_dir).stg_appointments).drop("month_year")
+
+
+def month_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from somnus.plans import building_blocks
+    return building_blocks.month_starts(_model(spark, tables_dir).stg_appointments)
+
+
+def status_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from somnus.plans import building_blocks
+    return building_blocks.status_flags(_model(spark, tables_dir).stg_appointments)
+
+
+def severity_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from somnus.plans import building_blocks
+    return building_blocks.severity_bands(_model(spark, tables_dir).stg_sleep_studies)
+
+
+def active_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from somnus.plans import building_blocks
+    m = _model(spark, tables_dir)
+    return building_blocks.active_flags(m.raw("clinics"), m.raw("clinicians"))
+
+
+def build_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from somnus.plans import building_blocks
+    m = _model(spark, tables_dir)
+    return building_blocks.build_stamps(m.dim_clinics, m.run_ts)
+
+
+def mask_string(spark: SparkSession, tables_dir: str, role=DEFAULT_ROLE) -> DataFrame:
+    from somnus.plans import building_blocks
+    return building_blocks.masked_values(_model(spark, tables_dir).dim_patients, role).select(
+        "patient_sk", "email_hash", "phone_hash")
+
+
+def mask_date(spark: SparkSession, tables_dir: str, role=DEFAULT_ROLE) -> DataFrame:
+    from somnus.plans import building_blocks
+    return building_blocks.masked_values(_model(spark, tables_dir).dim_patients, role).select(
+        "patient_sk", "date_of_birth")

@@ -40,3 +40,11 @@ def read_ingestion_log(spark: SparkSession, root: str) -> DataFrame:
     df = read_table(spark, root, "ingestion_log")
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
                        for f in schemas.INGESTION_LOG_SCHEMA.fields])
+
+
+def register_views(spark: SparkSession, root: str, names=None) -> list:
+    """Register landing tables as temporary views named after the tables."""
+    names = names or [t.name for t in schemas.ALL_SOURCES] + ["ingestion_log"]
+    for name in names:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+    return list(names)
