@@ -695,6 +695,78 @@ FROM fct_sleep_studies
 WHERE is_completed AND report_generated_at IS NULL AND study_date IS NOT NULL
   AND study_date <= {AS_OF}""")
 
+SCAN_TABLE = "SELECT * FROM appointments"
+DROP_OPTIONAL_COLUMNS = "SELECT * EXCLUDE (notes) FROM appointments"
+STAMP_LOAD_TIME = _select("SELECT * FROM raw_clinics")
+MATERIALIZE_MODEL = MART_CLINIC_MONTHLY_METRICS
+ORDER_MART = MART_CLINIC_MONTHLY_METRICS
+DIMENSION_KEY_LOOKUP = _select("""
+SELECT a.appointment_id, a.patient_id, p.patient_sk
+FROM stg_appointments a LEFT JOIN dim_patients p ON a.patient_id = p.patient_id""")
+INNER_JOIN_CLINICS = _select("""
+SELECT b.clinic_id, b.billing_id, b.service_date, b.amount, c.clinic_sk
+FROM stg_billing b JOIN dim_clinics c ON b.clinic_id = c.clinic_id""")
+SPINE_LEFT_JOIN = _select("""
+SELECT clinic_sk, month_date, total_appointments, completed_appointments, cancelled_appointments,
+       no_show_appointments, patients_with_followup_30d, patients_needing_followup, total_studies,
+       completed_studies, total_billed_amount, total_collected_amount
+FROM mart_clinic_monthly_metrics""")
+CLINIC_MONTH_SPINE = _select("SELECT * FROM spine")
+GUARDED_KPI_RATES = _select("""
+SELECT clinic_sk, month_date, appointment_completion_rate, study_completion_rate,
+       followup_compliance_rate
+FROM mart_clinic_monthly_metrics""")
+FOLLOW_UP_WITHIN_30D = _select("""
+SELECT appointment_id, patient_id, appointment_date, next_appointment_date,
+       coalesce(next_appointment_date - appointment_date <= 30, false) AS has_follow_up_within_30d
+FROM led""")
+SURROGATE_KEY = _select("SELECT appointment_id, md5(appointment_id) AS appointment_sk FROM stg_appointments")
+NORMALIZE_TEXT = _select("""
+SELECT appointment_id, appointment_type, status, lower(trim(appointment_type)), lower(trim(status)),
+       trim(clinic_id), upper(trim(clinic_id))
+FROM raw_appointments""")
+DEFAULT_NULLS = _select("""
+SELECT 'appointments', appointment_id, CAST(duration_minutes AS VARCHAR),
+       CAST(coalesce(duration_minutes, 30) AS VARCHAR)
+FROM raw_appointments
+UNION ALL
+SELECT 'patients', patient_id, CASE WHEN is_active THEN 'true' WHEN NOT is_active THEN 'false' END,
+       CASE WHEN coalesce(is_active, true) THEN 'true' ELSE 'false' END
+FROM raw_patients""")
+FULL_NAME = _select("SELECT patient_id, first_name, last_name, first_name || ' ' || last_name FROM stg_patients")
+HASH_EMAIL = _select("SELECT patient_id, email, sha256(email) FROM stg_patients")
+HASH_PHONE = _select("""
+SELECT patient_id, phone, sha256(regexp_replace(phone, '[^0-9]', '', 'g')) FROM stg_patients""")
+AGE_IN_YEARS = _select(f"""
+SELECT patient_id, date_of_birth, CAST(year({AS_OF}) - year(date_of_birth) AS BIGINT)
+FROM stg_patients""")
+DAYS_BETWEEN = _select("""
+SELECT study_id, study_date, report_generated_at,
+       CAST(CAST(report_generated_at AS DATE) - study_date AS BIGINT)
+FROM stg_sleep_studies""")
+MONTH_START = _select("""
+SELECT appointment_id, appointment_date, CAST(date_trunc('month', appointment_date) AS DATE)
+FROM stg_appointments""")
+MONTH_LABEL = _select("""
+SELECT appointment_id, appointment_date, CAST(date_trunc('month', appointment_date) AS DATE),
+       strftime(appointment_date, '%Y-%m')
+FROM stg_appointments""")
+STATUS_FLAGS = _select("""
+SELECT appointment_id, appointment_type, status, status = 'completed',
+       appointment_type IN ('follow_up', 'cpap_followup')
+FROM stg_appointments""")
+SEVERITY_CATEGORY = _select("""
+SELECT study_id, ahi_score,
+       CASE WHEN ahi_score IS NULL THEN 'unknown' WHEN ahi_score < 5 THEN 'normal'
+            WHEN ahi_score < 15 THEN 'mild' WHEN ahi_score < 30 THEN 'moderate' ELSE 'severe' END
+FROM stg_sleep_studies""")
+ACTIVE_FLAG = _select("""
+SELECT 'clinics', clinic_id, true FROM raw_clinics
+UNION ALL SELECT 'clinicians', clinician_id, true FROM raw_clinicians""")
+BUILD_TIMESTAMP = _select(f"SELECT clinic_sk, {RUN_TS} FROM dim_clinics")
+MASK_STRING = _select("SELECT patient_sk, '****MASKED****', '****MASKED****' FROM dim_patients")
+MASK_DATE = _select("SELECT patient_sk, CAST(NULL AS DATE) FROM dim_patients")
+
 BY_QUERY = {
     "stg_patients": STG_PATIENTS,
     "stg_appointments": STG_APPOINTMENTS,
@@ -750,4 +822,31 @@ BY_QUERY = {
     "billing_lag_by_clinic": BILLING_LAG_BY_CLINIC,
     "clinician_follow_up_compliance": CLINICIAN_FOLLOW_UP_COMPLIANCE,
     "pending_study_reports": PENDING_STUDY_REPORTS,
+    "scan_table": SCAN_TABLE,
+    "drop_optional_columns": DROP_OPTIONAL_COLUMNS,
+    "stamp_load_time": STAMP_LOAD_TIME,
+    "materialize_model": MATERIALIZE_MODEL,
+    "order_mart": ORDER_MART,
+    "dimension_key_lookup": DIMENSION_KEY_LOOKUP,
+    "inner_join_clinics": INNER_JOIN_CLINICS,
+    "spine_left_join": SPINE_LEFT_JOIN,
+    "clinic_month_spine": CLINIC_MONTH_SPINE,
+    "guarded_kpi_rates": GUARDED_KPI_RATES,
+    "follow_up_within_30d": FOLLOW_UP_WITHIN_30D,
+    "surrogate_key": SURROGATE_KEY,
+    "normalize_text": NORMALIZE_TEXT,
+    "default_nulls": DEFAULT_NULLS,
+    "full_name": FULL_NAME,
+    "hash_email": HASH_EMAIL,
+    "hash_phone": HASH_PHONE,
+    "age_in_years": AGE_IN_YEARS,
+    "days_between": DAYS_BETWEEN,
+    "month_start": MONTH_START,
+    "month_label": MONTH_LABEL,
+    "status_flags": STATUS_FLAGS,
+    "severity_category": SEVERITY_CATEGORY,
+    "active_flag": ACTIVE_FLAG,
+    "build_timestamp": BUILD_TIMESTAMP,
+    "mask_string": MASK_STRING,
+    "mask_date": MASK_DATE,
 }
