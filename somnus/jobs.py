@@ -30,10 +30,15 @@ def _landings(spark, tables_dir) -> dict:
 
 
 def published_models(model: ClinicModel) -> dict:
-    """Staging plans plus analytics tables materialised once in the checkpoint folder."""
+    """Staging plans plus analytics tables materialised once in the checkpoint folder.
+
+    Tables are materialised upstream first and each later table reads the
+    materialised ones, as a published build would.
+    """
     out = {name: model.model(name) for name in model.STAGING_VIEWS}
     for name in model.ANALYTICS_TABLES:
         out[name] = model.model(name).checkpoint(eager=True)
+        model.use_published(name, out[name])
     return out
 
 

@@ -81,34 +81,48 @@ def check_not_null(models: dict) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def check_unique(models: dict) -> DataFrame:
-    parts = [models[m].where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("copies"))
-             .where(F.col("copies") > 1)
+def _values(models: dict, instances) -> DataFrame:
+    """(model, column, value) for every non-null value of the listed columns, one union."""
+    parts = [models[m].where(F.col(c).isNotNull())
              .select(F.lit(m).alias("model"), F.lit(c).alias("column"),
-                     F.col(c).cast("string").alias("value"), "copies")
-             for m, c in UNIQUE]
+                     F.col(c).cast("string").alias("value"))
+             for m, c in instances]
     return reduce(DataFrame.unionByName, parts)
 
 
+def check_unique(models: dict) -> DataFrame:
+    """Repeated values of every declared unique column, in one aggregation."""
+    return (_values(models, UNIQUE).groupBy("model", "column", "value")
+            .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1))
+
+
 def check_accepted_values(models: dict) -> DataFrame:
+    """Off-list values of every coded column, in one aggregation."""
     parts = [models[m].where(F.col(c).isNotNull() & ~F.col(c).isin(*values))
-             .groupBy(c).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(m).alias("model"), F.lit(c).alias("column"),
-                     F.col(c).cast("string").alias("value"), "rows")
+                     F.col(c).cast("string").alias("value"))
              for m, c, values in ACCEPTED_VALUES]
-    return reduce(DataFrame.unionByName, parts)
+    return (reduce(DataFrame.unionByName, parts).groupBy("model", "column", "value")
+            .agg(F.count(F.lit(1)).alias("rows")))
 
 
 def check_relationships(models: dict) -> DataFrame:
-    parts = []
-    for child, col, parent in RELATIONSHIPS:
-        keys = models[parent].where(F.col(col).isNotNull()).select(col).distinct()
-        orphans = (models[child].where(F.col(col).isNotNull())
-                   .groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
-                   .join(keys, col, "left_anti"))
-        parts.append(orphans.select(F.lit(child).alias("model"), F.lit(col).alias("column"),
-                                    F.col(col).cast("string").alias("value"), "rows"))
-    return reduce(DataFrame.unionByName, parts)
+    """Child keys without a parent row, all instances in one anti-join."""
+    children = reduce(DataFrame.unionByName, [
+        models[child].where(F.col(col).isNotNull())
+        .select(F.lit(child).alias("model"), F.lit(col).alias("column"),
+                F.lit(parent).alias("parent"), F.col(col).cast("string").alias("value"))
+        for child, col, parent in RELATIONSHIPS])
+    parent_pairs = sorted({(parent, col) for _, col, parent in RELATIONSHIPS})
+    parents = reduce(DataFrame.unionByName, [
+        models[parent].where(F.col(col).isNotNull())
+        .select(F.lit(parent).alias("parent"), F.lit(col).alias("column"),
+                F.col(col).cast("string").alias("value"))
+        for parent, col in parent_pairs]).distinct()
+    counted = children.groupBy("model", "column", "parent", "value").agg(
+        F.count(F.lit(1)).alias("rows"))
+    return (counted.join(parents, ["parent", "column", "value"], "left_anti")
+            .select("model", "column", "value", "rows"))
 
 
 def check_no_future_appointments(fct_appointments: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
