@@ -48,10 +48,11 @@ def run_twice(tmp_path, job):
 
 def test_first_arrival_dedup(spark, tmp_path):
     state = f"{tmp_path}/state"
-    ledger = run_twice(tmp_path, lambda files: streaming.stream_appointment_dedup(
+    output = run_twice(tmp_path, lambda files: streaming.stream_appointment_dedup(
         spark, files, state, max_files_per_trigger=1))
-    got = {r["appointment_id"]: (r["status"], r["first_received_at"])
-           for r in streaming.dedup_output(ledger).collect()}
+    rows = streaming.dedup_output(spark, output).collect()
+    assert len(rows) == len({r["appointment_id"] for r in rows})
+    got = {r["appointment_id"]: (r["status"], r["first_received_at"]) for r in rows}
     assert got["a1"] == ("scheduled", dt.datetime(2024, 1, 1, 10))
     assert sorted(got) == ["a1", "a2", "a3", "a4", "a5"]
 
