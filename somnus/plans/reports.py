@@ -125,16 +125,22 @@ def distinct_patients_monthly(stg: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("visits")))
 
 
-def approx_distinct_patients_monthly(stg: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct patients per clinic and month.
-
-    The sketch has a fixed size per group (about 2^14 registers at rsd 0.01),
-    is merged map-side, and repeated rows or patients never raise it.
+def approx_distinct_patients_monthly(stg: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """HyperLogLog sketch estimate of distinct patients per clinic and month.
+
+    Spark's DataSketches HLL aggregate keeps at most 2^lg_config_k registers
+    per group (a few kilobytes), counts small groups by exact hash coupons, is
+    merged map-side, and repeated rows or patients never raise it.  The
+    sketches can be stored and merged later (``hll_union_agg``) to roll months
+    into longer periods without rescanning visits.
     """
-    est = F.approx_count_distinct("patient_id", rsd=rsd)
+    sketch = F.hll_sketch_agg("patient_id", lg_config_k)
     return (_completed_visits(stg).withColumn("month_date", month_start("appointment_date"))
             .groupBy("clinic_id", "month_date")
-            .agg(F.greatest(est, F.lit(1)).cast("long").alias("patients_estimate")))
+            .agg(sketch.alias("_sketch"))
+            .select("clinic_id", "month_date",
+                    F.greatest(F.hll_sketch_estimate("_sketch"), F.lit(1)).cast("long")
+                    .alias("patients_estimate")))
 
 
 def ahi_quantiles_by_clinic(stg_sleep_studies: DataFrame, accuracy: int = 10_000) -> DataFrame:
