@@ -24,11 +24,12 @@ DEFAULT_RUN_TS = "2024-10-01 06:00:00"
 
 class ClinicModel:
     def __init__(self, spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
-                 run_ts=DEFAULT_RUN_TS):
+                 run_ts=DEFAULT_RUN_TS, materialize_raw: bool = False):
         self.spark = spark
         self.tables_dir = tables_dir
         self.as_of = as_of
         self.run_ts = run_ts
+        self.materialize_raw = materialize_raw
 
     # landing ---------------------------------------------------------------
     def landing(self, table: schemas.RawTable, with_delivery: bool = True) -> DataFrame:
@@ -50,10 +51,12 @@ class ClinicModel:
 
     def _build_raw(self, table: schemas.RawTable) -> DataFrame:
         if table.mark_column:
-            # The raw layer is a stored layer: materialise the replayed load once
-            # in the checkpoint folder so later plans scan it instead of replaying
-            # the deliveries again, and so a lost executor does not recompute it.
-            return raw.raw_incremental(self.landing(table), table).checkpoint(eager=True)
+            replayed = raw.raw_incremental(self.landing(table), table)
+            # With materialize_raw the replayed load is stored once in the
+            # checkpoint folder, so plans that read a raw table several times scan
+            # it instead of replaying the deliveries again; a plan that reads it
+            # once is cheaper without the extra write.
+            return replayed.checkpoint(eager=True) if self.materialize_raw else replayed
         return raw.raw_snapshot(self.landing(table), table, self.run_ts)
 
     # staging -----------------------------------------------------------------
@@ -137,7 +140,8 @@ class WarehouseModel(ClinicModel):
 
     def __init__(self, spark: SparkSession, warehouse, as_of=DEFAULT_AS_OF,
                  run_ts=DEFAULT_RUN_TS):
-        super().__init__(spark, tables_dir=None, as_of=as_of, run_ts=run_ts)
+        super().__init__(spark, tables_dir=None, as_of=as_of, run_ts=run_ts,
+                         materialize_raw=False)
         self.warehouse = warehouse
 
     def _build_raw(self, table: schemas.RawTable) -> DataFrame:
