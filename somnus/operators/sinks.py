@@ -2,8 +2,10 @@
 
 Tables are Parquet folders addressed by path.
 
-* ``append_rows`` appends without de-duplication and reports the row count
-  from an ``Observation`` of the write itself; an empty batch writes nothing.
+* ``append_rows`` appends without de-duplication: each batch lands in its own
+  new sub-folder of the table, whose row count is read from the Parquet
+  footers (no data is read again); an empty batch writes nothing.  Tables are
+  read with recursive file lookup.
 * ``VersionedTable`` replaces a table atomically: every snapshot is written
   to a fresh version folder and becomes current only when Spark's commit has
   completed (``_SUCCESS`` present).  Readers always see a whole version; a
@@ -16,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -30,18 +32,36 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _batch_folder() -> str:
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    return f"batch-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def written_rows(spark: SparkSession, path: str) -> int:
+    """Rows of a freshly written Parquet folder, from the file footers."""
+    return spark.read.parquet(path).count()
+
+
 def append_rows(df: DataFrame, path: str) -> int:
     """Append ``df`` to the Parquet table at ``path``; returns the rows appended."""
     if df.isEmpty():
         return 0
-    obs = Observation("append")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
-    return int(obs.get["rows"])
+    target = f"{path.rstrip('/')}/{_batch_folder()}"
+    df.write.mode("errorifexists").parquet(target)
+    return written_rows(df.sparkSession, target)
+
+
+def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read an appended table (all of its batch folders)."""
+    reader = spark.read.option("recursiveFileLookup", True)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(path)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
+        return read_table(spark, path, schema)
     return spark.createDataFrame([], schema)
 
 
@@ -94,12 +114,11 @@ class VersionedTable:
             return 0
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
         target = f"{self.path}/{self.PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
-        obs = Observation("replace")
-        out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        out = df
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        return int(obs.get["rows"])
+        return written_rows(self.spark, target)

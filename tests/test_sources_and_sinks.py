@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F, types as T
 
 from somnus.operators.audit_log import AuditLog
-from somnus.operators.sinks import VersionedTable, append_rows
+from somnus.operators.sinks import VersionedTable, append_rows, read_table
 from somnus.sources.csv_files import read_csv_by_header
 from somnus.sources.json_arrays import read_json_arrays
 from somnus.sources.workbooks import read_workbook_sheets
@@ -106,7 +106,7 @@ def test_append_rows_and_empty_batch(spark, tmp_path):
     files_before = sorted(os.listdir(target))
     assert append_rows(df.limit(0), target) == 0
     assert sorted(os.listdir(target)) == files_before
-    assert sorted(r[0] for r in spark.read.parquet(target).collect()) == [1, 1, 1, 1, 2, 2]
+    assert sorted(r[0] for r in read_table(spark, target).collect()) == [1, 1, 1, 1, 2, 2]
 
 
 def test_versioned_table_keeps_old_rows(spark, tmp_path):
