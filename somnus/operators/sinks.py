@@ -51,6 +51,17 @@ def append_rows(df: DataFrame, path: str) -> int:
     return written_rows(df.sparkSession, target)
 
 
+def batch_folders(spark: SparkSession, path: str) -> list:
+    """Committed batch folders of an appended table, oldest first."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)
+             if s.getPath().getName().startswith("batch-")
+             and fs.exists(s.getPath().suffix("/_SUCCESS"))]
+    return [f"{path.rstrip('/')}/{n}" for n in sorted(names)]
+
+
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read an appended table (all of its batch folders)."""
     reader = spark.read.option("recursiveFileLookup", True)

@@ -26,7 +26,7 @@ from somnus import schemas
 from somnus.functions.dates import ts_lit
 from somnus.operators.audit_log import AuditLog, MAX_ERROR_CHARS
 from somnus.operators.conform import row_violates
-from somnus.operators.sinks import VersionedTable, append_rows, read_or_empty
+from somnus.operators.sinks import VersionedTable, append_rows, batch_folders, read_or_empty
 from somnus.plans import checks
 from somnus.plans.deliveries import delivery_audit
 from somnus.plans.model import ClinicModel, WarehouseModel
@@ -54,6 +54,21 @@ class Warehouse:
     def log(self) -> AuditLog:
         return AuditLog(self.spark, self.raw_path("ingestion_log"))
 
+    def current_mark(self, table: schemas.RawTable):
+        """The largest loaded value of the source's mark column, or None.
+
+        Every append only adds rows above the previous mark (or, while there
+        is none, rows of any mark), so the mark is the maximum of the newest
+        batch folder that holds a value: only that folder is scanned, not the
+        table's whole history.  This assumes one writer per table.
+        """
+        for folder in reversed(batch_folders(self.spark, self.raw_path(table.name))):
+            value = (self.spark.read.schema(table.raw_schema).parquet(folder)
+                     .agg(F.max(table.mark_column)).first()[0])
+            if value is not None:
+                return value
+        return None
+
     def read_raw(self, table: schemas.RawTable) -> DataFrame:
         if table.mark_column:
             return read_or_empty(self.spark, self.raw_path(table.name), table.raw_schema)
@@ -78,8 +93,7 @@ def ingest_incremental(wh: Warehouse, table: schemas.RawTable, landing: DataFram
     """
     spark = wh.spark
     try:
-        target = wh.read_raw(table)
-        mark = target.agg(F.max(table.mark_column)).first()[0]
+        mark = wh.current_mark(table)
         replayed = replay_incremental(landing, table, initial_mark=mark)
         # audit rows first (one per delivery, materialised), then the append
         entries = delivery_audit(replayed, table.name, F.lit(file_name)).checkpoint(eager=True)
