@@ -42,13 +42,19 @@ def test_csv_unknown_header_fails(spark, tmp_path):
 
 
 def test_json_arrays(spark, tmp_path):
-    write(f"{tmp_path}/j/one.json", '[\n  {"id": "1", "name": "Ünï", "born": "1990-01-02",\n'
+    write(f"{tmp_path}/j/one.json", '[\n  {"ID": "1", "Name": "Ünï", "born": "1990-01-02",\n'
                                     '   "active": true, "score": 2},\n  {"id": "2", "name": null}\n]\n')
     write(f"{tmp_path}/j/empty.json", "[]\n")
     got = sorted(map(tuple, read_json_arrays(spark, f"{tmp_path}/j", SCHEMA).collect()))
     assert got == [("1", "Ünï", dt.date(1990, 1, 2), True, 2.0), ("2", None, None, None, None)]
 
 
+def test_json_keys_differing_only_in_case_fail(spark, tmp_path):
+    write(f"{tmp_path}/k/one.json", '[{"id": "1", "ID": "2"}]')
+    with pytest.raises(Exception):
+        read_json_arrays(spark, f"{tmp_path}/k", SCHEMA).collect()
+
+
 def _xlsx(sheets):
     """A minimal workbook: {sheet name: rows}, inline-string and numeric cells."""
     ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
