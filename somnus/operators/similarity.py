@@ -89,6 +89,8 @@ def minhash_signature(shingle_hashes, n_hashes: int):
 def near_duplicate_pairs(df: DataFrame, id_col: str, text_col: str, threshold: float = 0.7,
                          k: int = 5, bands: int = 20, rows: int = 5) -> DataFrame:
     """(id_a, id_b, similarity) with id_a < id_b and exact Jaccard >= threshold."""
+    from somnus.session import ship_package
+    ship_package(df.sparkSession)
     sets = shingle_sets(df.select(id_col, text_col), text_col, k)
     members = sets.select(F.col(id_col).alias("id"), "shingles").checkpoint(eager=True)
     groups = (members.groupBy("shingles").agg(F.min("id").alias("set_id"))

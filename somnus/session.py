@@ -59,3 +59,37 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/somnus/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable on the executors, once per application.
+
+    Jobs that run Python on executors (Arrow batch functions, pandas UDFs,
+    keyed streaming state) pickle functions by module name, so the workers
+    must import the package.  This zips the package folder on the driver and
+    adds it with ``addPyFile`` (what ``spark-submit --py-files`` does); it is
+    harmless when the package is already installed on the executors.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
+    sc = spark.sparkContext
+    key = (sc.applicationId, package_dir)
+    if key in _SHIPPED:
+        return
+    parent = os.path.dirname(package_dir)
+    name = os.path.basename(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix=f"{name}-pyfiles-"), f"{name}.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for file_name in files:
+                if file_name.endswith(".py"):
+                    path = os.path.join(folder, file_name)
+                    zf.write(path, os.path.relpath(path, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
