@@ -265,6 +265,12 @@ def ingestion_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # checks ----------------------------------------------------------------------------------------
+def _lazy_models(model: ClinicModel) -> dict:
+    """Model plans without materialising them, for checks that read each model once
+    and do not include the mart (which would recompute the facts)."""
+    return {name: model.model(name) for name in model.STAGING_VIEWS + model.ANALYTICS_TABLES}
+
+
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.check_not_null(published_models(_model(spark, tables_dir)))
 
@@ -274,7 +280,7 @@ def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.check_accepted_values(published_models(_model(spark, tables_dir)))
+    return checks.check_accepted_values(_lazy_models(_model(spark, tables_dir)))
 
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
