@@ -63,3 +63,17 @@ def test_connected_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "node string, key string")
     got = {r["node"]: r["component"] for r in connected_components(df, "node", "key").collect()}
     assert got == union_find(edges)
+
+
+def test_hot_patient_path_on_real_visits(spark, data_root):
+    from somnus.plans.model import ClinicModel
+    from somnus.plans.reference_sql import NEXT_APPOINTMENT_LEAD
+    from tests.oracle import assert_same, duckdb_rows
+    root = f"{data_root}/sf0.01"
+    stg = ClinicModel(spark, root).stg_appointments
+    # a low threshold sends the walk-in placeholder and other busy patients down the bucketed path
+    got = next_in_sequence(stg, "patient_id", "appointment_date", "appointment_id",
+                           ["appointment_date", "appointment_type"], hot_rows=100)
+    got = got.select("appointment_id", "patient_id", "appointment_date", "appointment_type",
+                     "next_appointment_date", "next_appointment_type")
+    assert_same(got.collect(), duckdb_rows(root, NEXT_APPOINTMENT_LEAD))
