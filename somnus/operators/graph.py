@@ -1,41 +1,62 @@
-"""Connected components of a bipartite graph of nodes and shared keys.
-
-Min-label propagation: every node starts with its own id as label; each round
-a key takes the smallest label of its nodes and every node takes the smallest
-label of its keys.  Labels only decrease and the loop stops when a round
-changes nothing, so each component ends labelled by its smallest node id.
-Every round is two grouped aggregations and two joins on the edge list; no
-pairs are generated inside a key, so a key shared by many nodes costs one
-partial aggregate per partition.  Lineage is cut with ``checkpoint`` every
-round, so a lost executor recomputes one round, not all of them.
+"""Connected components of large graphs in few rounds.
+
+Alternating star contraction: a round links every node's larger neighbours to
+the smallest node it knows, then every node and its smaller neighbours to their
+smallest.  Distances shrink by a constant factor each round, so a chain of
+thousands of links takes about a dozen rounds, and the result is exact.  A node
+with very many neighbours costs one combined minimum per task and a join that
+adaptive execution can split.  Each round is checkpointed, so a lost executor
+repeats one round at most.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from somnus.session import checkpoint_root
+
 
-def connected_components(edges: DataFrame, node_col: str, key_col: str,
-                         max_iterations: int = 50) -> DataFrame:
-    """(node, component) for every node that appears in ``edges``.
+def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """(node, component) for every node in ``links``; the component is its smallest node.
 
-    ``component`` is the smallest node id of its component (string order).
+    Links with a null end are left out; a node linked to itself only is its own
+    component.
     """
-    spark = edges.sparkSession
-    from somnus.session import checkpoint_root
-    checkpoint_root(spark)  # make sure the shared checkpoint folder is configured
-    e = edges.select(F.col(node_col).alias("n"), F.col(key_col).alias("k")).distinct().checkpoint()
-    labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_iterations):
-        key_label = (e.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl")))
-        new = (e.join(key_label, "k").groupBy("n").agg(F.min("kl").alias("nl"))
-               .join(labels, "n")
-               .select("n", F.least("label", "nl").alias("label"), (F.col("nl") < F.col("label"))
-                       .alias("_changed"))).checkpoint()
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
+    checkpoint_root(links.sparkSession)
+    ends = links.select(F.col(left).alias("u"), F.col(right).alias("v")).where("u is not null and v is not null")
+    ends = ends.distinct().checkpoint()
+    edges = ends.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    before = None
+    while True:
+        edges = _small_star(_large_star(edges)).distinct().checkpoint()
+        state = edges.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(u, v))"), F.expr("bit_xor(xxhash64(v, u, 1))")).first()
+        if state == before:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
-    return labels.select(F.col("n").alias(node_col), F.col("label").alias("component"))
+        before = state
+    nodes = ends.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    return (nodes.join(edges.withColumnRenamed("u", "node"), "node", "left")
+            .select("node", F.coalesce("v", "node").alias("component")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.join(smallest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    return (edges.join(smallest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .unionByName(smallest.select("u", F.col("m").alias("v"))))
+
+
+def connected_components(edges: DataFrame, node_col: str, key_col: str) -> DataFrame:
+    """(node, component) for nodes joined through shared keys, as listed in ``edges``.
+
+    Every node of a key is linked to the key's smallest node, so a key shared by
+    very many nodes adds one link for each, not a pair for every two.
+    """
+    e = edges.select(F.col(node_col).alias("n"), F.col(key_col).alias("k")).where("n is not null").distinct()
+    hubs = e.groupBy("k").agg(F.min("n").alias("hub"))
+    links = e.join(hubs, "k").select("n", "hub")
+    return linked_components(links, "n", "hub").select(F.col("node").alias(node_col), "component")

@@ -44,12 +44,12 @@ def patient_history_scd2(landing_patients: DataFrame) -> DataFrame:
         valid_to.isNull().alias("is_current"))
 
 
-def patient_identity_clusters(stg: DataFrame, max_iterations: int = 50) -> DataFrame:
+def patient_identity_clusters(stg: DataFrame) -> DataFrame:
     """Patient ids linked through a shared e-mail or a shared phone of 10+ digits.
 
     Links are transitive: a cluster is a connected component of the graph of
-    ids and contact values, found by min-label propagation (each round is a
-    pair of aggregations; no pairs are generated inside a shared value).
+    ids and contact values, however long the chain of links; no pairs are
+    generated inside a shared value.
     """
     phone_digits = digits_only("phone")
     email_keys = stg.where(F.col("email").isNotNull()).select(
@@ -57,7 +57,7 @@ def patient_identity_clusters(stg: DataFrame, max_iterations: int = 50) -> DataF
     phone_keys = stg.where(F.length(phone_digits) >= MIN_PHONE_DIGITS).select(
         "patient_id", F.concat(F.lit("p:"), phone_digits).alias("key"))
     edges = email_keys.unionByName(phone_keys).distinct()
-    labels = connected_components(edges, "patient_id", "key", max_iterations=max_iterations)
+    labels = connected_components(edges, "patient_id", "key")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (labels.join(sizes, "component").where(F.col("cluster_size") >= 2)
             .select("patient_id", F.col("component").alias("cluster_id"),
