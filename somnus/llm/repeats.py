@@ -42,14 +42,28 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n - width + 1], ahead[width - 1:n])
 
 
+def _anchors(grams: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Smallest n-gram (its leading bits) of every window, and whether it stands there more than once."""
+    place_bits = np.uint64(24)
+    low = np.uint64((1 << 24) - 1)
+    place = np.arange(len(grams), dtype=np.uint64) & low
+    high = grams & ~low
+    first = _sliding_minimum(high | place, width)
+    last = _sliding_minimum(high | (low - place), width)
+    return first >> place_bits, (first & low) != low - (last & low)
+
+
 def cut_pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """(text, start, windows, anchor, hash) of the pieces of texts that have a window."""
+    """(text, start, windows, anchor, hash, folded) of the pieces of texts that have a window.
+
+    A folded piece holds its anchor twice, so its own windows may be equal.
+    """
     gram = min(GRAM, length // 2)
     width = length - gram + 1
     if len(data) < length:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64, bool))
     grams = np.arange(len(data) - gram + 1)
-    anchors = _sliding_minimum(RangeHash(data, seed=3).of(grams, grams + gram), width)
+    anchors, twice = _anchors(RangeHash(data, seed=3).of(grams, grams + gram), width)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(anchors)]
     inside = np.arange(len(anchors)) + length <= offsets[text + 1]
     first = inside.copy()
@@ -61,8 +75,9 @@ def cut_pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.n
     number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
     begins = np.repeat(starts, parts) + number * width
     windows = np.minimum(np.repeat(ends, parts) - begins, width)
+    twice = np.concatenate([[0], np.cumsum(twice)])
     return (text[begins], begins - offsets[text[begins]], windows, anchors[begins],
-            RangeHash(data, seed=4).of(begins, begins + windows + length - 1))
+            RangeHash(data, seed=4).of(begins, begins + windows + length - 1), twice[begins + windows] > twice[begins])
 
 
 def suffix_order(symbols: np.ndarray, piece_end: np.ndarray, depth: int) -> np.ndarray:
@@ -230,21 +245,24 @@ def repeats(docs: DataFrame, length: int, doc_id: str = "doc_id", text: str = "t
 
     def cut(batches):
         for rows, data, offsets in text_slices(batches):
-            row, start, windows, anchor, piece = cut_pieces(data, offsets, length)
+            row, start, windows, anchor, piece, folded = cut_pieces(data, offsets, length)
             row = pa.array(row)
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0).take(row), rows.column(1).take(row), pa.array(start), pa.array(windows.astype(np.int32)),
-                 pa.array(anchor.view(np.int64)), pa.array(piece.view(np.int64))],
-                names=["k1", "k2", "start", "windows", "anchor", "piece"])
+                 pa.array(anchor.view(np.int64)), pa.array(piece.view(np.int64)), pa.array(folded)],
+                names=["k1", "k2", "start", "windows", "anchor", "piece", "folded"])
 
     folder = run_folder(spark, "repeats")
-    shaped.mapInArrow(cut, "k1 long, k2 long, start long, windows int, anchor long, piece long").write.parquet(folder)
+    shaped.mapInArrow(cut, "k1 long, k2 long, start long, windows int, anchor long, piece long, folded boolean"
+                      ).write.parquet(folder)
     pieces = spark.read.parquet(folder)
 
-    kinds = pieces.groupBy(*_PIECE).agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("k1", "k2", "start")).alias("at"))
+    kinds = pieces.groupBy(*_PIECE).agg(F.count(F.lit(1)).alias("times"), F.max("folded").alias("folded"),
+                                          F.min(F.struct("k1", "k2", "start")).alias("at"))
     anchors = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("times").alias("least"),
+                                          F.max("folded").alias("folded"),
                                           F.sum(F.col("windows") + F.lit(length - 1)).alias("bytes"))
-    open_ = anchors.where("kinds > 1 and least = 1").select("anchor", (F.col("bytes") > dense_bytes).alias("dense"))
+    open_ = anchors.where("least = 1 and (kinds > 1 or folded)").select("anchor", (F.col("bytes") > dense_bytes).alias("dense"))
     wanted = (kinds.join(open_, "anchor").groupBy("at.k1", "at.k2").agg(F.collect_list(F.struct(
         *_PIECE, "times", "dense", F.col("at.start").alias("start"))).alias("wanted")))
     data = F.col("text").cast("binary")

@@ -1,6 +1,6 @@
 """A toxicity score that neutral mentions of groups don't raise.
 
-A logistic model over words is fitted on a bounded sample of labelled documents.
+A logistic model over words and their beginnings is fitted on a bounded sample of labelled documents.
 For every sentence of the sample that names a group, a counterfactual sentence
 names another one instead; the fit penalises the squared difference of the two
 scores (before the logistic function), so the model can't learn that a group's
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from somnus.llm.text import HashIndex, term_hashes, text_bytes, text_slices
+from somnus.llm.text import LOWER, TERM, HashIndex, RangeHash, per_text, runs, text_bytes, text_slices
 from somnus.session import ship_package
 
 #: Words that name groups of people; each line holds words that can stand for each other.
@@ -35,13 +35,30 @@ old young elderly
 
 SAMPLE = 12_000          # labelled documents that the model is fitted on, at most
 MAX_WORDS = 2_000        # words in the model, the most telling first
+BEGINNINGS = (5, 6, 7, 8, 9)  # bytes
 MIN_DOCUMENTS = 5        # of the sample that hold a word of the model
 PAIR_PENALTY, SIZE_PENALTY = 5.0, 1e-3
 STEPS, RATE = 400, 0.1
 
 
+def word_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, text number) of every word and of the beginnings of longer words, which inflected forms share."""
+    data = LOWER[data]
+    starts, stops = runs(data, offsets, TERM[data])
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    owner = np.repeat(np.arange(len(offsets) - 1), per_text(starts, offsets))
+    hashed = RangeHash(data)
+    hashes, owners = [hashed.of(starts, stops)], [owner]
+    for size in BEGINNINGS:
+        longer = np.flatnonzero(stops - starts > size)
+        hashes.append(hashed.of(starts[longer], starts[longer] + size) + np.uint64(1))
+        owners.append(owner[longer])
+    return np.concatenate(hashes), np.concatenate(owners)
+
+
 def _hash(words: list[str]) -> np.ndarray:
-    return term_hashes(*text_bytes(pa.array(words, pa.string())))[0]
+    return word_features(*text_bytes(pa.array(words, pa.string())))[0][:len(words)]
 
 
 def swaps() -> dict[str, str]:
@@ -58,7 +75,7 @@ class WordModel:
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The chance that each text is toxic; a text without known words gets the base rate."""
-        hashes, owner = term_hashes(data, offsets)
+        hashes, owner = word_features(data, offsets)
         at, word = self._index.find(hashes)
         n = max(1, len(self._weights))
         held = np.unique(owner[at] * n + word)
@@ -132,9 +149,10 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> WordModel
 
     def work(batches):
         for rows, data, offsets in text_slices(batches):
-            hashes, owner = term_hashes(data, offsets)
-            stops = np.searchsorted(owner, np.arange(len(offsets)))
-            words = [np.unique(hashes[a:b]).tobytes() for a, b in zip(stops[:-1], stops[1:])]
+            hashes, owner = word_features(data, offsets)
+            order = np.argsort(owner, kind="stable")
+            stops = np.searchsorted(owner[order], np.arange(len(offsets)))
+            words = [np.unique(hashes[order[a:b]]).tobytes() for a, b in zip(stops[:-1], stops[1:])]
             mentions = [[number[term] for sentence in re.split(r"[.!?\n]+", text or "")
                          for term in {m.lower() for m in named.findall(sentence)}] for text in rows.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(

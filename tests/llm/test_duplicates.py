@@ -41,7 +41,7 @@ def test_repeats_by_brute_force(spark, dense_bytes):
     shared, length = prose(100, 40), 60
     texts = ODD + [prose(i, 60) for i in range(25)]
     texts += [prose(30 + i, 5 + i) + shared[i:] + prose(60 + i, 9) for i in range(12)]
-    texts += [texts[25], shared, shared, "ab" * 200, "é" * 90, "x" * 59, "x" * 60]
+    texts += [texts[25], shared, shared, "ab" * 200, "Is it so " * 9 + prose(77, 30), "é" * 90, "x" * 59, "x" * 60]
     texts += [texts[30][:i * 9] + "#" + texts[30][i * 9:] for i in range(12)]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").selectExpr(
         "*", "text as kept", "1 as anchor").repartition(4)
