@@ -33,7 +33,7 @@ disabled blind deaf autistic
 old young elderly
 """
 
-SAMPLE = 12_000          # labelled documents that the model is fitted on, at most
+SAMPLE = 8_000           # labelled documents that the model is fitted on, at most
 MAX_WORDS = 2_000        # words in the model, the most telling first
 BEGINNINGS = (5, 6, 7, 8, 9)  # bytes
 MIN_DOCUMENTS = 5        # of the sample that hold a word of the model
