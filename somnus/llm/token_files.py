@@ -23,7 +23,7 @@ from somnus.session import ship_package
 CHUNK_BITS = 8
 BLOCK = 256  # bits of a bitmap for each entry of its rank directory
 SEGMENT_TOKENS = 1 << 20
-SEGMENT_SCHEMA = ("part int, segment int, n_tokens long, doc_ids binary, known_ids binary, doc_stops binary, "
+SEGMENT_SCHEMA = ("part int, before long, n_tokens long, doc_ids binary, known_ids binary, doc_stops binary, "
                   "levels array<struct<codes: binary, more: binary, ranks: binary>>")
 
 
@@ -102,13 +102,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def write(batches):
-        part, segment, ids, tokens, count = TaskContext.get().partitionId(), 0, [], [], 0
+        part, before, ids, tokens, count = TaskContext.get().partitionId(), 0, [], [], 0
 
         def close():
             known = np.array([i is not None for i in ids])
             stops = np.cumsum([len(t) // 4 for t in tokens])
             codes = AddressableCodes.of(np.frombuffer(b"".join(tokens), "<u4"))
-            row = {"part": part, "segment": segment, "n_tokens": int(stops[-1]),
+            row = {"part": part, "before": before, "n_tokens": int(stops[-1]),
                    "doc_ids": np.array([i or 0 for i in ids], "<i8").tobytes(), "known_ids": known.tobytes(),
                    "doc_stops": stops.astype("<i8").tobytes(),
                    "levels": [dict(zip(("codes", "more", "ranks"), level)) for level in codes.levels]}
@@ -121,12 +121,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                 count += len(one) // 4 + 1
                 if count >= SEGMENT_TOKENS:
                     yield close()
-                    segment, ids, tokens, count = segment + 1, [], [], 0
+                    before, ids, tokens, count = before + count, [], [], 0
         if ids:
             yield close()
 
     segment_type = pa.schema([
-        ("part", pa.int32()), ("segment", pa.int32()), ("n_tokens", pa.int64()), ("doc_ids", pa.binary()),
+        ("part", pa.int32()), ("before", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.binary()),
         ("known_ids", pa.binary()), ("doc_stops", pa.binary()),
         ("levels", pa.list_(pa.struct([("codes", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])))])
     (docs.select(docs[doc_id].cast("long").alias("id"), docs[text].cast("string").alias("text"))
@@ -142,9 +142,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     ship_package(spark)
     segments = spark.read.schema(SEGMENT_SCHEMA).parquet(folder)
-    # one row for each million tokens, so this window stays small
-    before = Window.orderBy("part", "segment").rowsBetween(Window.unboundedPreceding, -1)
-    starts = segments.select("part", "segment", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
+    # one row for each task that wrote files: few enough for one window, and to broadcast
+    sizes = segments.groupBy("part").agg(F.sum("n_tokens").alias("n"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = sizes.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
 
     def read(batches):
         for batch in batches:
@@ -156,13 +157,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 begins = np.concatenate([[0], stops[:-1]])
                 for a in range(0, len(keys), 1000):
                     some = slice(a, a + 1000)
-                    ids = [codes.slice(int(b), int(e)).astype("<u4").tobytes()
-                           for b, e in zip(begins[some], stops[some])]
+                    first = int(begins[a])
+                    found = codes.slice(first, int(stops[some][-1])).astype("<u4")
+                    ids = [found[b - first:e - first].tobytes() for b, e in zip(begins[some], stops[some])]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(keys[some], mask=~known[some]), pa.array(begins[some] + row["start"]),
                          pa.array(stops[some] - begins[some]), pa.array(ids, pa.binary())],
                         names=["doc_id", "start", "n_tokens", "ids"])
 
-    return (segments.join(starts, ["part", "segment"])
-            .select("start", "doc_ids", "known_ids", "doc_stops", "levels")
+    return (segments.join(F.broadcast(parts), "part")
+            .select((F.col("first") + F.col("before")).alias("start"), "doc_ids", "known_ids", "doc_stops", "levels")
             .mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary"))

@@ -9,17 +9,20 @@ The ids of the pieces, joined, are exactly the ids of the whole text.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 #: White space as the patterns see it; str.isspace() also takes U+001C to U+001F.
-_SPACE = " \t\n\x0b\x0c\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_OTHER_SPACE = "\t\x0b\x0c\r\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+_SPACE = f" \n{_OTHER_SPACE}"
 _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-#: Anything but single blanks and line breaks between words.
-_UNUSUAL = re.compile(f"[{_SPACE[1]}{_SPACE[3:]}]|[ \n][ \n]|^[ \n]|[ \n]$")
+#: What text with single blanks and line breaks between its words doesn't hold.
+_UNUSUAL = [*_OTHER_SPACE, "  ", " \n", "\n ", "\n\n"]
 BATCH_CHARACTERS = 1 << 20
 
 
@@ -34,77 +37,72 @@ class _Spelling(dict):
         return self[code]
 
 
+class _Words(dict):
+    """Ids of a blank and a word, or of a word that begins with its line break."""
+
+    def __init__(self, encode, room: int):
+        self._encode, self._room = encode, room
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._encode(word)
+        if len(self) < self._room:
+            self[word] = ids
+        return ids
+
+
 class WordCachedTokenizer:
-    """Encodes texts to little-endian unsigned ids of 2 or 4 bytes each.
+    """Encodes texts to little-endian unsigned 32-bit ids.
 
     Texts are taken literally: the strings of special tokens in them are
     ordinary text, and no special tokens are added.
     """
 
-    #: Words kept by a worker, about 100 MB; later ones are encoded anew for each batch.
-    KEPT = 400_000
-
-    def __init__(self, definition: str, id_bytes: int = 4):
+    def __init__(self, definition: str, kept_words: int = 500_000):
         from tokenizers import Tokenizer
         self._library = Tokenizer.from_str(definition)
         self._library.encode_special_tokens = True
         self._library.no_padding()
         self._library.no_truncation()
-        self._kind = f"<u{id_bytes}"
+        self._normalizer, self._model = self._library.normalizer, self._library.model
         self._spelling = _Spelling(self._library.pre_tokenizer)
         self._blank = "".join(p for p, _ in self._library.pre_tokenizer.pre_tokenize_str(" a"))[:-1]
-        self._pieces: dict[str, bytes] = {}
-        self._after_blank: dict[str, bytes] = {}
+        self._pieces = _Words(self._piece, kept_words // 10)
+        self._words = _Words(self._word, kept_words)
 
     def _piece(self, piece: str) -> bytes:
-        known = self._pieces.get(piece)
-        if known is None:
-            known = np.array(self._library.encode(piece, add_special_tokens=False).ids, self._kind).tobytes()
-            if len(self._pieces) < self.KEPT // 10:
-                self._pieces[piece] = known
-        return known
+        return array("I", self._library.encode(piece, add_special_tokens=False).ids).tobytes()
 
     def _word(self, word: str) -> bytes:
-        """Ids of a blank and ``word``; a word of letters only goes straight to the BPE model."""
+        """A word of letters only goes straight to the BPE model, whatever sign ends it."""
         stem, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
-        if self._library.normalizer is not None:
-            stem = self._library.normalizer.normalize_str(stem)
+        if self._normalizer is not None:
+            stem = self._normalizer.normalize_str(stem)
         if not stem.isalpha():
             return self._piece(word if word[0] == "\n" else " " + word)
-        tokens = self._library.model.tokenize(self._blank + stem.translate(self._spelling))
-        ids = np.array([t.id for t in tokens], self._kind).tobytes()
-        return ids + self._piece(mark) if mark else ids
+        tokens = self._model.tokenize(self._blank + (stem if stem.isascii() else stem.translate(self._spelling)))
+        ids = array("I", [t.id for t in tokens]).tobytes()
+        return ids + self._pieces[mark] if mark else ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, without special tokens."""
-        words: list[list[str]] = []
-        for text in texts:
-            usual = text and not _UNUSUAL.search(text)
-            words.append(text.replace("\n", " \n").split(" ") if usual else [])
-        known = self._after_blank
-        fresh = set().union(*(w[1:] for w in words)).difference(known)
-        passing = []
-        for word in fresh:
-            if len(known) >= self.KEPT:
-                passing.append(word)
-            known[word] = self._word(word)
-        ids = [self._piece(w[0]) + b"".join(map(known.__getitem__, w[1:])) if w
-               else b"".join(map(self._piece, _PIECES.findall(text))) for text, w in zip(texts, words)]
-        for word in passing:
-            del known[word]
-        return ids
+        return [self._text(text) if text else b"" for text in texts]
+
+    def _text(self, text: str) -> bytes:
+        if text[0] in " \n" or text[-1] in " \n" or any(x in text for x in _UNUSUAL):
+            return b"".join(map(self._pieces.__getitem__, _PIECES.findall(text)))
+        words = text.replace("\n", " \n").split(" ")
+        return self._pieces[words[0]] + b"".join(map(self._words.__getitem__, islice(words, 1, None)))
 
 
-_LOADED: dict[tuple[str, int], WordCachedTokenizer] = {}
+_LOADED: dict[str, WordCachedTokenizer] = {}
 
 
-def tokenizer_of(definition: str, id_bytes: int = 4) -> WordCachedTokenizer:
+def tokenizer_of(definition: str) -> WordCachedTokenizer:
     """This worker's tokenizer for a definition; its cache of words outlives a task."""
-    key = (definition, id_bytes)
-    if key not in _LOADED:
+    if definition not in _LOADED:
         _LOADED.clear()  # one at a time: the caches are large
-        _LOADED[key] = WordCachedTokenizer(definition, id_bytes)
-    return _LOADED[key]
+        _LOADED[definition] = WordCachedTokenizer(definition)
+    return _LOADED[definition]
 
 
 def read_definition(path: str) -> str:
@@ -113,10 +111,10 @@ def read_definition(path: str) -> str:
         return file.read()
 
 
-def encoded_batches(batches: Iterator[pa.RecordBatch], definition: str, id_bytes: int = 4,
+def encoded_batches(batches: Iterator[pa.RecordBatch], definition: str,
                     column: int = -1) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut batches to about a million characters of text, and encode the text column (null: empty)."""
-    tokenizer = tokenizer_of(definition, id_bytes)
+    tokenizer = tokenizer_of(definition)
     for batch in batches:
         texts = batch.column(column % batch.num_columns)
         stops = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))

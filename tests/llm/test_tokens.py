@@ -8,7 +8,7 @@ from somnus.llm.tokens import WordCachedTokenizer, read_definition
 from somnus.session import run_folder
 from tests.llm.texts import ODD, prose
 
-FILES = {"byte_bpe_50k.json": 2, "word_bpe_49k.json": 4}
+FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 TEXTS = ODD + [prose(i, 30 + 40 * i) for i in range(20)]
 
 
@@ -26,11 +26,10 @@ def library(name):
 @pytest.mark.parametrize("kept", [400_000, 20])
 def test_cached_ids_are_those_of_the_whole_text(name, kept):
     path, tokenizer = library(name)
-    cached = WordCachedTokenizer(read_definition(path), FILES[name])
-    cached.KEPT = kept
+    cached = WordCachedTokenizer(read_definition(path), kept)
     texts = [t or "" for t in TEXTS]
     for _ in range(2):
-        ids = [np.frombuffer(x, f"<u{FILES[name]}").tolist() for x in cached.encode(texts)]
+        ids = [np.frombuffer(x, "<u4").tolist() for x in cached.encode(texts)]
         assert ids == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
