@@ -285,12 +285,14 @@ def repeats(docs: DataFrame, length: int, doc_id: str = "doc_id", text: str = "t
 
 def cut_repeats(docs: DataFrame, length: int, doc_id: str = "doc_id", text: str = "text",
                 keep: list[str] | None = None, dense_bytes: int = DENSE_BYTES) -> DataFrame:
-    """``doc`` (the ``keep`` columns), n_bytes, n_removed, n_spans and ``kept`` (binary) of every document.
+    """``doc`` (the ``keep`` columns), n_bytes, n_removed, n_spans, kept and changed_text of every document.
 
     Every byte is removed that a string of ``length`` bytes covers which starts
     anywhere else too, in the same text or another; strings never cross texts
-    and are judged on the input, so all copies go.  A null text is empty.
-    Repeated rows are copies of each other.
+    and are judged on the input, so all copies go.  ``kept`` has the bytes that
+    are left, ``changed_text`` the same as text without characters cut in two
+    (null if nothing was removed).  A null text is empty.  Repeated rows are
+    copies of each other.
     """
     found = repeats(docs, length, doc_id, text, dense_bytes)
     kept = docs.columns if keep is None else keep
@@ -310,11 +312,13 @@ def cut_repeats(docs: DataFrame, length: int, doc_id: str = "doc_id", text: str
                         end = max(end, b)
                     parts.append(data[end:])
                     left = b"".join(parts)
-                    rows.append((len(data), len(data) - len(left), n_spans, left))
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
+                    rows.append((len(data), len(data) - len(left), n_spans, left,
+                                 left.decode("utf-8", "ignore") if n_spans else None))
+                columns = [pa.array(c, t) for c, t in zip(
+                    zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string()))]
                 yield pa.RecordBatch.from_arrays([some.column(0), *columns],
-                                                 names=["doc", "n_bytes", "n_removed", "n_spans", "kept"])
+                                                 names=["doc", "n_bytes", "n_removed", "n_spans", "kept", "changed_text"])
 
     out = (StructType([shaped.schema["doc"]]).add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
-           .add("kept", "binary"))
+           .add("kept", "binary").add("changed_text", "string"))
     return shaped.join(found, ["k1", "k2"], "left").select("doc", "data", "spans").mapInArrow(cut, out)

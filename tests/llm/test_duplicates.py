@@ -50,6 +50,7 @@ def test_repeats_by_brute_force(spark, dense_bytes):
     for i, (t, marked) in enumerate(zip(data, covered(data, length))):
         spans = int(np.count_nonzero(np.diff(np.concatenate([[0], marked.view(np.int8)])) == 1))
         assert (got[i]["n_bytes"], got[i]["n_removed"], got[i]["n_spans"]) == (len(t), marked.sum(), spans)
+        assert got[i]["changed_text"] == (bytes(got[i]["kept"]).decode(errors="ignore") if spans else None)
         assert bytes(got[i]["kept"]) == np.frombuffer(t, np.uint8)[~marked].tobytes()
     assert repeats.cut_repeats(docs.where("false"), length).collect() == []
 
