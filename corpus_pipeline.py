@@ -36,9 +36,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     A character that is cut in two goes as a whole, and ``n_chars`` counts what is left.
     """
     cut = repeats.cut_repeats(docs, REPEAT_BYTES).where("n_removed = 0 or n_removed < n_bytes")
-    left = F.when(F.col("n_removed") == 0, F.col("doc.text")).otherwise(
-        F.regexp_replace(F.decode(F.col("kept"), "UTF-8"), "�", ""))
-    columns = {"text": left, "n_chars": F.when(F.col("n_removed") == 0, F.col("doc.n_chars")).otherwise(F.length(left))}
+    columns = {"text": F.coalesce("changed_text", "doc.text"),
+               "n_chars": F.coalesce(F.length("changed_text").cast("long"), "doc.n_chars")}
     return cut.select(*[columns.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
