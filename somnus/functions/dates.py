@@ -59,7 +59,7 @@ def age_in_years(dob, as_of) -> Column:
 # yyyy-MM-dd, optionally followed by T or one blank, HH:mm:ss, an optional
 # fraction of up to six digits and an optional Z or +hh:mm / -hh:mm offset.
 ISO_WALLCLOCK = (r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)"
-                 r"(?:Z|[+-]\d{2}:\d{2})?)?$")
+                 r"(?:Z|[+-]\d{2}:\d{2})?)?\z")
 
 
 def parse_iso_wallclock(c) -> Column:

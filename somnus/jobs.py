@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from somnus import schemas
+from somnus.functions.masking import PRIVILEGED_ROLES
 from somnus.plans import (audit, checks, deliveries, masking, metrics, notes, patients, raw,
                           reports)
 from somnus.plans.model import ClinicModel
@@ -103,7 +104,8 @@ def monthly_billing_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_clinic_monthly_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir).mart_clinic_monthly_metrics
+    """Write the KPI mart as a fully replaced table and read it back."""
+    return materialize_model(spark, tables_dir)
 
 
 def province_monthly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +122,10 @@ def top_clinics_by_collected(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def masked_dim_patients(spark: SparkSession, tables_dir: str, role=DEFAULT_ROLE) -> DataFrame:
-    return masking.masked_dim_patients(_model(spark, tables_dir).dim_patients, role)
+    """Publish a masked view of the patient dimension for every role, and read that of ``role``."""
+    views = masking.publish_masked_views(_model(spark, tables_dir).dim_patients,
+                                         dict.fromkeys([*PRIVILEGED_ROLES, DEFAULT_ROLE, role]))
+    return spark.table(views[role])
 
 
 # reports ------------------------------------------------------------------------------

@@ -67,5 +67,6 @@ def replay_deliveries(df: DataFrame, mark_column: str, delivery_column: str,
         F.greatest(start, contributed).alias("_mark_in_force"))
     out = flagged.drop("_row_failed").join(per_delivery, delivery_column, "left")
     kept = (~F.col("_delivery_failed")) & (
-        F.col("_mark_in_force").isNull() | (F.col(mark_column) > F.col("_mark_in_force")))
+        F.col("_mark_in_force").isNull()
+        | F.coalesce(F.col(mark_column) > F.col("_mark_in_force"), F.lit(False)))
     return out.withColumn("_kept", kept)

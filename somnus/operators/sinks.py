@@ -63,15 +63,13 @@ def batch_folders(spark: SparkSession, path: str) -> list:
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read an appended table (all of its batch folders)."""
-    reader = spark.read.option("recursiveFileLookup", True)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    """Read the committed batches of an appended table; what a crashed append left is ignored."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*batch_folders(spark, path))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    if path_exists(spark, path):
+    if batch_folders(spark, path):
         return read_table(spark, path, schema)
     return spark.createDataFrame([], schema)
 

@@ -85,11 +85,13 @@ def _entry(spark, source: str, file_name: str, rows: int, at, status: str, error
 
 
 def ingest_incremental(wh: Warehouse, table: schemas.RawTable, landing: DataFrame,
-                       file_name: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+                       file_name: str, run_ts=DEFAULT_RUN_TS, on_error: str = "report") -> DataFrame:
     """Append the new rows of every delivery in ``landing``; return its audit entries.
 
     ``landing`` has the source's landing columns plus ``received_at``.  A
-    failure of the whole job yields one failed entry stamped ``run_ts``.
+    failure of the whole job yields one failed entry stamped ``run_ts``; with
+    ``on_error="raise"`` the entry is recorded and the error goes to the caller,
+    who can send the same deliveries again.
     """
     spark = wh.spark
     try:
@@ -100,7 +102,11 @@ def ingest_incremental(wh: Warehouse, table: schemas.RawTable, landing: DataFram
         append_rows(raw_from_replay(replayed, table), wh.raw_path(table.name))
         return entries.select(*AUDIT_COLUMNS)
     except Exception as exc:  # the failure is recorded, later sources still load
-        return _entry(spark, table.name, file_name, 0, run_ts, "failed", _describe(exc))
+        entry = _entry(spark, table.name, file_name, 0, run_ts, "failed", _describe(exc))
+        if on_error == "raise":
+            record(wh, [entry])
+            raise
+        return entry
 
 
 def _describe(exc: Exception) -> str:

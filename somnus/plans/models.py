@@ -24,6 +24,7 @@ from somnus.functions.dates import date_lit
 
 TRAIN_BEFORE = "2024-07-01"
 SCORE_UNTIL = "2024-09-30"
+CLINIC_PRIOR = 20  # studies' worth of the overall mean in each clinic's mean
 SEVERITY_LABELS = [b for b, _ in SEVERITY_BANDS] + [SEVERE]
 
 
@@ -112,12 +113,21 @@ def severity_model(stg_sleep_studies: DataFrame, train_before=TRAIN_BEFORE) -> D
     cases = severity_cases(stg_sleep_studies)
     train = cases.where(F.col("study_date") < date_lit(train_before))
     score = cases.where(F.col("study_date") >= date_lit(train_before))
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
-              for c in ("study_type", "clinic_id")]
+    # a clinic enters as the mean band of its training studies, drawn towards the overall
+    # mean when it has few, so the number of clinics is no limit
+    overall = train.agg(F.mean("label")).first()[0] or 0.0
+    clinics = train.groupBy("clinic_id").agg(
+        ((F.sum("label") + CLINIC_PRIOR * overall) / (F.count("label") + CLINIC_PRIOR)).alias("clinic_mean"))
+
+    def with_clinic(df: DataFrame) -> DataFrame:
+        return df.join(clinics, "clinic_id", "left").fillna(overall, ["clinic_mean"])
+
+    train, score = with_clinic(train), with_clinic(score)
+    stages = [StringIndexer(inputCol="study_type", outputCol="study_type_ix", handleInvalid="keep")]
     stages.append(VectorAssembler(inputCols=["odi_score", "spo2_nadir", "study_type_ix",
-                                             "clinic_id_ix"], outputCol="features"))
+                                             "clinic_mean"], outputCol="features"))
     stages.append(RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=60,
-                                         maxDepth=8, maxBins=64, seed=7))
+                                         maxDepth=8, seed=7))
     model = Pipeline(stages=stages).fit(train)
     labels = F.array(*[F.lit(b) for b in SEVERITY_LABELS])
     return (model.transform(score)

@@ -650,7 +650,7 @@ SELECT '{t.name}' AS source_name, received_at, count(*) AS rows_received,
          FILTER (WHERE NOT kept AND {m} IS NOT NULL)
          AS max_lateness_hours
 FROM (
-  SELECT t.*, mk.mark, NOT mk.failed AND (mk.mark IS NULL OR t.{m} > mk.mark) AS kept
+  SELECT t.*, mk.mark, NOT mk.failed AND (mk.mark IS NULL OR coalesce(t.{m} > mk.mark, false)) AS kept
   FROM {t.name} t JOIN (
     SELECT received_at, failed,
            max(CASE WHEN NOT failed THEN dmax END) OVER (

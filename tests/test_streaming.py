@@ -49,7 +49,7 @@ def run_twice(tmp_path, job):
 def test_first_arrival_dedup(spark, tmp_path):
     state = f"{tmp_path}/state"
     output = run_twice(tmp_path, lambda files: streaming.stream_appointment_dedup(
-        spark, files, state, max_files_per_trigger=1))
+        spark, files, state))
     rows = streaming.dedup_output(spark, output).collect()
     assert len(rows) == len({r["appointment_id"] for r in rows})
     got = {r["appointment_id"]: (r["status"], r["first_received_at"]) for r in rows}
@@ -60,7 +60,7 @@ def test_first_arrival_dedup(spark, tmp_path):
 def test_daily_counts_with_watermark(spark, tmp_path):
     state = f"{tmp_path}/state"
     ledger = run_twice(tmp_path, lambda files: streaming.stream_clinic_daily_counts(
-        spark, files, state, max_files_per_trigger=1))
+        spark, files, state))
     got = sorted(tuple(r) for r in streaming.daily_counts_output(ledger).collect())
     assert got == [("C1", dt.date(2024, 1, 1), 1, 1), ("C1", dt.date(2024, 1, 3), 1, 1),
                    ("C1", dt.date(2024, 1, 4), 1, 0)]
