@@ -108,8 +108,7 @@ def fit(features: list[np.ndarray], toxic: np.ndarray, mentions: np.ndarray,
     place = np.full(len(words), -1)
     place[chosen] = np.arange(len(chosen))
     held = place[column] >= 0
-    x = np.zeros((len(toxic), len(chosen)), np.float32)
-    x[owner[held], place[column[held]]] = 1
+    row, column = owner[held], place[column[held]]  # the words that documents hold, a few in a thousand
     # the two sentences of a pair differ by one term: their scores by the difference of two weights
     at = {int(h): i for i, h in enumerate(words[chosen])}
     pairs = [(at[int(a)], at.get(int(b), -1), n) for a, b, n in zip(of_term, other, mentions) if n and int(a) in at]
@@ -118,8 +117,8 @@ def fit(features: list[np.ndarray], toxic: np.ndarray, mentions: np.ndarray,
     w, bias = np.zeros(len(chosen) + 1), base  # the last weight, of words outside the model, stays 0
     first, second = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     for step in range(1, STEPS + 1):
-        error = 1 / (1 + np.exp(-(x @ w[:-1] + bias))) - toxic
-        slope = np.append(x.T @ error / len(toxic), [0, error.mean()])
+        error = 1 / (1 + np.exp(-(np.bincount(row, w[column], len(toxic)) + bias))) - toxic
+        slope = np.append(np.bincount(column, error[row], len(chosen)) / len(toxic), [0, error.mean()])
         slope[:-2] += SIZE_PENALTY * w[:-1]
         apart = 2 * pair_penalty * times * (w[left] - w[right])
         np.add.at(slope, left, apart)
