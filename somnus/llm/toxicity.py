@@ -145,6 +145,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> WordModel
     terms = swaps()
     number = {term: i for i, term in enumerate(terms)}
     named = re.compile(rf"\b(?:{'|'.join(terms)})\b", re.I)
+    index = HashIndex(_hash(list(terms)))
 
     def work(batches):
         for rows, data, offsets in text_slices(batches):
@@ -152,8 +153,10 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> WordModel
             order = np.argsort(owner, kind="stable")
             stops = np.searchsorted(owner[order], np.arange(len(offsets)))
             words = [np.unique(hashes[order[a:b]]).tobytes() for a, b in zip(stops[:-1], stops[1:])]
+            naming = set(owner[index.find(hashes)[0]].tolist())  # few texts name a group at all
             mentions = [[number[term] for sentence in re.split(r"[.!?\n]+", text or "")
-                         for term in {m.lower() for m in named.findall(sentence)}] for text in rows.column(1).to_pylist()]
+                         for term in {m.lower() for m in named.findall(sentence)}] if i in naming else []
+                        for i, text in enumerate(rows.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), pa.array(words, pa.binary()), pa.array(mentions, pa.list_(pa.int32()))],
                 names=["toxic", "words", "mentions"])
