@@ -1,7 +1,7 @@
 """Joins against lookup tables with a checked size bound.
 
-A lookup side is broadcast only after counting it against a row limit
-(reading at most limit + 1 rows); beyond the limit the join stays a shuffle
+A lookup side is broadcast only after measuring it against limits of rows and
+bytes (reading at most limit + 1 rows); beyond either the join stays a shuffle
 join and adaptive execution decides at run time.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 DEFAULT_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 64 << 20
 _DECISIONS: dict = {}
 
 
@@ -23,13 +24,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    """True when ``df`` has at most ``max_rows`` rows and ``MAX_BROADCAST_BYTES`` as text."""
     key = (df.semanticHash(), max_rows)
-    if key not in _DECISIONS:
+    known = _DECISIONS.get(key)
+    if known is None or not known[0].sameSemantics(df):  # different plans can share a hash
         if len(_DECISIONS) > 1024:
             _DECISIONS.clear()
-        _DECISIONS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _DECISIONS[key]
+        size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+        rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), size).first()
+        known = _DECISIONS[key] = df, rows <= max_rows and (size or 0) <= MAX_BROADCAST_BYTES
+    return known[1]
 
 
 def lookup_key(rows: DataFrame, dim: DataFrame, natural_key: str, surrogate: str,

@@ -1,22 +1,13 @@
 """The next row of an ordered sequence per group, without hot-group stragglers.
 
 Rows of a group (for example all visits of one patient) are ordered by a date
-(nulls last) and then by an id.  A plain window partitioned by the group sends
-a whole group to one task, so one placeholder key holding a third of the rows
-would stall the job.  Groups are therefore first counted (a map-side combined
-aggregate); rows of ordinary groups take the plain window, and rows of hot
-groups (at least ``hot_rows`` rows) are cut into buckets of (group, date,
-first two characters of the id), which preserve the order:
-
-1. within each bucket a window finds the next row;
-2. each bucket's first row is found by an aggregate on the same partitioning;
-3. a window over the bucket summary (one row per bucket, bounded per group by
-   the number of dates times the prefixes) links each bucket to the next one;
-4. the last row of a bucket takes the next bucket's first row.
-
-The list of hot groups is at most rows / ``hot_rows`` long and is broadcast
-only behind a size check; when it is too long to broadcast, every row takes
-the bucketed path.
+(nulls last) and then by an id.  A window over a whole group would send one
+placeholder key with a third of all rows to one task.  So a first window looks
+within (group, date) only, and settles every row but the last of each day.  A
+second window links the days: it gathers just the first and last row of each
+day by group, while the settled rows stay spread by date.  The input is read
+once, and no task holds more of a group than one of its days and two rows of
+every other.
 """
 
 from __future__ import annotations
@@ -24,55 +15,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 
-DEFAULT_HOT_ROWS = 200_000
-MAX_HOT_GROUPS = 10_000
-
-
 def next_in_sequence(df: DataFrame, group_col: str, date_col: str, id_col: str,
-                     carry: list, prefix_len: int = 2, out_prefix: str = "next_",
-                     hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                     carry: list, out_prefix: str = "next_") -> DataFrame:
     """Add ``next_<c>`` for each carried column ``c``.
 
     The order is ``date_col`` ascending with nulls last, then ``id_col``, then
     the carried columns (so rows tied on date and id are still ordered
-    deterministically).
+    deterministically).  Null groups form one group.
     """
-    from somnus.operators.lookup import fits_broadcast
-
-    # a struct key lets the null group match itself in the join below
-    keyed = df.withColumn("_gk", F.struct(F.col(group_col).alias("g")))
-    hot = (keyed.groupBy("_gk").agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") >= hot_rows).select("_gk", F.lit(True).alias("_hot")))
-    if not fits_broadcast(hot, MAX_HOT_GROUPS):
-        return _bucketed_next(df, group_col, date_col, id_col, carry, prefix_len, out_prefix)
-    flagged = keyed.join(F.broadcast(hot), "_gk", "left")
-    cold = flagged.where(F.col("_hot").isNull()).select(*df.columns)
-    warm = flagged.where(F.col("_hot").isNotNull()).select(*df.columns)
-    order_fields = [id_col] + [c for c in carry if c not in (id_col, date_col)]
-    w = Window.partitionBy(group_col).orderBy(
-        F.col(date_col).asc_nulls_last(), *[F.col(c).asc_nulls_first() for c in order_fields])
-    plain = cold.select(*df.columns, *[F.lead(c).over(w).alias(f"{out_prefix}{c}") for c in carry])
-    split = _bucketed_next(warm, group_col, date_col, id_col, carry, prefix_len, out_prefix)
-    return plain.unionByName(split)
-
-
-def _bucketed_next(df: DataFrame, group_col: str, date_col: str, id_col: str, carry: list,
-                   prefix_len: int, out_prefix: str) -> DataFrame:
-    order_fields = [id_col] + [c for c in carry if c not in (id_col, date_col)]
-    bucket = F.struct(F.col(group_col).alias("g"), F.col(date_col).alias("d"),
-                      F.substring(F.col(id_col), 1, prefix_len).alias("p"))
-    rows = df.withColumn("_bk", bucket)
-    within = Window.partitionBy("_bk").orderBy(*[F.col(c).asc_nulls_first() for c in order_fields])
+    ties = [F.col(c).asc_nulls_first() for c in [id_col, *(c for c in carry if c not in (id_col, date_col))]]
     carried = F.struct(*[F.col(c).alias(c) for c in carry])
-    rows = rows.withColumn("_nx", F.lead(carried).over(within))
-
-    first = F.min(F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order_fields)],
-                           carried.alias("v")))
-    buckets = rows.groupBy("_bk").agg(first.alias("_first"))
-    across = Window.partitionBy(F.col("_bk.g")).orderBy(F.col("_bk.d").asc_nulls_last(),
-                                                        F.col("_bk.p").asc_nulls_first())
-    buckets = buckets.select("_bk", F.lead(F.col("_first.v")).over(across).alias("_nb"))
-
-    out = rows.join(buckets, "_bk", "left")
-    nxt = F.coalesce(F.col("_nx"), F.col("_nb"))
-    return out.select(*df.columns, *[nxt[c].alias(f"{out_prefix}{c}") for c in carry])
+    day = Window.partitionBy(group_col, date_col).orderBy(*ties)
+    rows = df.withColumns({"_same_day": F.lead(carried).over(day), "_number": F.row_number().over(day)})
+
+    settled = F.col("_same_day").isNotNull() & (F.col("_number") > 1)
+    rows = rows.withColumn("_apart", F.when(settled, F.struct(F.col(date_col).alias("d"))))
+    ends = Window.partitionBy(group_col, "_apart").orderBy(F.col(date_col).asc_nulls_last(), "_number")
+    rows = rows.withColumn("_next", F.coalesce("_same_day", F.lead(carried).over(ends)))
+    return rows.select(*df.columns, *[F.col("_next")[c].alias(f"{out_prefix}{c}") for c in carry])

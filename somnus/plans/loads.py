@@ -245,8 +245,10 @@ def clustered_write(fct_appointments: DataFrame, fct_sleep_studies: DataFrame,
         results.append((name, rows, months.count()))
     billing = stg_billing.withColumn("service_month", F.trunc("service_date", "month"))
     table = VersionedTable(spark, f"{root}/stg_billing")
-    rows = table.replace(billing.repartition("service_month"), skip_empty=False,
-                         sort_within=["clinic_id"], partition_by=["service_month"])
+    # ranges of (month, clinic), so a busy month is written by several tasks
+    rows = table.replace(billing.repartitionByRange(int(parts), "service_month", "clinic_id", "billing_id"),
+                         skip_empty=False, sort_within=["service_month", "clinic_id"],
+                         partition_by=["service_month"])
     months = (table.read().where(F.col("service_month").isNotNull())
               .select("service_month").distinct().count())
     results.append(("stg_billing", rows, months))

@@ -1,7 +1,7 @@
 """Clinic-by-month measures and the KPI mart.
 
 Each fact is reduced to (clinic key, month) before the measures are aligned,
-so the alignment joins touch one row per clinic and month, not per visit.
+so aligning them touches one row per clinic and month, not per visit.
 """
 
 from __future__ import annotations
@@ -76,32 +76,29 @@ def mart_clinic_monthly_metrics(appointment_counts: DataFrame, study_counts: Dat
     unknown drops out; measures align on equal (clinic, month), so a null
     month gets zero measures.  Sorted by clinic id, then month (nulls last).
     """
-    a = appointment_counts.withColumnRenamed("appointment_month", "month_date")
-    s = study_counts.withColumnRenamed("study_month", "month_date")
-    b = billing_totals.withColumnRenamed("billing_month", "month_date")
-    spine = (a.select("clinic_sk", "month_date")
-             .unionByName(s.select("clinic_sk", "month_date")).distinct())
-    clinics = bounded_broadcast(
-        dim_clinics_df.select("clinic_sk", "clinic_id", "clinic_name", "city", "province"),
-        LOOKUP_ROWS)
-    keyed = spine.join(clinics, "clinic_sk", "inner")
-
-    def align(left, right):
-        # plain equality on both keys: a null month matches nothing
-        cond = (left["clinic_sk"] == right["_k_sk"]) & (left["month_date"] == right["_k_m"])
-        return left.join(right, cond, "left").drop("_k_sk", "_k_m")
-
-    def keyed_measures(df):
-        return (df.withColumnRenamed("clinic_sk", "_k_sk").withColumnRenamed("month_date", "_k_m"))
-
-    out = align(align(align(keyed, keyed_measures(a)), keyed_measures(s)), keyed_measures(b))
-    zero = F.lit(0).cast("long")
     counts = ["total_appointments", "completed_appointments", "cancelled_appointments",
               "no_show_appointments", "patients_with_followup_30d", "patients_needing_followup",
               "total_studies", "completed_studies"]
-    out = out.withColumns({c: F.coalesce(F.col(c), zero) for c in counts})
-    out = out.withColumns({c: F.coalesce(F.col(c), F.lit(0.0))
-                           for c in ("total_billed_amount", "total_collected_amount")})
+    amounts = ["total_billed_amount", "total_collected_amount"]
+    in_spine = F.lit(True).alias("in_spine")
+    # every measure has one row per key, so stacking the three and summing aligns them in one pass
+    stacked = (appointment_counts.withColumnRenamed("appointment_month", "month_date").select("*", in_spine)
+               .unionByName(study_counts.withColumnRenamed("study_month", "month_date").select("*", in_spine),
+                            allowMissingColumns=True)
+               .unionByName(billing_totals.withColumnRenamed("billing_month", "month_date"),
+                            allowMissingColumns=True))
+    dated = F.col("month_date").isNotNull()
+    aligned = (stacked.groupBy("clinic_sk", "month_date")
+               .agg(F.max("in_spine").alias("in_spine"), *[F.sum(c).alias(c) for c in counts + amounts])
+               .where("in_spine")
+               .withColumns({c: F.when(dated, F.coalesce(F.col(c), F.lit(0))).otherwise(0).cast("long")
+                             for c in counts})
+               .withColumns({c: F.when(dated, F.coalesce(F.col(c), F.lit(0.0))).otherwise(0.0)
+                             for c in amounts}))
+    clinics = bounded_broadcast(
+        dim_clinics_df.select("clinic_sk", "clinic_id", "clinic_name", "city", "province"),
+        LOOKUP_ROWS)
+    out = aligned.join(clinics, "clinic_sk", "inner")
     out = out.withColumns({
         "month_year": month_label("month_date"),
         "appointment_completion_rate": half_up_ratio("completed_appointments", "total_appointments"),

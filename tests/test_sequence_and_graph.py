@@ -22,11 +22,8 @@ def test_next_in_sequence_matches_a_plain_window(spark):
     w = Window.partitionBy("g").orderBy(F.col("d").asc_nulls_last(), "id", F.col("t").asc_nulls_first())
     want = sorted(map(tuple, df.select("*", F.lead("d").over(w).alias("next_d"),
                                        F.lead("t").over(w).alias("next_t")).collect()), key=str)
-    # hot_rows 40: the hot key and the null key take the bucketed path, the rest the plain window;
-    # hot_rows 1: every group is hot
-    for hot_rows in (40, 1, 10_000):
-        got = next_in_sequence(df, "g", "d", "id", ["d", "t"], hot_rows=hot_rows)
-        assert sorted(map(tuple, got.collect()), key=str) == want
+    got = next_in_sequence(df, "g", "d", "id", ["d", "t"])
+    assert sorted(map(tuple, got.collect()), key=str) == want
 
 
 def union_find(edges):
@@ -65,15 +62,17 @@ def test_connected_components_match_union_find(spark):
     assert got == union_find(edges)
 
 
-def test_hot_patient_path_on_real_visits(spark, data_root):
+def test_next_visit_on_real_visits_reads_them_twice_at_most(spark, data_root):
     from somnus.plans.model import ClinicModel
     from somnus.plans.reference_sql import NEXT_APPOINTMENT_LEAD
     from tests.oracle import assert_same, duckdb_rows
     root = f"{data_root}/sf0.01"
-    stg = ClinicModel(spark, root).stg_appointments
-    # a low threshold sends the walk-in placeholder and other busy patients down the bucketed path
-    got = next_in_sequence(stg, "patient_id", "appointment_date", "appointment_id",
-                           ["appointment_date", "appointment_type"], hot_rows=100)
+    model = ClinicModel(spark, root)
+    got = next_in_sequence(model.stg_appointments, "patient_id", "appointment_date", "appointment_id",
+                           ["appointment_date", "appointment_type"])
     got = got.select("appointment_id", "patient_id", "appointment_date", "appointment_type",
                      "next_appointment_date", "next_appointment_type")
     assert_same(got.collect(), duckdb_rows(root, NEXT_APPOINTMENT_LEAD))
+    # the load rule reads the landing rows once for the marks and once for the rows
+    plan = model.fct_appointments._jdf.queryExecution().sparkPlan().toString()
+    assert 1 <= plan.count("appointments.parquet") <= 2
