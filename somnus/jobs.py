@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from somnus import schemas
 from somnus.functions.masking import PRIVILEGED_ROLES
 from somnus.plans import (audit, checks, deliveries, masking, metrics, notes, patients, raw,
-                          reports)
-from somnus.plans.model import ClinicModel
+                          reports, scheduling)
+from somnus.plans.model import ClinicModel, PastModel
 from somnus.plans.star import next_appointment_lead as _lead
-from somnus.sources.landing import read_source
+from somnus.sources.landing import read_source, read_table
 
 DEFAULT_FILTER_MARK = "2024-06-30 12:00:00"
 DEFAULT_ROLE = "CLINIC_ROLE"
@@ -356,6 +356,52 @@ def pending_study_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.pending_study_reports(_model(spark, tables_dir).fct_sleep_studies)
 
 
+def patient_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every patient's visits, studies, notes and bills as one numbered sequence."""
+    m = _model(spark, tables_dir)
+    return reports.patient_timeline(m.stg_appointments, m.stg_sleep_studies, m.stg_clinician_notes, m.stg_billing)
+
+
+def visits_outside_home_clinic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed visits of each home clinic's patients per month, and how many were elsewhere."""
+    m = _model(spark, tables_dir)
+    return reports.visits_outside_home_clinic(m.stg_appointments, patient_history_scd2(spark, tables_dir), m.dim_clinics)
+
+
+def restated_clinic_months(spark: SparkSession, tables_dir: str, reported_at="2024-09-01 00:00:00",
+                           now_at="2024-10-01 00:00:00") -> DataFrame:
+    """Clinic and month counts that deliveries after ``reported_at`` have changed."""
+    reported, now = (PastModel(spark, tables_dir, t).mart_clinic_monthly_metrics for t in (reported_at, now_at))
+    return metrics.restated_clinic_months(reported, now, reported_at)
+
+
+# planning ------------------------------------------------------------------------------------------
+def clinic_capacity_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Booked minutes against available clinician minutes per clinic and week."""
+    return scheduling.clinic_capacity_utilization(_model(spark, tables_dir).stg_appointments,
+                                                  scheduling.read_schedules(spark, tables_dir))
+
+
+def apply_appointment_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current appointments, with the change feed taken in as a stream."""
+    from somnus.session import run_folder
+    from somnus.streaming import changes
+    staged = _model(spark, tables_dir).stg_appointments
+    ledger = changes.follow_changes(spark, tables_dir, staged, run_folder(spark, "appointment-changes"))
+    return changes.current_appointments(staged, ledger)
+
+
+def reminder_timing_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcomes of appointments by days from the last reminder to the visit."""
+    return scheduling.reminder_timing_effect(apply_appointment_changes(spark, tables_dir),
+                                             read_table(spark, tables_dir, "appointment_changes"))
+
+
+def overbooking_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What an overbooking rule would have done at each clinic on each past day."""
+    return scheduling.overbooking_backtest(apply_appointment_changes(spark, tables_dir))
+
+
 # building blocks on their own ------------------------------------------------------------------------
 def scan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register every landing table as a view and read one back by name."""

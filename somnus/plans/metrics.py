@@ -189,3 +189,21 @@ def top_clinics_by_collected(billing_totals: DataFrame, dim_clinics_df: DataFram
 def collected_share(collected, billed) -> F.Column:
     """collected / billed, half-up to 4 decimals, computed on exact cents."""
     return half_up_ratio(to_cents(collected), to_cents(billed))
+
+
+def restated_clinic_months(reported: DataFrame, now: DataFrame, reported_at) -> DataFrame:
+    """Counts of the mart ``reported`` that differ in the mart ``now``, for months ended by ``reported_at``."""
+    counts = ["total_appointments", "completed_appointments", "cancelled_appointments", "no_show_appointments",
+              "total_studies", "completed_studies", "patients_with_followup_30d", "patients_needing_followup"]
+    ended = F.add_months("month_date", 1).cast("timestamp_ntz") <= ts_lit(reported_at)
+
+    def lines(mart, name, other):
+        return (mart.where(ended).unpivot(["clinic_id", "month_date"], counts, "metric", name)
+                .withColumn(other, F.lit(0).cast("long")))
+
+    both = lines(reported, "old_value", "new_value").unionByName(lines(now, "new_value", "old_value"))
+    # a clinic listed twice repeats its rows, so the largest value stands for them
+    return (both.groupBy("clinic_id", "month_date", "metric")
+            .agg(F.max("old_value").alias("old_value"), F.max("new_value").alias("new_value"))
+            .where("old_value != new_value")
+            .withColumn("change", F.col("new_value") - F.col("old_value")))

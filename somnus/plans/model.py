@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from somnus import schemas
+from somnus.functions.dates import ts_lit
 from somnus.plans import metrics, raw, staging, star
 from somnus.sources.landing import read_ingestion_log, read_source
 
@@ -146,3 +147,16 @@ class WarehouseModel(ClinicModel):
 
     def _build_raw(self, table: schemas.RawTable) -> DataFrame:
         return self.warehouse.read_raw(table)
+
+
+class PastModel(ClinicModel):
+    """The model as it stood at a time: without the rows of appended sources that were loaded later."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, loaded_before, as_of=DEFAULT_AS_OF,
+                 run_ts=DEFAULT_RUN_TS):
+        super().__init__(spark, tables_dir, as_of=as_of, run_ts=run_ts)
+        self.loaded_before = loaded_before
+
+    def _build_raw(self, table: schemas.RawTable) -> DataFrame:
+        rows = super()._build_raw(table)
+        return rows.where(rows[table.stamp_column] < ts_lit(self.loaded_before)) if table.mark_column else rows

@@ -767,7 +767,120 @@ BUILD_TIMESTAMP = _select(f"SELECT clinic_sk, {RUN_TS} FROM dim_clinics")
 MASK_STRING = _select("SELECT patient_sk, '****MASKED****', '****MASKED****' FROM dim_patients")
 MASK_DATE = _select("SELECT patient_sk, CAST(NULL AS DATE) FROM dim_patients")
 
+PATIENT_TIMELINE = _select("""
+SELECT patient_id, row_number() OVER w AS event_no, event_date, event_type, record_id, detail,
+       event_date - lag(event_date) OVER w AS days_since_previous
+FROM (SELECT patient_id, appointment_date AS event_date, 1 AS place, 'appointment' AS event_type,
+             appointment_id AS record_id, status AS detail FROM stg_appointments
+      UNION SELECT patient_id, study_date, 2, 'sleep_study', study_id, status FROM stg_sleep_studies
+      UNION SELECT patient_id, CAST(note_date AS DATE), 3, 'note', note_id, note_type FROM stg_clinician_notes
+      UNION SELECT patient_id, service_date, 4, 'billing', billing_id, billing_status FROM stg_billing)
+WHERE patient_id IS NOT NULL AND event_date IS NOT NULL
+WINDOW w AS (PARTITION BY patient_id ORDER BY event_date, place, record_id, detail NULLS LAST)""")
+
+VISITS_OUTSIDE_HOME_CLINIC = _select(f"""
+SELECT home, month_date, count(*), count(*) FILTER (WHERE clinic_id <> home),
+       {_rate('count(*) FILTER (WHERE clinic_id <> home)', 'count(*)')},
+       any_value(top)
+FROM (SELECT *, first_value(CASE WHEN clinic_id <> home THEN clinic_id END) OVER (
+               PARTITION BY home, month_date ORDER BY clinic_id = home, n DESC, clinic_id) AS top
+      FROM (SELECT v.*, h.home, CAST(date_trunc('month', v.appointment_date) AS DATE) AS month_date,
+                   count(*) OVER (PARTITION BY h.home, date_trunc('month', v.appointment_date), v.clinic_id) AS n
+            FROM (SELECT DISTINCT ON (appointment_id) * FROM stg_appointments
+                  WHERE status = 'completed' AND appointment_date IS NOT NULL
+                    AND clinic_id IN (SELECT clinic_id FROM dim_clinics)
+                  ORDER BY appointment_id, appointment_date, clinic_id, patient_id NULLS FIRST) v,
+                 LATERAL (SELECT arg_max(struct_pack(c := clinic_id), CASE WHEN valid_from <= v.appointment_date
+                            THEN epoch_us(valid_from) ELSE -epoch_us(valid_from) - 10000000000000000 END).c AS home
+                          FROM ({PATIENT_HISTORY_SCD2}) p(patient_id, version_no, clinic_id, email, phone, is_active,
+                                                          valid_from, valid_to, is_current)
+                          WHERE p.patient_id = v.patient_id) h
+            WHERE h.home IS NOT NULL))
+GROUP BY home, month_date""")
+
+CLINIC_CAPACITY_UTILIZATION = _select(f"""
+SELECT clinic_id, week_start, CAST(sum(booked) AS BIGINT), CAST(sum(available) AS BIGINT),
+       {_rate('CAST(sum(booked) AS BIGINT)', 'CAST(sum(available) AS BIGINT)')}
+FROM (
+  SELECT clinic_id, CAST(date_trunc('week', appointment_date) AS DATE) AS week_start, duration_minutes AS booked,
+         0 AS available
+  FROM (SELECT DISTINCT * FROM stg_appointments)
+  WHERE clinic_id IS NOT NULL AND appointment_date IS NOT NULL AND status IS DISTINCT FROM 'cancelled'
+  UNION ALL
+  SELECT clinic_id, week_start, 0, sum(epoch_us(ends) - epoch_us(starts)) // 60000000
+  FROM (SELECT clinic_id, clinician_id, week_start, min(starts) AS starts, max(ends) AS ends
+        FROM (SELECT *, sum(CASE WHEN starts <= reach THEN 0 ELSE 1 END) OVER (
+                       PARTITION BY clinic_id, clinician_id, week_start ORDER BY starts, ends ROWS UNBOUNDED PRECEDING) AS island
+              FROM (SELECT *, max(ends) OVER (PARTITION BY clinic_id, clinician_id, week_start ORDER BY starts, ends
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+                    FROM (SELECT clinic_id, clinician_id, CAST(week AS DATE) AS week_start,
+                                 greatest(starts_at, week) AS starts, least(ends_at, week + INTERVAL 7 DAY) AS ends
+                          FROM (SELECT *, unnest(generate_series(date_trunc('week', starts_at)::TIMESTAMP,
+                                                                 ends_at - INTERVAL 1 MICROSECOND, INTERVAL 7 DAY)) AS week
+                                FROM (SELECT DISTINCT ON (shift_id) * FROM clinician_schedules
+                                      ORDER BY shift_id, updated_at DESC NULLS LAST, received_at DESC,
+                                               starts_at DESC NULLS LAST, ends_at DESC NULLS LAST, clinic_id DESC NULLS LAST,
+                                               clinician_id DESC NULLS LAST, status DESC NULLS LAST)
+                                WHERE lower(trim(status)) IS DISTINCT FROM 'cancelled' AND clinic_id IS NOT NULL
+                                  AND clinician_id IS NOT NULL AND ends_at > starts_at))))
+        GROUP BY clinic_id, clinician_id, week_start, island)
+  GROUP BY clinic_id, week_start)
+GROUP BY clinic_id, week_start""")
+
+_CURRENT = """(
+  SELECT a.appointment_id, patient_id, clinic_id, clinician_id, coalesce(m.new_date, appointment_date) AS appointment_date,
+         appointment_type, coalesce(CASE o.kind WHEN 'rescheduled' THEN 'scheduled' ELSE o.kind END, status) AS status,
+         duration_minutes, created_at, o.changed_at AS status_changed_at
+  FROM (SELECT DISTINCT ON (appointment_id) * FROM stg_appointments
+        ORDER BY appointment_id, created_at DESC NULLS LAST, patient_id DESC NULLS LAST, clinic_id DESC NULLS LAST,
+                 clinician_id DESC NULLS LAST, appointment_date DESC NULLS LAST, appointment_type DESC NULLS LAST,
+                 status DESC NULLS LAST, duration_minutes DESC NULLS LAST) a
+  LEFT JOIN (SELECT DISTINCT ON (appointment_id) *, lower(trim(change_type)) AS kind FROM appointment_changes
+             WHERE changed_at IS NOT NULL AND lower(trim(change_type)) IN ('cancelled', 'completed', 'no_show', 'rescheduled')
+             ORDER BY appointment_id, changed_at DESC, change_id DESC, kind DESC) o ON a.appointment_id = o.appointment_id
+  LEFT JOIN (SELECT DISTINCT ON (appointment_id) * FROM appointment_changes
+             WHERE changed_at IS NOT NULL AND lower(trim(change_type)) = 'rescheduled' AND new_date IS NOT NULL
+             ORDER BY appointment_id, changed_at DESC, change_id DESC, new_date DESC) m ON a.appointment_id = m.appointment_id)"""
+APPLY_APPOINTMENT_CHANGES = _select(f"SELECT * FROM {_CURRENT}")
+
+REMINDER_TIMING_EFFECT = _select(f"""
+SELECT appointment_type, appointment_date - CAST(reminded AS DATE) AS days_before, count(*),
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM appointment_changes x
+                                      WHERE x.appointment_id = v.appointment_id AND lower(trim(x.change_type)) = 'confirmed'
+                                        AND x.changed_at >= coalesce(v.reminded, x.changed_at))),
+       count(*) FILTER (WHERE status = 'cancelled'), count(*) FILTER (WHERE status = 'no_show'),
+       {_rate("count(*) FILTER (WHERE status = 'no_show')", "count(*) FILTER (WHERE status <> 'cancelled')")}
+FROM (SELECT c.*, (SELECT max(r.changed_at) FROM appointment_changes r
+                   WHERE r.appointment_id = c.appointment_id AND lower(trim(r.change_type)) = 'reminder_sent'
+                     AND CAST(r.changed_at AS DATE) <= c.appointment_date
+                     AND (c.status <> 'cancelled' OR c.status_changed_at IS NULL OR r.changed_at <= c.status_changed_at)
+                  ) AS reminded
+      FROM {_CURRENT} c
+      WHERE status IN ('completed', 'no_show', 'cancelled') AND appointment_date IS NOT NULL) v
+GROUP BY ALL""")
+
+OVERBOOKING_BACKTEST = _select(f"""
+SELECT * FROM (WITH days AS (
+  SELECT clinic_id, appointment_date AS d, count(*) AS booked, count(*) FILTER (WHERE status <> 'completed') AS dropouts
+  FROM {_CURRENT}
+  WHERE clinic_id IS NOT NULL AND appointment_date < {AS_OF} AND created_at < appointment_date - INTERVAL 1 DAY
+    AND (status IN ('completed', 'no_show')
+         OR status = 'cancelled' AND status_changed_at >= appointment_date - INTERVAL 1 DAY)
+  GROUP BY ALL),
+ruled AS (
+  SELECT a.clinic_id, a.d, a.booked, a.dropouts,
+         coalesce(a.booked * CAST(sum(b.dropouts) AS BIGINT) // CAST(sum(b.booked) AS BIGINT), 0) AS extra
+  FROM days a LEFT JOIN days b ON a.clinic_id = b.clinic_id AND b.d BETWEEN a.d - 29 AND a.d - 2
+  GROUP BY ALL)
+SELECT *, least(extra, dropouts), dropouts - least(extra, dropouts), extra - least(extra, dropouts) FROM ruled)""")
+
 BY_QUERY = {
+    "patient_timeline": PATIENT_TIMELINE,
+    "visits_outside_home_clinic": VISITS_OUTSIDE_HOME_CLINIC,
+    "clinic_capacity_utilization": CLINIC_CAPACITY_UTILIZATION,
+    "apply_appointment_changes": APPLY_APPOINTMENT_CHANGES,
+    "reminder_timing_effect": REMINDER_TIMING_EFFECT,
+    "overbooking_backtest": OVERBOOKING_BACKTEST,
     "stg_patients": STG_PATIENTS,
     "stg_appointments": STG_APPOINTMENTS,
     "stg_sleep_studies": STG_SLEEP_STUDIES,

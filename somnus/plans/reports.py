@@ -7,6 +7,8 @@ visits costs one row per day, not one row per visit, in the ordered step.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from somnus.functions.clinical import SEVERE, SEVERITY_BANDS, UNKNOWN
@@ -375,3 +377,61 @@ def pending_study_reports(fct_sleep_studies: DataFrame, as_of=DEFAULT_AS_OF) ->
             .select("study_id", "clinic_sk", "clinician_sk", "study_date",
                     F.datediff(date_lit(as_of), F.col("study_date")).cast("long")
                     .alias("days_waiting")))
+
+
+def patient_timeline(stg_appointments: DataFrame, stg_sleep_studies: DataFrame, stg_clinician_notes: DataFrame,
+                     stg_billing: DataFrame) -> DataFrame:
+    """Every patient's visits, studies, notes and bills as one numbered sequence.
+
+    Events are numbered within a day, and days are counted up per patient, so a
+    patient with very many events is spread over tasks by day.
+    """
+    sources = [("appointment", stg_appointments, "appointment_id", "appointment_date", "status"),
+               ("sleep_study", stg_sleep_studies, "study_id", "study_date", "status"),
+               ("note", stg_clinician_notes, "note_id", "note_date", "note_type"),
+               ("billing", stg_billing, "billing_id", "service_date", "billing_status")]
+    parts = [df.select("patient_id", F.col(date).cast("date").alias("event_date"), F.lit(i).alias("place"),
+                       F.lit(kind).alias("event_type"), F.col(key).alias("record_id"), F.col(detail).alias("detail"))
+             for i, (kind, df, key, date, detail) in enumerate(sources)]
+    events = reduce(DataFrame.unionByName, parts).where("patient_id is not null and event_date is not null").distinct()
+    within = Window.partitionBy("patient_id", "event_date").orderBy("place", "record_id", F.col("detail").asc_nulls_last())
+    days = Window.partitionBy("patient_id").orderBy("event_date")
+    earlier = days.rowsBetween(Window.unboundedPreceding, -1)
+    per_day = (events.groupBy("patient_id", "event_date").agg(F.count(F.lit(1)).alias("n"))
+               .select("patient_id", "event_date", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+                       F.lag("event_date").over(days).alias("previous")))
+    numbered = events.withColumn("number", F.row_number().over(within)).join(per_day, ["patient_id", "event_date"])
+    since = F.when(F.col("number") == 1, days_between("previous", "event_date")).otherwise(0)
+    return numbered.select("patient_id", (F.col("before") + F.col("number")).alias("event_no"), "event_date",
+                           "event_type", "record_id", "detail", since.alias("days_since_previous"))
+
+
+def visits_outside_home_clinic(stg_appointments: DataFrame, history: DataFrame, dim_clinics: DataFrame) -> DataFrame:
+    """Completed visits of each home clinic's patients, and how many were at other clinics.
+
+    ``history`` has the versions of every patient; the one in force at the start
+    of the visit's day names the home clinic, and the first also counts for the
+    time before it.  Visits are counted per patient, day and clinic before the
+    versions are looked up, so a placeholder patient costs a row for each of these.
+    """
+    clinics = bounded_broadcast(dim_clinics.select("clinic_id").distinct(), LOOKUP_ROWS)
+    visits = (stg_appointments.where((F.col("status") == "completed") & F.col("appointment_date").isNotNull())
+              .join(clinics, "clinic_id", "left_semi")
+              .groupBy("appointment_id").agg(F.min(F.struct("appointment_date", "clinic_id", "patient_id")).alias("v"))
+              .groupBy("v.patient_id", "v.appointment_date", "v.clinic_id").agg(F.count(F.lit(1)).alias("n")))
+    versions = history.select(F.col("patient_id").alias("owner"), F.col("clinic_id").alias("home_clinic_id"),
+                              "version_no", "valid_from", "valid_to")
+    day = F.col("appointment_date").cast("timestamp_ntz")
+    in_force = (((F.col("version_no") == 1) | (F.col("valid_from") <= day))
+                & (F.col("valid_to").isNull() | (F.col("valid_to") > day)))
+    placed = (visits.join(versions, (F.col("patient_id") == F.col("owner")) & in_force)
+              .where("home_clinic_id is not null")
+              .groupBy("home_clinic_id", month_start("appointment_date").alias("month_date"), "clinic_id")
+              .agg(F.sum("n").alias("n")))
+    away = F.col("clinic_id") != F.col("home_clinic_id")
+    return (placed.groupBy("home_clinic_id", "month_date")
+            .agg(F.sum("n").alias("visits"), F.sum(F.when(away, F.col("n")).otherwise(0)).alias("visits_elsewhere"),
+                 F.min(F.when(away, F.struct((-F.col("n")).alias("n"), "clinic_id"))).alias("top"))
+            .select("home_clinic_id", "month_date", "visits", "visits_elsewhere",
+                    half_up_ratio("visits_elsewhere", "visits").alias("elsewhere_share"),
+                    F.col("top.clinic_id").alias("top_other_clinic_id")))

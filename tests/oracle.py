@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 LANDING_TABLES = ("clinics", "clinicians", "patients", "appointments", "sleep_studies",
-                  "clinician_notes", "billing", "ingestion_log")
+                  "clinician_notes", "billing", "ingestion_log", "clinician_schedules", "appointment_changes")
 
 
 def duckdb_rows(tables_dir: str, sql: str):
