@@ -871,7 +871,7 @@ ruled AS (
   SELECT a.clinic_id, a.d, a.booked, a.dropouts,
          coalesce(a.booked * CAST(sum(b.dropouts) AS BIGINT) // CAST(sum(b.booked) AS BIGINT), 0) AS extra
   FROM days a LEFT JOIN days b ON a.clinic_id = b.clinic_id AND b.d BETWEEN a.d - 29 AND a.d - 2
-  GROUP BY ALL)
+  GROUP BY a.clinic_id, a.d, a.booked, a.dropouts)
 SELECT *, least(extra, dropouts), dropouts - least(extra, dropouts), extra - least(extra, dropouts) FROM ruled)""")
 
 BY_QUERY = {
