@@ -4,7 +4,9 @@ A logistic model over words and their beginnings is fitted on a bounded sample o
 For every sentence of the sample that names a group, a counterfactual sentence
 names another one instead; the fit penalises the squared difference of the two
 scores (before the logistic function), so the model can't learn that a group's
-name is toxic because it often stands in toxic company.
+name is toxic because it often stands in toxic company.  Toxic documents are
+few, so the fit alone would call too few toxic: scores are shifted until 0.5 is
+the cut that parts the sample best.
 """
 
 from __future__ import annotations
@@ -74,7 +76,7 @@ class WordModel:
         self._index, self._weights, self._bias = HashIndex(words), weights, bias
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The chance that each text is toxic; a text without known words gets the base rate."""
+        """0 to 1, toxic from 0.5 on; a text without known words gets what the bias alone gives."""
         hashes, owner = word_features(data, offsets)
         at, word = self._index.find(hashes)
         n = max(1, len(self._weights))
@@ -127,7 +129,17 @@ def fit(features: list[np.ndarray], toxic: np.ndarray, mentions: np.ndarray,
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         move = RATE * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
         w, bias = w - move[:-1], bias - move[-1]
-    return WordModel(words[chosen], w[:-1], bias)
+    return WordModel(words[chosen], w[:-1], bias - _best_cut(np.bincount(row, w[column], len(toxic)) + bias, toxic))
+
+
+def _best_cut(values: np.ndarray, toxic: np.ndarray) -> float:
+    """The value above which toxic documents are told apart best (highest F1)."""
+    order = np.argsort(-values)
+    ranked, hits = values[order], np.cumsum(toxic[order])
+    f1 = 2 * hits / (np.arange(1, len(values) + 1) + toxic.sum())
+    f1[:-1][ranked[:-1] == ranked[1:]] = 0  # equal values can't be parted
+    last = int(np.argmax(f1))
+    return float(ranked[last] + ranked[min(last + 1, len(ranked) - 1)]) / 2
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> WordModel:
@@ -170,8 +182,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> WordModel
 def score(docs: DataFrame, model: WordModel) -> DataFrame:
     """(doc_id, score, predicted) of every document.
 
-    ``score`` is the chance that the text is toxic; null and empty texts get the
-    model's base rate.  Repeated rows are scored alike, each for itself.
+    ``score`` goes from 0 to 1 and is higher for texts that are likelier toxic;
+    null and empty texts get that of a text without known words.  Repeated rows are scored alike, each for itself.
     """
     ship_package(docs.sparkSession)
     shaped = docs.select(docs["doc_id"].alias("doc_id"), docs["text"].cast("string").alias("text"))
