@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from somnus import schemas
 from somnus.functions.masking import PRIVILEGED_ROLES
-from somnus.plans import (audit, checks, deliveries, masking, metrics, notes, patients, raw,
+from somnus.plans import (audit, checks, deliveries, loads, masking, metrics, notes, patients, raw,
                           reports, scheduling)
 from somnus.plans.model import ClinicModel, PastModel
 from somnus.plans.star import next_appointment_lead as _lead
+from somnus.session import run_folder, stored
 from somnus.sources.landing import read_source, read_table
 
 DEFAULT_FILTER_MARK = "2024-06-30 12:00:00"
@@ -38,7 +39,7 @@ def published_models(model: ClinicModel) -> dict:
     """
     out = {name: model.model(name) for name in model.STAGING_VIEWS}
     for name in model.ANALYTICS_TABLES:
-        out[name] = model.model(name).checkpoint(eager=True)
+        out[name] = stored(model.model(name), name)
         model.use_published(name, out[name])
     return out
 
@@ -245,11 +246,9 @@ def nan_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_to_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from functools import reduce
-    from somnus.operators.conform import violations
-    parts = [violations(read_source(spark, tables_dir, t, with_delivery=False), t)
-             for t in schemas.ALL_SOURCES]
-    return reduce(DataFrame.unionByName, parts)
+    landings = {t.name: read_source(spark, tables_dir, t, with_delivery=False) for t in schemas.ALL_SOURCES}
+    warehouse = loads.Warehouse(spark, run_folder(spark, "conform"))
+    return loads.refuse_violations(warehouse, landings, {name: f"{tables_dir}/{name}.parquet" for name in landings})
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,11 +276,11 @@ def _lazy_models(model: ClinicModel) -> dict:
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.check_not_null(published_models(_model(spark, tables_dir)))
+    return checks.check_not_null(published_models(ClinicModel(spark, tables_dir, materialize_raw=True)))
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.check_unique(published_models(_model(spark, tables_dir)))
+    return checks.check_unique(published_models(ClinicModel(spark, tables_dir, materialize_raw=True)))
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,7 +288,7 @@ def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.check_relationships(published_models(_model(spark, tables_dir)))
+    return checks.check_relationships(published_models(ClinicModel(spark, tables_dir, materialize_raw=True)))
 
 
 def check_no_future_appointments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,22 +300,20 @@ def check_rates_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.quality_report(published_models(_model(spark, tables_dir)))
+    return checks.quality_report(published_models(ClinicModel(spark, tables_dir, materialize_raw=True)))
 
 
 # publishing --------------------------------------------------------------------------------------
 def build_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish staging views and rebuild the analytics tables in a fresh warehouse folder."""
     from somnus.plans.loads import Warehouse, build_analytics as build
-    from somnus.session import run_folder
     wh = Warehouse(spark, run_folder(spark, "build-analytics"))
-    return build(_model(spark, tables_dir), wh)
+    return build(ClinicModel(spark, tables_dir, materialize_raw=True), wh)
 
 
 def clustered_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the facts and billing with a layout that lets date, clinic and month filters skip files."""
     from somnus.plans.loads import clustered_write as write
-    from somnus.session import run_folder
     m = _model(spark, tables_dir)
     return write(m.fct_appointments, m.fct_sleep_studies, m.stg_billing,
                  run_folder(spark, "clustered-write"))
@@ -384,7 +381,6 @@ def clinic_capacity_utilization(spark: SparkSession, tables_dir: str) -> DataFra
 
 def apply_appointment_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current appointments, with the change feed taken in as a stream."""
-    from somnus.session import run_folder
     from somnus.streaming import changes
     staged = _model(spark, tables_dir).stg_appointments
     ledger = changes.follow_changes(spark, tables_dir, staged, run_folder(spark, "appointment-changes"))
@@ -424,7 +420,6 @@ def stamp_load_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 def materialize_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the KPI mart as a fully replaced table and read the published table back."""
     from somnus.operators.sinks import VersionedTable
-    from somnus.session import run_folder
     table = VersionedTable(spark, f"{run_folder(spark, 'materialize')}/mart_clinic_monthly_metrics")
     table.replace(_model(spark, tables_dir).mart_clinic_monthly_metrics, skip_empty=False,
                   sort_within=["clinic_id", "month_date"])

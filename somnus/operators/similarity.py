@@ -89,16 +89,18 @@ def minhash_signature(shingle_hashes, n_hashes: int):
 def near_duplicate_pairs(df: DataFrame, id_col: str, text_col: str, threshold: float = 0.7,
                          k: int = 5, bands: int = 20, rows: int = 5) -> DataFrame:
     """(id_a, id_b, similarity) with id_a < id_b and exact Jaccard >= threshold."""
-    from somnus.session import ship_package
+    from somnus.session import ship_package, stored
     ship_package(df.sparkSession)
     sets = shingle_sets(df.select(id_col, text_col), text_col, k)
-    members = sets.select(F.col(id_col).alias("id"), "shingles").checkpoint(eager=True)
-    groups = (members.groupBy("shingles").agg(F.min("id").alias("set_id"))
-              .withColumn("sig", minhash_signature(
-                  F.transform(F.col("shingles"), lambda s: F.xxhash64(s)), bands * rows))
-              # reused by both sides of the band join and by the verification
-              .checkpoint(eager=True))
-    member_of = members.join(groups.select("shingles", "set_id"), "shingles").select("id", "set_id")
+    # shingles go on as 64-bit hashes, and a set is known by two hashes of them
+    hashed = sets.select(F.col(id_col).alias("id"),
+                         F.array_sort(F.transform("shingles", lambda s: F.xxhash64(s))).alias("shingles"))
+    members = stored(hashed.select("id", "shingles", F.xxhash64("shingles").alias("k1"),
+                                   F.xxhash64(F.lit(1), "shingles").alias("k2")), "shingles")
+    groups = (members.groupBy("k1", "k2").agg(F.min("id").alias("set_id"), F.first("shingles").alias("shingles"))
+              .withColumn("sig", minhash_signature(F.col("shingles"), bands * rows)))
+    groups = stored(groups, "signatures")  # read by both sides of the band join and by the verification
+    member_of = members.join(groups.select("k1", "k2", "set_id"), ["k1", "k2"]).select("id", "set_id")
 
     band_keys = groups.select("set_id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),

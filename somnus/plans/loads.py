@@ -25,12 +25,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from somnus import schemas
 from somnus.functions.dates import ts_lit
 from somnus.operators.audit_log import AuditLog, MAX_ERROR_CHARS
-from somnus.operators.conform import row_violates
+from somnus.operators.conform import row_violates, violations
 from somnus.operators.sinks import VersionedTable, append_rows, batch_folders, read_or_empty
 from somnus.plans import checks
 from somnus.plans.deliveries import delivery_audit
 from somnus.plans.model import ClinicModel, WarehouseModel
 from somnus.plans.raw import DEFAULT_RUN_TS, raw_from_replay, raw_snapshot, replay_incremental
+from somnus.session import stored
 
 AUDIT_COLUMNS = ["source_name", "file_name", "rows_ingested", "ingested_at", "status",
                  "error_message"]
@@ -96,7 +97,9 @@ def ingest_incremental(wh: Warehouse, table: schemas.RawTable, landing: DataFram
     spark = wh.spark
     try:
         mark = wh.current_mark(table)
-        replayed = replay_incremental(landing, table, initial_mark=mark)
+        # files are parsed once, and the load rule is applied once
+        parsed = stored(landing, f"parsed-{table.name}")
+        replayed = stored(replay_incremental(parsed, table, initial_mark=mark), f"replayed-{table.name}")
         # audit rows first (one per delivery, materialised), then the append
         entries = delivery_audit(replayed, table.name, F.lit(file_name)).checkpoint(eager=True)
         append_rows(raw_from_replay(replayed, table), wh.raw_path(table.name))
@@ -128,6 +131,20 @@ def load_snapshot(wh: Warehouse, table: schemas.RawTable, landing: DataFrame, fi
         return _entry(spark, table.name, file_name, 0, run_ts, "failed", _describe(exc))
 
 
+def refuse_violations(wh: Warehouse, landings: dict, files: dict, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Every not-null or length rule that the landing rows break.
+
+    A table with a broken rule isn't fit to load: that attempt is recorded as failed.
+    """
+    found = stored(reduce(DataFrame.unionByName, [
+        violations(landing, schemas.BY_NAME[name]) for name, landing in landings.items()]), "violations")
+    broken = found.groupBy("table_name").count().orderBy("table_name").collect()  # a row per table at most
+    if broken:
+        record(wh, [_entry(wh.spark, r["table_name"], files[r["table_name"]], 0, run_ts, "failed",
+                           f"{r['count']} values break a not-null or length rule") for r in broken])
+    return found
+
+
 def record(wh: Warehouse, entries: list) -> DataFrame:
     """Append audit entries of one run, numbered after the existing log."""
     return wh.log.append(reduce(DataFrame.unionByName, entries))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from somnus import schemas
 from somnus.functions.dates import ts_lit
 from somnus.plans import metrics, raw, staging, star
+from somnus.session import stored
 from somnus.sources.landing import read_ingestion_log, read_source
 
 DEFAULT_AS_OF = "2024-10-01"
@@ -57,7 +58,7 @@ class ClinicModel:
             # checkpoint folder, so plans that read a raw table several times scan
             # it instead of replaying the deliveries again; a plan that reads it
             # once is cheaper without the extra write.
-            return replayed.checkpoint(eager=True) if self.materialize_raw else replayed
+            return stored(replayed, f"raw-{table.name}") if self.materialize_raw else replayed
         return raw.raw_snapshot(self.landing(table), table, self.run_ts)
 
     # staging -----------------------------------------------------------------

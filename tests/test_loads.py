@@ -103,3 +103,15 @@ def test_clustered_layout_round_trips_and_prunes(spark, data_root):
     paths = [r[0] for r in billing.where(F.col("service_month") == month)
              .select(F.col("_metadata.file_path")).distinct().collect()]
     assert paths and all("service_month=2024-03-01" in p for p in paths)
+
+
+def test_table_with_a_broken_rule_is_refused(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    wh = fresh_warehouse(spark)
+    clinics = read_source(spark, root, schemas.CLINICS)
+    # a made-up fault: one clinic without a name
+    broken = clinics.withColumn("clinic_name", F.when(F.col("clinic_id") != clinics.first()["clinic_id"], F.col("clinic_name")))
+    frames = {"clinics": broken, "patients": read_source(spark, root, schemas.PATIENTS)}
+    found = loads.refuse_violations(wh, frames, {"clinics": "c", "patients": "p"})
+    assert {(r["table_name"], r["column_name"], r["rule"]) for r in found.collect()} == {("clinics", "clinic_name", "not_null")}
+    assert [(r["source_name"], r["status"]) for r in wh.log.read().collect()] == [("clinics", "failed")]

@@ -48,9 +48,9 @@ def run_twice(tmp_path, job):
 
 def test_first_arrival_dedup(spark, tmp_path):
     state = f"{tmp_path}/state"
-    output = run_twice(tmp_path, lambda files: streaming.stream_appointment_dedup(
+    arrivals = run_twice(tmp_path, lambda files: streaming.stream_appointment_dedup(
         spark, files, state))
-    rows = streaming.dedup_output(spark, output).collect()
+    rows = arrivals.read().collect()
     assert len(rows) == len({r["appointment_id"] for r in rows})
     got = {r["appointment_id"]: (r["status"], r["first_received_at"]) for r in rows}
     assert got["a1"] == ("scheduled", dt.datetime(2024, 1, 1, 10))
@@ -59,9 +59,9 @@ def test_first_arrival_dedup(spark, tmp_path):
 
 def test_daily_counts_with_watermark(spark, tmp_path):
     state = f"{tmp_path}/state"
-    ledger = run_twice(tmp_path, lambda files: streaming.stream_clinic_daily_counts(
+    arrivals = run_twice(tmp_path, lambda files: streaming.stream_clinic_daily_counts(
         spark, files, state))
-    got = sorted(tuple(r) for r in streaming.daily_counts_output(ledger).collect())
+    got = sorted(tuple(r) for r in streaming.daily_counts_output(arrivals).collect())
     assert got == [("C1", dt.date(2024, 1, 1), 1, 1), ("C1", dt.date(2024, 1, 3), 1, 1),
                    ("C1", dt.date(2024, 1, 4), 1, 0)]
 
@@ -80,3 +80,12 @@ def test_patient_upsert_equals_latest_versions(spark, tmp_path, data_root):
     got = sorted(map(tuple, table.read(streaming.PATIENT_SCHEMA).collect()), key=str)
     want = sorted(map(tuple, latest_patients(landing).collect()), key=str)
     assert got == want
+
+
+def test_batch_sent_again_emits_nothing(spark, tmp_path):
+    from somnus.streaming.first_arrivals import FirstArrivals
+    rows = spark.createDataFrame([("a", 2, "later"), ("a", 1, "first"), ("b", 1, "only")], "id string, at int, note string")
+    arrivals = FirstArrivals(spark, f"{tmp_path}/arrivals", rows.schema, "id", "at")
+    for batch in (rows, rows, rows.where("at = 2"), rows.limit(0)):
+        arrivals.add(batch)
+    assert sorted(map(tuple, arrivals.read().collect())) == [("a", 1, "first"), ("b", 1, "only")]
