@@ -2,10 +2,12 @@
 
 Every text is measured; a rule rejects a document when a measure passes the
 cutoff of the document's language.  Cutoffs aren't chosen by hand: good labelled
-documents of each language serve as a holdout, and a cutoff is taken only if an
-exact binomial test shows that it rejects few good documents.  Cutoffs of one
-rule are tested from the loosest on, up to the first that fails, which needs no
-correction; across rules and languages the error level is divided (Bonferroni).
+documents of each language serve as a holdout, and cutoffs are taken only if an
+exact binomial test shows that all rules together reject few good documents.
+Cutoffs are added in one fixed order, from the loosest on, up to the first that
+fails, which needs no correction; the error level is divided among languages.
+Where good documents of a language often pass one rule, that rule would stop all
+others, so the order is also tried without each rule, for a part of the level.
 A language with too few labels keeps every document that the base rules keep.
 """
 
@@ -25,6 +27,11 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SHARES = [0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
 RULES = {"symbol_share": SHARES, "repeat_share": SHARES, "dup_line_share": SHARES, "capital_share": SHARES,
          "exclamation_share": SHARES, "mean_word_chars": [8.0, 9.0, 10.0, 12.0, 15.0, 20.0, 30.0, 50.0]}
+#: About what ordinary prose shows; the further a cutoff lies above it, the looser it is.
+ORDINARY = {"symbol_share": 0.01, "repeat_share": 0.1, "dup_line_share": 0.1, "capital_share": 0.03,
+            "exclamation_share": 0.01, "mean_word_chars": 5.0}
+#: (rule, cutoff) in the order in which they are added, loosest first.
+ORDER = sorted(((rule, c) for rule, cutoffs in RULES.items() for c in cutoffs), key=lambda s: -s[1] / ORDINARY[s[0]])
 MEASURES = StructType([StructField(n, LongType()) for n in COUNTS] + [StructField(n, DoubleType()) for n in RULES])
 
 MIN_WORDS = 50
@@ -120,27 +127,35 @@ def calibrate(good: DataFrame, false_rejection: float = FALSE_REJECTION,
               error_level: float = ERROR_LEVEL) -> dict[str, dict[str, float]]:
     """Cutoffs by language and rule, from the measures and ``stratum`` of good documents.
 
-    Only counts leave the tasks: for each language and rule, how many good
-    documents pass how many of the fixed cutoffs.
+    Only counts leave the tasks: for each language, how many good documents each
+    step of ``ORDER`` is the first to reject, with all rules and without each.
+    Of the sets of cutoffs that are proven, the one with the most steps is taken.
     """
-    passed = [F.struct(F.lit(rule).alias("rule"),
-                       sum((F.col(rule) > c).cast("int") for c in cutoffs).alias("n")) for rule, cutoffs in RULES.items()]
-    rows = (good.select("stratum", F.explode(F.array(*passed)).alias("p"))
-            .groupBy("stratum", "p.rule", "p.n").count().collect())
-    counts: dict = defaultdict(lambda: defaultdict(int))
+    first = {rule: F.coalesce(*[F.when(F.col(rule) > c, i) for i, (r, c) in enumerate(ORDER) if r == rule],
+                              F.lit(len(ORDER))) for rule in RULES}
+    tried = [F.struct(F.lit(without).alias("without"), F.least(*[f for r, f in first.items() if r != without]).alias("step"))
+             for without in ["", *RULES]]
+    rows = (good.select("stratum", F.explode(F.array(*tried)).alias("t"))
+            .groupBy("stratum", "t.without", "t.step").count().collect())
+    counts: dict = defaultdict(lambda: defaultdict(lambda: defaultdict(int)))
     for row in rows:
-        counts[row["stratum"], row["rule"]][row["n"]] += row["count"]
-    level = error_level / max(1, len(counts))
-    cutoffs: dict[str, dict[str, float]] = defaultdict(dict)
-    for (language, rule), passing in sorted(counts.items()):
-        total = sum(passing.values())
-        # a document passes the cutoff at index i from below exactly if it passes i + 1 or more cutoffs
-        for i, cutoff in reversed(list(enumerate(RULES[rule]))):
-            rejected = sum(n for passes, n in passing.items() if passes > i)
-            if not may_reject(rejected, total, false_rejection / len(RULES), level):
-                break
-            cutoffs[language][rule] = cutoff
-    return dict(cutoffs)
+        counts[row["stratum"]][row["without"]][row["step"]] += row["count"]
+    cutoffs: dict[str, dict[str, float]] = {}
+    for language, sets in sorted(counts.items()):
+        most = 0
+        for without in ["", *RULES]:
+            level = error_level / len(counts) / (2 * len(RULES) if without else 2)
+            total, rejected, steps, taken = sum(sets[without].values()), 0, 0, {}
+            for i, (rule, cutoff) in enumerate(ORDER):
+                if rule == without:
+                    continue
+                rejected += sets[without][i]
+                if not may_reject(rejected, total, false_rejection, level):
+                    break
+                steps, taken[rule] = steps + 1, cutoff
+            if steps > most:
+                most, cutoffs[language] = steps, taken
+    return cutoffs
 
 
 def verdict(cutoffs: dict[str, dict[str, float]], language: Column) -> Column:

@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from somnus.llm import license_rules, quality, sharding
 from tests.llm.texts import ODD, prose
@@ -56,6 +57,28 @@ def test_cutoffs_reject_junk_and_keep_good_documents(spark):
     assert quality.judge(docs.where("false"), labels.where("false")).collect() == []
 
 
+def test_a_few_hundred_good_documents_prove_cutoffs(spark):
+    texts = [(i, prose(i, 80), lang) for i, lang in enumerate(["de", "en", "es", "fr"] * 300)]
+    junk = [(10_000 + i, " ".join(w + "***" for w in t.split()), lang) for i, t, lang in texts[:80]]
+    docs = spark.createDataFrame(texts + junk, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i < 10_000)) for i, *_ in texts + junk], "doc_id long, quality int")
+    kept = {r["doc_id"] for r in quality.judge(docs, labels).where("kept").collect()}
+    assert not any(i in kept for i, *_ in junk)
+    assert sum(i not in kept for i, *_ in texts) <= 0.02 * len(texts)
+
+
+def test_all_rules_together_reject_few_good_documents(spark):
+    def cutoffs(**high):
+        """Cutoffs from 2,000 good documents; a measure is high in its own range of them."""
+        columns = [F.when(F.col("id").between(*high[r]), 0.95).otherwise(0.0).alias(r) if r in high else F.lit(0.0).alias(r)
+                   for r in quality.RULES]
+        return quality.calibrate(spark.range(2000).select(F.lit("en").alias("stratum"), *columns))["en"]
+
+    assert set(cutoffs()) == set(quality.RULES)
+    assert set(cutoffs(repeat_share=(0, 14), capital_share=(20, 34))) < set(quality.RULES)  # 30 are too many, 15 are not
+    assert set(cutoffs(symbol_share=(0, 199))) == set(quality.RULES) - {"symbol_share"}  # one rule doesn't stop the others
+
+
 def test_base_phrases_by_brute_force(spark):
     got = {r["doc_id"]: r for r in license_rules.scan(table(spark, TEXTS)).collect()}
     for i, text in enumerate(TEXTS):
