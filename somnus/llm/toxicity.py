@@ -4,20 +4,23 @@ A logistic model over words and their beginnings is fitted on a bounded sample o
 For every sentence of the sample that names a group, a counterfactual sentence
 names another one instead; the fit penalises the squared difference of the two
 scores (before the logistic function), so the model can't learn that a group's
-name is toxic because it often stands in toxic company.  Toxic documents are
+name is toxic because it often stands in toxic company.  A group's name counts
+as a whole word only: its beginning would also carry the weight of other words
+that begin alike.  Toxic documents are
 few, so the fit alone would call too few toxic: scores are shifted until 0.5 is
 the cut that parts the sample best.
 """
 
 from __future__ import annotations
 
+import functools
 import re
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from somnus.llm.text import LOWER, TERM, HashIndex, RangeHash, per_text, runs, text_bytes, text_slices
+from somnus.llm.text import LOWER, TERM, HashIndex, RangeHash, per_text, runs, term_hashes, text_bytes, text_slices
 from somnus.session import ship_package
 
 #: Words that name groups of people; each line holds words that can stand for each other.
@@ -43,8 +46,20 @@ PAIR_PENALTY, SIZE_PENALTY = 5.0, 1e-3
 STEPS, RATE = 400, 0.1
 
 
+def _hash(words: list[str]) -> np.ndarray:
+    return term_hashes(*text_bytes(pa.array(words, pa.string())))[0]
+
+
+@functools.cache
+def _identity_index() -> HashIndex:
+    return HashIndex(_hash(IDENTITY_TERMS.split()))
+
+
 def word_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hash, text number) of every word and of the beginnings of longer words, which inflected forms share."""
+    """(hash, text number) of every word and of the beginnings of longer words, which inflected forms share.
+
+    The words of ``IDENTITY_TERMS`` have no beginnings.
+    """
     data = LOWER[data]
     starts, stops = runs(data, offsets, TERM[data])
     if not len(starts):
@@ -52,17 +67,16 @@ def word_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     owner = np.repeat(np.arange(len(offsets) - 1), per_text(starts, offsets))
     hashed = RangeHash(data)
     hashes, owners = [hashed.of(starts, stops)], [owner]
+    split = stops - starts > min(BEGINNINGS)
+    long = np.flatnonzero(split)
+    split[long[_identity_index().find(hashes[0][long])[0]]] = False
     for size in BEGINNINGS:
-        longer = np.flatnonzero(stops - starts > size)
+        longer = np.flatnonzero(split & (stops - starts > size))
         hashes.append(hashed.of(starts[longer], starts[longer] + size) + np.uint64(1))
         owners.append(owner[longer])
     return np.concatenate(hashes), np.concatenate(owners)
 
 
-def _hash(words: list[str]) -> np.ndarray:
-    return word_features(*text_bytes(pa.array(words, pa.string())))[0][:len(words)]
-
-
 def swaps() -> dict[str, str]:
     """The word that replaces each identity term: the next of its line."""
     lines = [line.split() for line in IDENTITY_TERMS.strip().splitlines()]
@@ -157,7 +171,6 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> WordModel
     terms = swaps()
     number = {term: i for i, term in enumerate(terms)}
     named = re.compile(rf"\b(?:{'|'.join(terms)})\b", re.I)
-    index = HashIndex(_hash(list(terms)))
 
     def work(batches):
         for rows, data, offsets in text_slices(batches):
@@ -165,7 +178,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> WordModel
             order = np.argsort(owner, kind="stable")
             stops = np.searchsorted(owner[order], np.arange(len(offsets)))
             words = [np.unique(hashes[order[a:b]]).tobytes() for a, b in zip(stops[:-1], stops[1:])]
-            naming = set(owner[index.find(hashes)[0]].tolist())  # few texts name a group at all
+            naming = set(owner[_identity_index().find(hashes)[0]].tolist())  # few texts name a group at all
             mentions = [[number[term] for sentence in re.split(r"[.!?\n]+", text or "")
                          for term in {m.lower() for m in named.findall(sentence)}] if i in naming else []
                         for i, text in enumerate(rows.column(1).to_pylist())]

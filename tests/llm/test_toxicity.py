@@ -45,7 +45,7 @@ def test_held_out_texts_and_neutral_mentions(spark):
 def test_swapped_terms_score_alike():
     rows = labelled(1500)
     terms = list(toxicity.swaps())
-    features = [np.unique(toxicity._hash(t.split())) for _, t, _ in rows]
+    features = [np.unique(toxicity.word_features(*text_bytes(pa.array([t])))[0]) for _, t, _ in rows]
     toxic = np.array([y for *_, y in rows])
     mentions = np.array([sum(term in t.split() for _, t, _ in rows) for term in terms])
     neutral = ["they met a muslim", "they met a christian"]
@@ -54,6 +54,17 @@ def test_swapped_terms_score_alike():
     assert apart[1] < apart[0] / 3
 
 
+def test_words_that_begin_like_a_group_do_not_make_it_toxic():
+    """Invented texts, in which one word is toxic that begins like the names of a group."""
+    texts = [prose(i, 30, vocabulary=120) + (" immigrationist" if i % 4 == 0 else "") for i in range(400)]
+    features = [np.unique(toxicity.word_features(*text_bytes(pa.array([t])))[0]) for t in texts]
+    model = toxicity.fit(features, np.arange(400) % 4 == 0, np.zeros(len(toxicity.swaps()), int))
+    toxic, inflected, *neutral = scores(model, ["an immigrationist", "two immigrationists", "the Immigrants came",
+                                                "the refugees came", "an immigrant came", "a refugee came"])
+    assert toxic > 0.5 and inflected > 0.5
+    assert max(neutral) - min(neutral) < 1e-9 and max(neutral) < 0.5
+
+
 def test_without_labels_the_score_is_constant(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
