@@ -53,10 +53,23 @@ def packed_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Token totals by source, language and tokenizer version, with all documents inserted as one batch."""
+    """Token totals by source, language and tokenizer version, built from batches of changes.
+
+    Some documents arrive before they are counted and are revised later, some
+    are taken back and added again, and the last batch is delivered twice.
+    """
+    stored = f"{run_folder(spark, 'token-counts')}/counts"  # each text is tokenized once
+    token_counts.count_tokens(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"),
+                              "byte_bpe_50k").write.parquet(stored)
+    counts = spark.read.parquet(stored)
+    group = F.pmod(F.xxhash64("tokens"), F.lit(4))
+    late, returned = counts.where(group == 0), counts.where(group == 1)
     totals = token_counts.TokenTotals(spark, run_folder(spark, "token-totals"))
-    counts = token_counts.count_tokens(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), "byte_bpe_50k")
-    totals.commit("documents", token_counts.inserts(counts))
+    totals.commit("arrived", token_counts.inserts(counts.withColumn("tokens", F.when(group != 0, F.col("tokens")).otherwise(0))))
+    totals.commit("changed", token_counts.revisions(late.withColumn("previous_tokens", F.lit(0))).unionByName(
+        token_counts.deletes(returned)))
+    for _ in range(2):
+        totals.commit("returned", token_counts.inserts(returned))
     return totals.totals()
 
 

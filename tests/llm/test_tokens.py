@@ -3,7 +3,7 @@ import os
 import numpy as np
 import pytest
 
-from somnus.llm import packing, token_counts, token_files
+from somnus.llm import packing, queries, token_counts, token_files
 from somnus.llm.tokens import WordCachedTokenizer, read_definition
 from somnus.session import run_folder
 from tests.llm.texts import ODD, prose
@@ -132,3 +132,21 @@ def test_token_totals_follow_changes(spark, docs):
     assert as_set() == {("source", "en", "v1", len(TEXTS), n + 2 * len(TEXTS))}
     with pytest.raises(ValueError):
         totals.commit("a/b", token_counts.inserts(counts))
+
+
+def test_token_totals_come_from_several_batches(spark, docs, tmp_path, monkeypatch):
+    path, _ = library("byte_bpe_50k.json")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    commit, stored, signs = token_counts.TokenTotals.commit, [], set()
+
+    def watched(self, batch_id, changes):
+        signs.update(r["documents"] for r in changes.select("documents").distinct().collect())
+        stored.append(commit(self, batch_id, changes))
+        return stored[-1]
+
+    monkeypatch.setattr(token_counts.TokenTotals, "commit", watched)
+    got = {tuple(r) for r in queries.token_totals(spark, str(tmp_path)).collect()}
+    counts = token_counts.count_tokens(docs, path, "byte_bpe_50k")
+    assert got == {tuple(r) for r in counts.groupBy("source", "lang", "tokenizer").agg({"*": "count", "tokens": "sum"}).select(
+        "source", "lang", "tokenizer", "count(1)", "sum(tokens)").collect()}
+    assert signs == {1, 0, -1} and stored == [True, True, True, False]
