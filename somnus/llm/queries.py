@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from somnus.llm import (decontamination, license_rules, packing, quality, repeats, sharding, simhash, token_counts,
-                        token_files, toxicity)
+from somnus.llm import (clustering, decontamination, license_rules, packing, quality, repeats, sharding, simhash,
+                        token_counts, token_files, toxicity)
 from somnus.session import run_folder
 
 
@@ -96,3 +96,8 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without byte strings of 400 bytes that occur more than once."""
     cut = repeats.cut_repeats(_table(spark, folder, "documents"), length=400, keep=["doc_id"])
     return cut.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight exact k-means clusters of all embeddings with 64 usable components."""
+    return clustering.cluster_vectors(_table(spark, folder, "embeddings"), clusters=8, rounds=10, width=64, seed=3)
