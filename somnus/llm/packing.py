@@ -4,8 +4,9 @@ Each task packs its own rows online by the sum-of-squares rule: a document goes
 to the fill level where it keeps the squared counts of partially filled windows
 smallest, so no level collects windows that nothing fits.  The counts are one
 array over the levels.  A text longer than a window fills whole windows first.
-The last documents of a task are held back and cut to fill the gaps, which
-leaves about one partial window for each task.
+A task holds back only as many documents as the open windows have room for, and
+cuts these at the end to fill the gaps, which leaves about one partial window
+for each task.
 """
 
 from __future__ import annotations
@@ -21,8 +22,6 @@ from pyspark.sql.types import StructField, StructType
 from somnus.llm.tokens import encoded_batches, read_definition
 from somnus.session import ship_package
 
-HELD_WINDOWS = 96
-
 
 class SquaresPacker:
     """Places lengths into windows; tracks how many open windows have each fill level."""
@@ -31,6 +30,7 @@ class SquaresPacker:
         self.window, self._next = window, first_id
         self._counts = np.zeros(window + 1, np.int64)
         self._open: list[list[int]] = [[] for _ in range(window + 1)]
+        self.room = 0  # tokens that still fit into the open windows
 
     def place(self, length: int) -> tuple[int, int]:
         """(window, offset) for a piece of 1 to ``window`` tokens.
@@ -54,6 +54,8 @@ class SquaresPacker:
             counts[level] -= 1
         else:
             home, self._next = self._next, self._next + 1
+            self.room += self.window
+        self.room -= length
         if level + length < self.window:
             self._open[level + length].append(home)
             counts[level + length] += 1
@@ -82,7 +84,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 2048,
     shuffled, and a task that runs again packs alike.
     """
     ship_package(docs.sparkSession)
-    definition, end = read_definition(tokenizer_file), np.array([end_id], "<u4").tobytes()
+    definition = read_definition(tokenizer_file)
     kept = docs.columns if keep is None else keep
     shaped = docs.select(F.struct(*[docs[c] for c in kept]).alias("doc"), docs[text].cast("string").alias("text"))
     kinds = [("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()),
@@ -97,7 +99,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 2048,
             nonlocal size
             size += length
             docs_out.append(doc)
-            pieces.append((start, length, ids[4 * start:4 * (start + length)], len(ids) // 4, home, offset))
+            pieces.append((start, length, ids[start:start + length].astype("<u4").tobytes(), len(ids), home, offset))
 
         def flush():
             nonlocal docs_out, pieces, size
@@ -106,24 +108,23 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 2048,
             docs_out, pieces, size = [], [], 0
             return pa.RecordBatch.from_arrays([rows, *columns], names=["doc", *(n for n, _ in kinds)])
 
-        for rows, encoded in encoded_batches(batches, definition):
+        for rows, ids, stops in encoded_batches(batches, definition, end_id=end_id):
             column = rows.column(0)
-            for i, ids in enumerate(encoded):
-                held.append((column.slice(i, 1), ids + end))
-                held_tokens += len(ids) // 4 + 1
-                while held_tokens - len(held[0][1]) // 4 >= HELD_WINDOWS * window:
-                    doc, ids = held.popleft()
-                    total = len(ids) // 4
-                    held_tokens -= total
-                    for start in range(0, total, window):
-                        length = min(window, total - start)
-                        piece(doc, ids, start, length, *packer.place(length))
+            for i, (a, b) in enumerate(zip(stops[:-1].tolist(), stops[1:].tolist())):
+                held.append((column.slice(i, 1), ids[a:b]))
+                held_tokens += b - a
+                while held and held_tokens - len(held[0][1]) >= packer.room:
+                    doc, tokens = held.popleft()
+                    held_tokens -= len(tokens)
+                    for start in range(0, len(tokens), window):
+                        length = min(window, len(tokens) - start)
+                        piece(doc, tokens, start, length, *packer.place(length))
                 if size >= 1 << 20:
                     yield flush()
         gaps = deque(packer.gaps())
         home, fill = gaps.popleft() if gaps else (packer.fresh(), 0)
         for doc, ids in held:
-            start, total = 0, len(ids) // 4
+            start, total = 0, len(ids)
             while start < total:
                 if fill == window:
                     home, fill = gaps.popleft() if gaps else (packer.fresh(), 0)

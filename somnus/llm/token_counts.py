@@ -28,9 +28,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, tokenizer: str, text: str
     definition = read_definition(tokenizer_file)
 
     def work(batches):
-        for rows, encoded in encoded_batches(batches, definition):
-            tokens = np.array([len(ids) // 4 for ids in encoded], np.int64)
-            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(tokens)],
+        for rows, _, stops in encoded_batches(batches, definition):
+            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(np.diff(stops))],
                                              names=["source", "lang", "tokens"])
 
     counted = (docs.select(docs["source"].cast("string"), docs["lang"].cast("string"), docs[text].cast("string"))

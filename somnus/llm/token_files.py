@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -99,30 +100,29 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     """
     ship_package(docs.sparkSession)
     definition = read_definition(tokenizer_file)
-    end = np.array([end_id], "<u4").tobytes()
 
     def write(batches):
-        part, before, ids, tokens, count = TaskContext.get().partitionId(), 0, [], [], 0
+        part, before, keys, sizes, tokens, count = TaskContext.get().partitionId(), 0, [], [], [], 0
 
         def close():
-            known = np.array([i is not None for i in ids])
-            stops = np.cumsum([len(t) // 4 for t in tokens])
-            codes = AddressableCodes.of(np.frombuffer(b"".join(tokens), "<u4"))
+            ids, stops = pa.concat_arrays(keys), np.cumsum(np.concatenate(sizes))
+            codes = AddressableCodes.of(np.concatenate(tokens))
             row = {"part": part, "before": before, "n_tokens": int(stops[-1]),
-                   "doc_ids": np.array([i or 0 for i in ids], "<i8").tobytes(), "known_ids": known.tobytes(),
+                   "doc_ids": pc.fill_null(ids, 0).to_numpy().astype("<i8").tobytes(),
+                   "known_ids": ids.is_valid().to_numpy(zero_copy_only=False).tobytes(),
                    "doc_stops": stops.astype("<i8").tobytes(),
                    "levels": [dict(zip(("codes", "more", "ranks"), level)) for level in codes.levels]}
             return pa.RecordBatch.from_pylist([row], schema=segment_type)
 
-        for rows, encoded in encoded_batches(batches, definition):
-            for key, one in zip(rows.column(0).to_pylist(), encoded):
-                ids.append(key)
-                tokens.append(one + end)
-                count += len(one) // 4 + 1
-                if count >= SEGMENT_TOKENS:
-                    yield close()
-                    before, ids, tokens, count = before + count, [], [], 0
-        if ids:
+        for rows, ids, stops in encoded_batches(batches, definition, end_id=end_id):
+            keys.append(rows.column(0))
+            sizes.append(np.diff(stops))
+            tokens.append(ids)
+            count += len(ids)
+            if count >= SEGMENT_TOKENS:
+                yield close()
+                before, keys, sizes, tokens, count = before + count, [], [], [], 0
+        if keys:
             yield close()
 
     segment_type = pa.schema([

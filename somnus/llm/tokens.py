@@ -1,29 +1,123 @@
-"""Token ids of whole texts through the ``tokenizers`` library, with a cache of words.
-
-The tokenizers' patterns always cut before white space that follows a word, so a
-text can be cut there and each piece encoded on its own.  Most pieces repeat; a
-worker keeps the ids of those it met first and asks the library for the others.
-The ids of the pieces, joined, are exactly the ids of the whole text.
+"""Token ids of whole texts through tokenizer libraries, which see each different word once.
+
+Every tokenizer used here cuts before a single blank or line break that stands
+between two words, so a text can be cut there and each word encoded on its own:
+the ids of the words, joined, are exactly the ids of the whole text.  Words are
+found and hashed in numpy, a slice of texts at a time.  A worker remembers the
+ids of words that keep coming, in flat arrays of bounded size, and hands all
+others of a slice to the library in one call.
 """
 
 from __future__ import annotations
 
-import re
-from array import array
-from collections.abc import Iterator
-from itertools import islice
+import os
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-#: White space as the patterns see it; str.isspace() also takes U+001C to U+001F.
-_OTHER_SPACE = "\t\x0b\x0c\r\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
-_SPACE = f" \n{_OTHER_SPACE}"
-_PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-#: What text with single blanks and line breaks between its words doesn't hold.
-_UNUSUAL = [*_OTHER_SPACE, "  ", " \n", "\n ", "\n\n"]
-BATCH_CHARACTERS = 1 << 20
+from somnus.llm.text import RangeHash, WHITE_SPACE, byte_class, text_slices
+
+KEPT_WORDS = 600_000
+_SPACE = byte_class(WHITE_SPACE)
+_BREAK = byte_class(b" \n")
+_MARK = byte_class(b".,")
+_LETTER = byte_class(bytes([*range(65, 91), *range(97, 123)]))
+_LEADS = byte_class(b"\xc2\xe1\xe2\xe3")  # first bytes of the white space outside ASCII
+_WIDE_SPACE = [c.encode() for c in "\x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))]
+
+
+def ragged_take(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Positions of many ranges, one range after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
+
+
+def word_starts(data: np.ndarray, offsets: np.ndarray, marks: bool = False) -> np.ndarray:
+    """Where texts can be cut: at their beginning, and before a lone blank or line break between words.
+
+    With ``marks``, also before a full stop or comma that follows a letter; this
+    is for tokenizers whose patterns part letters from signs.
+    """
+    space = _SPACE[data]
+    leads = np.flatnonzero(_LEADS[data])
+    if len(leads):
+        after = np.concatenate([data, np.zeros(2, np.uint8)])
+        for character in _WIDE_SPACE:
+            at = leads[data[leads] == character[0]]
+            for k, byte in enumerate(character[1:], 1):
+                at = at[after[at + k] == byte]
+            for k in range(len(character)):
+                space[at + k] = True
+    cut = np.zeros(len(data), bool)
+    cut[1:-1] = _BREAK[data[1:-1]] & ~space[:-2] & ~space[2:]
+    filled = offsets[1:] > offsets[:-1]
+    cut[offsets[1:][filled] - 1] = False  # a blank that ends its text stays with its word
+    if marks:
+        cut[1:] |= _MARK[data[1:]] & _LETTER[data[:-1]]
+    cut[offsets[:-1][filled]] = True
+    return np.flatnonzero(cut)
+
+
+class WordTable:
+    """What ``compute`` gives for words: rows of 32-bit integers, one table of rows for each of its results.
+
+    Words are known by a 64-bit hash.  When the table is full, the half that was
+    needed least leaves it, and the counts of the others are halved.
+    """
+
+    def __init__(self, compute: Callable[[list[bytes]], list[tuple[np.ndarray, np.ndarray]]], kinds: int = 1,
+                 room: int = KEPT_WORDS):
+        self._compute, self._room = compute, room
+        self._keys, self._uses = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.starts = [np.zeros(0, np.int64) for _ in range(kinds)]
+        self.sizes = [np.zeros(0, np.int64) for _ in range(kinds)]
+        self.values = [np.zeros(0, np.uint32) for _ in range(kinds)]
+
+    def look_up(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The row of each word; rows are valid until the next call."""
+        if len(self._keys) > self._room:
+            self._forget()
+        hashes, first, inverse, times = np.unique(RangeHash(data, seed=8).of(starts, stops), return_index=True,
+                                                  return_inverse=True, return_counts=True)
+        place = np.searchsorted(self._keys, hashes)
+        known = np.zeros(len(hashes), bool)
+        inside = place < len(self._keys)
+        known[inside] = self._keys[place[inside]] == hashes[inside]
+        new = np.flatnonzero(~known)
+        if len(new):
+            at = first[new]
+            found = self._compute([data[a:b].tobytes() for a, b in zip(starts[at].tolist(), stops[at].tolist())])
+            order = np.argsort(np.concatenate([self._keys, hashes[new]]), kind="stable")
+            self._keys = np.concatenate([self._keys, hashes[new]])[order]
+            self._uses = np.concatenate([self._uses, np.zeros(len(new), np.int64)])[order]
+            for k, (values, sizes) in enumerate(found):
+                begins = len(self.values[k]) + np.cumsum(sizes) - sizes
+                self.starts[k] = np.concatenate([self.starts[k], begins])[order]
+                self.sizes[k] = np.concatenate([self.sizes[k], sizes])[order]
+                self.values[k] = np.concatenate([self.values[k], values])
+            place = np.searchsorted(self._keys, hashes)
+        self._uses[place] += times
+        return place[inverse]
+
+    def _forget(self) -> None:
+        keep = np.sort(np.argsort(self._uses, kind="stable")[len(self._uses) - self._room // 2:])
+        self._keys, self._uses = self._keys[keep], self._uses[keep] // 2
+        for k in range(len(self.values)):
+            sizes = self.sizes[k][keep]
+            self.values[k] = self.values[k][ragged_take(self.starts[k][keep], sizes)]
+            self.sizes[k], self.starts[k] = sizes, np.cumsum(sizes) - sizes
+
+    def rows(self, kind: int, row: np.ndarray) -> np.ndarray:
+        """The values of many rows, joined."""
+        return self.values[kind][ragged_take(self.starts[kind][row], self.sizes[kind][row])]
+
+
+def flat(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """(all values, how many each row has)."""
+    sizes = np.fromiter(map(len, rows), np.int64, len(rows))
+    return np.fromiter(chain.from_iterable(rows), np.uint32, int(sizes.sum())), sizes
 
 
 class _Spelling(dict):
@@ -37,71 +131,66 @@ class _Spelling(dict):
         return self[code]
 
 
-class _Words(dict):
-    """Ids of a blank and a word, or of a word that begins with its line break."""
+def library_encoder(definition: str) -> Callable[[list[bytes]], list[list[int]]]:
+    """Encodes words by the ``tokenizers`` library; the strings of special tokens are ordinary text.
 
-    def __init__(self, encode, room: int):
-        self._encode, self._room = encode, room
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode(word)
-        if len(self) < self._room:
-            self[word] = ids
+    A blank and letters are one part of any pattern, so they go straight to the
+    BPE model, which takes half the time.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task for each core
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_str(definition)
+    library.encode_special_tokens = True
+    library.no_padding()
+    library.no_truncation()
+    normal = library.normalizer.normalize_str if library.normalizer else str
+    spelling, split = _Spelling(library.pre_tokenizer), library.model.tokenize
+    blank = "".join(part for part, _ in library.pre_tokenizer.pre_tokenize_str(" a"))[:-1]
+
+    def encode(words):
+        ids, others = [], []
+        for word in words:
+            text = word.decode()
+            letters = normal(text[1:]) if text[0] == " " and text[1:].isalpha() else ""
+            if letters.isalpha():  # normal forms can hold marks
+                letters = letters if letters.isascii() else letters.translate(spelling)
+                ids.append([token.id for token in split(blank + letters)])
+            else:
+                others.append((len(ids), text))
+                ids.append([])
+        found = library.encode_batch_fast([text for _, text in others], add_special_tokens=False)
+        for (at, _), encoding in zip(others, found):
+            ids[at] = encoding.ids
         return ids
 
+    return encode
 
-class WordCachedTokenizer:
-    """Encodes texts to little-endian unsigned 32-bit ids.
 
-    Texts are taken literally: the strings of special tokens in them are
-    ordinary text, and no special tokens are added.
-    """
+class WordTokenizer:
+    """Encodes slices of texts to 32-bit ids, without special tokens."""
+
+    def __init__(self, definition: str, kept_words: int = KEPT_WORDS):
+        encode = library_encoder(definition)
+        self._table = WordTable(lambda words: [flat(encode(words))], room=kept_words)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all texts, offsets with one more entry than texts)."""
+        if not len(data):
+            return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
+        starts = word_starts(data, offsets, marks=True)
+        row = self._table.look_up(data, starts, np.append(starts[1:], len(data)))
+        stops = np.concatenate([[0], np.cumsum(self._table.sizes[0][row])])
+        return self._table.rows(0, row), stops[np.searchsorted(starts, offsets)]
 
-    def __init__(self, definition: str, kept_words: int = 500_000):
-        from tokenizers import Tokenizer
-        self._library = Tokenizer.from_str(definition)
-        self._library.encode_special_tokens = True
-        self._library.no_padding()
-        self._library.no_truncation()
-        self._normalizer, self._model = self._library.normalizer, self._library.model
-        self._spelling = _Spelling(self._library.pre_tokenizer)
-        self._blank = "".join(p for p, _ in self._library.pre_tokenizer.pre_tokenize_str(" a"))[:-1]
-        self._pieces = _Words(self._piece, kept_words // 10)
-        self._words = _Words(self._word, kept_words)
-
-    def _piece(self, piece: str) -> bytes:
-        return array("I", self._library.encode(piece, add_special_tokens=False).ids).tobytes()
-
-    def _word(self, word: str) -> bytes:
-        """A word of letters only goes straight to the BPE model, whatever sign ends it."""
-        stem, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
-        if self._normalizer is not None:
-            stem = self._normalizer.normalize_str(stem)
-        if not stem.isalpha():
-            return self._piece(word if word[0] == "\n" else " " + word)
-        tokens = self._model.tokenize(self._blank + (stem if stem.isascii() else stem.translate(self._spelling)))
-        ids = array("I", [t.id for t in tokens]).tobytes()
-        return ids + self._pieces[mark] if mark else ids
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, without special tokens."""
-        return [self._text(text) if text else b"" for text in texts]
-
-    def _text(self, text: str) -> bytes:
-        if text[0] in " \n" or text[-1] in " \n" or any(x in text for x in _UNUSUAL):
-            return b"".join(map(self._pieces.__getitem__, _PIECES.findall(text)))
-        words = text.replace("\n", " \n").split(" ")
-        return self._pieces[words[0]] + b"".join(map(self._words.__getitem__, islice(words, 1, None)))
-
-
-_LOADED: dict[str, WordCachedTokenizer] = {}
-
-
-def tokenizer_of(definition: str) -> WordCachedTokenizer:
-    """This worker's tokenizer for a definition; its cache of words outlives a task."""
+
+_LOADED: dict[str, WordTokenizer] = {}
+
+
+def tokenizer_of(definition: str) -> WordTokenizer:
+    """This worker's tokenizer for a definition; what it remembers outlives a task."""
     if definition not in _LOADED:
-        _LOADED.clear()  # one at a time: the caches are large
-        _LOADED[definition] = WordCachedTokenizer(definition)
+        _LOADED.clear()  # one at a time
+        _LOADED[definition] = WordTokenizer(definition)
     return _LOADED[definition]
 
 
@@ -111,17 +200,16 @@ def read_definition(path: str) -> str:
         return file.read()
 
 
-def encoded_batches(batches: Iterator[pa.RecordBatch], definition: str,
-                    column: int = -1) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Cut batches to about a million characters of text, and encode the text column (null: empty)."""
+def encoded_batches(batches: Iterator[pa.RecordBatch], definition: str, column: int = -1,
+                    end_id: int | None = None) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """(rows, ids, offsets) of slices of a few megabytes of text; null texts are empty.
+
+    With ``end_id``, every text gets this id after its own.
+    """
     tokenizer = tokenizer_of(definition)
-    for batch in batches:
-        texts = batch.column(column % batch.num_columns)
-        stops = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
-        row = 0
-        while row < batch.num_rows:
-            before = stops[row - 1] if row else 0
-            stop = max(row + 1, int(np.searchsorted(stops, before + BATCH_CHARACTERS, "right")))
-            part = texts.slice(row, stop - row)
-            yield batch.slice(row, stop - row), tokenizer.encode([t or "" for t in part.to_pylist()])
-            row = stop
+    for rows, data, offsets in text_slices(batches, column):
+        ids, stops = tokenizer.encode(data, offsets)
+        if end_id is not None:
+            ids = np.insert(ids, stops[1:], np.uint32(end_id))
+            stops = stops + np.arange(len(stops))
+        yield rows, ids, stops

@@ -1,10 +1,12 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from somnus.llm import packing, queries, token_counts, token_files
-from somnus.llm.tokens import WordCachedTokenizer, read_definition
+from somnus.llm.text import text_bytes
+from somnus.llm.tokens import WordTokenizer, read_definition
 from somnus.session import run_folder
 from tests.llm.texts import ODD, prose
 
@@ -24,13 +26,13 @@ def library(name):
 
 @pytest.mark.parametrize("name", FILES)
 @pytest.mark.parametrize("kept", [400_000, 20])
-def test_cached_ids_are_those_of_the_whole_text(name, kept):
+def test_ids_of_words_are_those_of_the_whole_text(name, kept):
     path, tokenizer = library(name)
-    cached = WordCachedTokenizer(read_definition(path), kept)
-    texts = [t or "" for t in TEXTS]
-    for _ in range(2):
-        ids = [np.frombuffer(x, "<u4").tolist() for x in cached.encode(texts)]
-        assert ids == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    words = WordTokenizer(read_definition(path), kept)
+    for texts in (TEXTS, TEXTS[::-1], [None, ""], [], TEXTS[3:9]):
+        ids, stops = words.encode(*text_bytes(pa.array(texts, pa.string())))
+        assert [ids[a:b].tolist() for a, b in zip(stops[:-1], stops[1:])] == [
+            tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
 def test_codes_give_any_token():
@@ -97,6 +99,21 @@ def test_packed_pieces_hold_every_id_once(docs):
     assert packing.pack(docs.where("false"), path, end_id=1).collect() == []
 
 
+def test_a_small_task_is_packed_by_the_squares_rule(spark):
+    path, tokenizer = library("word_bpe_49k.json")
+    texts = [prose(i, 20 + 37 * i % 500) for i in range(90)]
+    sizes = [len(tokenizer.encode(t, add_special_tokens=False).ids) + 1 for t in texts]
+    assert 40_000 < sum(sizes) < 80_000
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    pieces = packing.pack(docs, path, end_id=1, window=2048).collect()
+    packer, by_rule = packing.SquaresPacker(2048), 0
+    for piece, size in zip(pieces, sizes):  # in the order of their placing
+        if (piece["sequence_id"], piece["offset"]) != packer.place(size):
+            break
+        by_rule += size
+    assert by_rule > 0.8 * sum(sizes)
+
+
 def test_squares_rule_takes_the_level_with_the_least_sum():
     rng = np.random.default_rng(3)
     packer = packing.SquaresPacker(10)
