@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from somnus.llm import (clustering, decontamination, license_rules, packing, quality, repeats, sharding, simhash,
-                        token_counts, token_files, toxicity)
+                        token_alignment, token_counts, token_files, toxicity)
 from somnus.session import run_folder
 
 
@@ -98,6 +98,13 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut each document, and how common its links between their tokens are."""
+    return token_alignment.align_tokenizers(
+        _table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"),
+        digest=True).withColumnRenamed("groups", "groups_sha256")
+
+
 def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Eight exact k-means clusters of all embeddings with 64 usable components."""
     return clustering.cluster_vectors(_table(spark, folder, "embeddings"), clusters=8, rounds=10, width=64, seed=3)

@@ -61,49 +61,49 @@ def word_starts(data: np.ndarray, offsets: np.ndarray, marks: bool = False) -> n
 
 
 class WordTable:
-    """What ``compute`` gives for words: rows of 32-bit integers, one table of rows for each of its results.
+    """What ``compute`` gives for words: rows of whole numbers, one table of rows for each of ``kinds``.
 
     Words are known by a 64-bit hash.  When the table is full, the half that was
     needed least leaves it, and the counts of the others are halved.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], list[tuple[np.ndarray, np.ndarray]]], kinds: int = 1,
+    def __init__(self, compute: Callable[[list[bytes]], list[tuple[np.ndarray, np.ndarray]]], kinds: tuple = (np.uint32,),
                  room: int = KEPT_WORDS):
         self._compute, self._room = compute, room
-        self._keys, self._uses = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.starts = [np.zeros(0, np.int64) for _ in range(kinds)]
-        self.sizes = [np.zeros(0, np.int64) for _ in range(kinds)]
-        self.values = [np.zeros(0, np.uint32) for _ in range(kinds)]
+        self.keys, self._uses = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.starts = [np.zeros(0, np.int64) for _ in kinds]
+        self.sizes = [np.zeros(0, np.int64) for _ in kinds]
+        self.values = [np.zeros(0, kind) for kind in kinds]
 
     def look_up(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """The row of each word; rows are valid until the next call."""
-        if len(self._keys) > self._room:
+        if len(self.keys) > self._room:
             self._forget()
         hashes, first, inverse, times = np.unique(RangeHash(data, seed=8).of(starts, stops), return_index=True,
                                                   return_inverse=True, return_counts=True)
-        place = np.searchsorted(self._keys, hashes)
+        place = np.searchsorted(self.keys, hashes)
         known = np.zeros(len(hashes), bool)
-        inside = place < len(self._keys)
-        known[inside] = self._keys[place[inside]] == hashes[inside]
+        inside = place < len(self.keys)
+        known[inside] = self.keys[place[inside]] == hashes[inside]
         new = np.flatnonzero(~known)
         if len(new):
             at = first[new]
             found = self._compute([data[a:b].tobytes() for a, b in zip(starts[at].tolist(), stops[at].tolist())])
-            order = np.argsort(np.concatenate([self._keys, hashes[new]]), kind="stable")
-            self._keys = np.concatenate([self._keys, hashes[new]])[order]
+            order = np.argsort(np.concatenate([self.keys, hashes[new]]), kind="stable")
+            self.keys = np.concatenate([self.keys, hashes[new]])[order]
             self._uses = np.concatenate([self._uses, np.zeros(len(new), np.int64)])[order]
             for k, (values, sizes) in enumerate(found):
                 begins = len(self.values[k]) + np.cumsum(sizes) - sizes
                 self.starts[k] = np.concatenate([self.starts[k], begins])[order]
                 self.sizes[k] = np.concatenate([self.sizes[k], sizes])[order]
                 self.values[k] = np.concatenate([self.values[k], values])
-            place = np.searchsorted(self._keys, hashes)
+            place = np.searchsorted(self.keys, hashes)
         self._uses[place] += times
         return place[inverse]
 
     def _forget(self) -> None:
         keep = np.sort(np.argsort(self._uses, kind="stable")[len(self._uses) - self._room // 2:])
-        self._keys, self._uses = self._keys[keep], self._uses[keep] // 2
+        self.keys, self._uses = self.keys[keep], self._uses[keep] // 2
         for k in range(len(self.values)):
             sizes = self.sizes[k][keep]
             self.values[k] = self.values[k][ragged_take(self.starts[k][keep], sizes)]
