@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from somnus.llm import (clustering, decontamination, license_rules, packing, quality, repeats, sharding, simhash,
-                        token_alignment, token_counts, token_files, toxicity)
+from somnus.llm import (clustering, decontamination, hyperminhash, license_rules, packing, quality, repeats, sharding,
+                        simhash, token_alignment, token_counts, token_files, toxicity)
 from somnus.session import run_folder
 
 
@@ -98,6 +98,11 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 80 % of their four-word shingles."""
+    return hyperminhash.near_duplicates(_table(spark, folder, "documents"), words=4, percent=80)
+
+
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How a byte-level and a piece tokenizer cut each document, and how common its links between their tokens are."""
     return token_alignment.align_tokenizers(
