@@ -244,7 +244,8 @@ def near_duplicates(docs: DataFrame, words: int, percent: int, doc_id: str = "do
                 names=["node", "shingles", "registers"])
 
     wanted = members.select("text_hash").distinct()
-    texts = shaped.join(wanted, "text_hash", "left_semi").dropDuplicates(["text_hash"]).select("text")
+    # copies of a text are left out before the shuffle
+    texts = shaped.select("text_hash", "text").dropDuplicates(["text_hash"]).join(wanted, "text_hash", "left_semi").select("text")
     sets = stored(texts.mapInArrow(full, "node long, shingles binary, registers binary"), "shingles")
 
     pairs = members.groupBy(F.col("node").alias("a")).agg(F.min("hub").alias("b")).where("a <> b")

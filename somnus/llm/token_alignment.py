@@ -31,7 +31,8 @@ from somnus.llm.text import text_slices
 from somnus.llm.tokens import WordTable, flat, library_encoder, ragged_take, read_definition, word_starts
 from somnus.session import run_folder, ship_package
 
-BLOCK_BYTES = 24 << 20   # text of a block
+BLOCK_BYTES = 16 << 20   # text of a block
+SLICE_BYTES = 1 << 19    # text that is aligned at once
 CHUNK = 8192             # records of a run that are unpacked together
 _SIDE = np.uint64(32)
 
@@ -273,7 +274,7 @@ def align_tokenizers(docs: DataFrame, first_file: str, second_file: str, digest:
             ids = pa.concat_arrays(block.ids)
             return row.append_column("ids", pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids))
 
-        for rows, data, offsets in text_slices(batches):
+        for rows, data, offsets in text_slices(batches, limit=SLICE_BYTES):
             block.add(rows.column(0), data, offsets, table, digest)
             if block.size >= BLOCK_BYTES:
                 yield close()
