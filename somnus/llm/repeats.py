@@ -6,7 +6,9 @@ so equal windows always meet under one anchor, wherever they stand, and no
 window is compared with the rest of the corpus.  Equal pieces are counted once
 before anything is gathered; a piece that occurs twice repeats as a whole.
 
-Different pieces of an anchor are searched for common windows in a
+Different pieces of an anchor can only share a window if they agree on most of
+it at the same distance from the anchor; hashes of such stretches leave out most
+pieces.  The others are searched for common windows in a
 Burrows-Wheeler transform of their bytes.  Starting from the empty string,
 strings are extended backward breadth first; each step finds the places in
 suffix order where neighbours agree in exactly one more byte.  The expansion
@@ -27,7 +29,9 @@ from somnus.llm.text import RangeHash, text_slices
 from somnus.session import run_folder, ship_package
 
 GRAM = 32
+SLICE_BYTES = 1 << 19    # text that is cut at once
 SEARCH_BYTES = 1 << 20   # text that one search holds
+STRETCHES = 8            # hashed places of a window around its anchor
 DENSE_BYTES = 2 << 20    # different pieces of one anchor above this are counted by hash
 
 
@@ -42,15 +46,19 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n - width + 1], ahead[width - 1:n])
 
 
+def _leading(grams: np.ndarray) -> np.ndarray:
+    """The bits of an n-gram's hash that name an anchor."""
+    return grams >> np.uint64(24)
+
+
 def _anchors(grams: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Smallest n-gram (its leading bits) of every window, and whether it stands there more than once."""
-    place_bits = np.uint64(24)
     low = np.uint64((1 << 24) - 1)
     place = np.arange(len(grams), dtype=np.uint64) & low
     high = grams & ~low
     first = _sliding_minimum(high | place, width)
     last = _sliding_minimum(high | (low - place), width)
-    return first >> place_bits, (first & low) != low - (last & low)
+    return _leading(first), (first & low) != low - (last & low)
 
 
 def cut_pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -156,6 +164,30 @@ def undivided(symbols: np.ndarray, order: np.ndarray, length: int) -> np.ndarray
     return ~divided[:n]
 
 
+def may_share(pieces: list[bytes], anchors: np.ndarray, length: int) -> np.ndarray:
+    """Whether each piece can share a window with another piece, or hold one twice.
+
+    Equal windows hold their anchor at the same distance from their start.  With
+    this distance rounded down to a step, the stretch that begins so far before
+    the anchor and is a step shorter than a window lies in both windows.
+    """
+    sizes = np.array([len(p) for p in pieces])
+    ends = np.cumsum(sizes)
+    data, gram = np.frombuffer(b"".join(pieces), np.uint8), min(GRAM, length // 2)
+    at = np.arange(len(data) - gram + 1)
+    piece = np.repeat(np.arange(len(pieces)), sizes)
+    held = np.flatnonzero(_leading(RangeHash(data, seed=3).of(at, at + gram)) == anchors[piece[:len(at)]])
+    step = max(1, (length - gram) // STRETCHES)
+    begin = (held[:, None] - np.arange(0, length - gram + 1, step)).ravel()
+    piece = np.repeat(piece[held], len(begin) // max(1, len(held)))
+    inside = (begin >= (ends - sizes)[piece]) & (begin + length - step <= ends[piece])
+    begin, piece = begin[inside], piece[inside]
+    _, same, times = np.unique(RangeHash(data, seed=10).of(begin, begin + length - step), return_inverse=True, return_counts=True)
+    found = np.zeros(len(pieces), bool)
+    found[piece[times[same] > 1]] = True
+    return found
+
+
 def repeated_windows(pieces: list[bytes], times: np.ndarray, length: int) -> list[np.ndarray]:
     """For each piece, which of its windows occur again in any piece; ``times`` counts equal pieces."""
     sizes = np.array([len(p) for p in pieces])
@@ -188,8 +220,9 @@ def _search(length: int):
         size, anchor = 0, None
 
         def search():
-            flags = repeated_windows([b for b, _ in waiting.values()], np.array([t for _, t in waiting.values()]), length)
-            keys = list(waiting)
+            near = may_share([b for b, _ in waiting.values()], np.array([k[0] for k in waiting], np.int64).view(np.uint64), length)
+            keys = [k for k, n in zip(waiting, near) if n]
+            flags = repeated_windows([waiting[k][0] for k in keys], np.array([waiting[k][1] for k in keys]), length) if keys else []
             return pa.RecordBatch.from_arrays(
                 [pa.array([k[0] for k in keys], pa.int64()), pa.array([k[1] for k in keys], pa.int64()),
                  pa.array([k[2] for k in keys], pa.int32()), pa.array([_stretches(f) for f in flags], kind)],
@@ -213,7 +246,7 @@ def _count_by_hash(pieces: DataFrame, length: int) -> DataFrame:
     """Repeated windows of pieces whose anchor has too many for one search."""
 
     def work(batches):
-        for rows, data, offsets in text_slices(batches):
+        for rows, data, offsets in text_slices(batches, limit=SLICE_BYTES):
             counts = rows.column(2).to_numpy().astype(np.int64)
             number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             at = np.repeat(offsets[:-1], counts) + number
@@ -244,7 +277,7 @@ def repeats(docs: DataFrame, length: int, doc_id: str = "doc_id", text: str = "t
     shaped = docs.select(*_row_key(docs[doc_id], docs[text]), docs[text].cast("string").alias("text"))
 
     def cut(batches):
-        for rows, data, offsets in text_slices(batches):
+        for rows, data, offsets in text_slices(batches, limit=SLICE_BYTES):
             row, start, windows, anchor, piece, folded = cut_pieces(data, offsets, length)
             row = pa.array(row)
             yield pa.RecordBatch.from_arrays(

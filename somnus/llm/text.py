@@ -18,7 +18,7 @@ from pyspark.sql.types import StructField, StructType
 
 from somnus.session import ship_package
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 
 
