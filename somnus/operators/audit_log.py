@@ -46,8 +46,8 @@ class AuditLog:
         value = self.read().agg(F.max("log_id")).first()[0]
         return int(value or 0)
 
-    def append(self, entries: DataFrame) -> DataFrame:
-        """Append entries (without log_id); returns the appended rows."""
+    def append(self, entries: DataFrame, batch_id: str | None = None) -> DataFrame:
+        """Append entries (without log_id), those of a ``batch_id`` only once; returns the appended rows."""
         last = self.last_id()
-        append_rows(number_entries(entries, last), self.path)
+        append_rows(number_entries(entries, last), self.path, batch_id)
         return self.read().where(F.col("log_id") > last)

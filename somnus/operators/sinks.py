@@ -4,8 +4,8 @@ Tables are Parquet folders addressed by path.
 
 * ``append_rows`` appends without de-duplication: each batch lands in its own
   new sub-folder of the table, whose row count is read from the Parquet
-  footers (no data is read again); an empty batch writes nothing.  Tables are
-  read with recursive file lookup.
+  footers (no data is read again); an empty batch writes nothing.  A batch with
+  an id is appended once, however often it is sent.
 * ``VersionedTable`` replaces a table atomically: every snapshot is written
   to a fresh version folder and becomes current only when Spark's commit has
   completed (``_SUCCESS`` present).  Readers always see a whole version; a
@@ -42,11 +42,17 @@ def written_rows(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
-def append_rows(df: DataFrame, path: str) -> int:
-    """Append ``df`` to the Parquet table at ``path``; returns the rows appended."""
+def append_rows(df: DataFrame, path: str, batch_id: str | None = None) -> int:
+    """Append ``df`` to the Parquet table at ``path``; returns the rows appended.
+
+    With a ``batch_id``, a batch that is in the table already isn't appended again.
+    """
+    if batch_id and any(folder.endswith(f"-{batch_id}") for folder in batch_folders(df.sparkSession, path)):
+        return 0
     if df.isEmpty():
         return 0
-    target = f"{path.rstrip('/')}/{_batch_folder()}"
+    folder = _batch_folder()
+    target = f"{path.rstrip('/')}/{folder}-{batch_id}" if batch_id else f"{path.rstrip('/')}/{folder}"
     df.write.mode("errorifexists").parquet(target)
     return written_rows(df.sparkSession, target)
 

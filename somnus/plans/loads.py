@@ -26,13 +26,14 @@ from somnus import schemas
 from somnus.functions.dates import ts_lit
 from somnus.operators.audit_log import AuditLog, MAX_ERROR_CHARS
 from somnus.operators.conform import row_violates, violations
-from somnus.operators.sinks import VersionedTable, append_rows, batch_folders, read_or_empty
+from somnus.operators.sinks import VersionedTable, append_rows, batch_folders, path_exists, read_or_empty
 from somnus.plans import checks
 from somnus.plans.deliveries import delivery_audit
 from somnus.plans.model import ClinicModel, WarehouseModel
 from somnus.plans.raw import DEFAULT_RUN_TS, raw_from_replay, raw_snapshot, replay_incremental
 from somnus.session import stored
 
+REPAIR = "-repair"  # ends the names of batches that add rows below the load mark
 AUDIT_COLUMNS = ["source_name", "file_name", "rows_ingested", "ingested_at", "status",
                  "error_message"]
 
@@ -58,17 +59,26 @@ class Warehouse:
     def current_mark(self, table: schemas.RawTable):
         """The largest loaded value of the source's mark column, or None.
 
-        Every append only adds rows above the previous mark (or, while there
+        Every load only adds rows above the previous mark (or, while there
         is none, rows of any mark), so the mark is the maximum of the newest
         batch folder that holds a value: only that folder is scanned, not the
-        table's whole history.  This assumes one writer per table.
+        table's whole history.  Repairs add rows of any mark, so their folders
+        are always read.  This assumes one writer per table.
         """
-        for folder in reversed(batch_folders(self.spark, self.raw_path(table.name))):
-            value = (self.spark.read.schema(table.raw_schema).parquet(folder)
-                     .agg(F.max(table.mark_column)).first()[0])
+        folders = batch_folders(self.spark, self.raw_path(table.name))
+        repairs = [f for f in folders if f.endswith(REPAIR)]
+
+        def largest(*paths):
+            return (self.spark.read.schema(table.raw_schema).parquet(*paths)
+                    .agg(F.max(table.mark_column)).first()[0])
+
+        found = [largest(*repairs)] if repairs else []
+        for folder in reversed([f for f in folders if f not in repairs]):
+            value = largest(folder)
             if value is not None:
-                return value
-        return None
+                found.append(value)
+                break
+        return max((v for v in found if v is not None), default=None)
 
     def read_raw(self, table: schemas.RawTable) -> DataFrame:
         if table.mark_column:
@@ -86,23 +96,23 @@ def _entry(spark, source: str, file_name: str, rows: int, at, status: str, error
 
 
 def ingest_incremental(wh: Warehouse, table: schemas.RawTable, landing: DataFrame,
-                       file_name: str, run_ts=DEFAULT_RUN_TS, on_error: str = "report") -> DataFrame:
+                       file_name: str, run_ts=DEFAULT_RUN_TS, on_error: str = "report",
+                       load_id: str | None = None) -> DataFrame:
     """Append the new rows of every delivery in ``landing``; return its audit entries.
 
     ``landing`` has the source's landing columns plus ``received_at``.  A
     failure of the whole job yields one failed entry stamped ``run_ts``; with
     ``on_error="raise"`` the entry is recorded and the error goes to the caller,
-    who can send the same deliveries again.
+    who can send the same deliveries again.  With a ``load_id`` the outcome of the
+    load rule is kept in the warehouse, so a load that is repeated after a crash
+    appends the same rows, once, whatever the mark is by then.
     """
     spark = wh.spark
     try:
-        mark = wh.current_mark(table)
-        # files are parsed once, and the load rule is applied once
-        parsed = stored(landing, f"parsed-{table.name}")
-        replayed = stored(replay_incremental(parsed, table, initial_mark=mark), f"replayed-{table.name}")
+        replayed = _replayed_once(wh, table, landing, load_id)
         # audit rows first (one per delivery, materialised), then the append
         entries = delivery_audit(replayed, table.name, F.lit(file_name)).checkpoint(eager=True)
-        append_rows(raw_from_replay(replayed, table), wh.raw_path(table.name))
+        append_rows(raw_from_replay(replayed, table), wh.raw_path(table.name), load_id)
         return entries.select(*AUDIT_COLUMNS)
     except Exception as exc:  # the failure is recorded, later sources still load
         entry = _entry(spark, table.name, file_name, 0, run_ts, "failed", _describe(exc))
@@ -112,6 +122,19 @@ def ingest_incremental(wh: Warehouse, table: schemas.RawTable, landing: DataFram
         return entry
 
 
+def _replayed_once(wh: Warehouse, table: schemas.RawTable, landing: DataFrame, load_id: str | None) -> DataFrame:
+    """The landing rows with the outcome of the load rule, written once: files are parsed once, too."""
+    outcome = f"{wh.root}/loads/{load_id}"
+    if load_id and path_exists(wh.spark, f"{outcome}/_SUCCESS"):
+        return wh.spark.read.parquet(outcome)
+    parsed = stored(landing, f"parsed-{table.name}")
+    replayed = replay_incremental(parsed, table, initial_mark=wh.current_mark(table))
+    if not load_id:
+        return stored(replayed, f"replayed-{table.name}")
+    replayed.write.mode("overwrite").parquet(outcome)  # over what a crash left of it
+    return wh.spark.read.schema(replayed.schema).parquet(outcome)
+
+
 def _describe(exc: Exception) -> str:
     return "".join(traceback.format_exception_only(type(exc), exc)).strip()
 
@@ -145,9 +168,9 @@ def refuse_violations(wh: Warehouse, landings: dict, files: dict, run_ts=DEFAULT
     return found
 
 
-def record(wh: Warehouse, entries: list) -> DataFrame:
-    """Append audit entries of one run, numbered after the existing log."""
-    return wh.log.append(reduce(DataFrame.unionByName, entries))
+def record(wh: Warehouse, entries: list, load_id: str | None = None) -> DataFrame:
+    """Append audit entries of one run, numbered after the existing log; those of a ``load_id`` once."""
+    return wh.log.append(reduce(DataFrame.unionByName, entries), load_id)
 
 
 def ingest_all_sources(wh: Warehouse, landings: dict, files: dict,
@@ -227,12 +250,16 @@ def refresh_all(wh: Warehouse, landings: dict, files: dict, as_of, run_ts) -> Da
     try:
         built = build_analytics(model, wh).collect()
         out += [("build", r["name"], r["row_count"], True) for r in built]
-        report = checks.quality_report(published(model), as_of)
-        failing = report.where(~F.col("passed")).count()
+        failing = None
     except Exception:
         out += [("build", name, 0, False)
                 for name in ClinicModel.STAGING_VIEWS + ClinicModel.ANALYTICS_TABLES]
         failing = checks.instance_count()
+    if failing is None:
+        try:
+            failing = checks.quality_report(published(model), as_of).where(~F.col("passed")).count()
+        except Exception:  # checks that can't run count as failed; the build stands
+            failing = checks.instance_count()
     out.append(("test", "all_checks", int(failing), failing == 0))
     return spark.createDataFrame(out, "stage string, item string, rows long, ok boolean")
 

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from somnus.streaming import jobs as streaming
@@ -89,3 +90,87 @@ def test_batch_sent_again_emits_nothing(spark, tmp_path):
     for batch in (rows, rows, rows.where("at = 2"), rows.limit(0)):
         arrivals.add(batch)
     assert sorted(map(tuple, arrivals.read().collect())) == [("a", 1, "first"), ("b", 1, "only")]
+
+
+def test_patient_with_equal_update_time_takes_the_later_delivery(spark, tmp_path):
+    from somnus.operators.keyed_table import KeyedTable
+    table = KeyedTable(spark, f"{tmp_path}/t", streaming.PATIENT_VERSION_SCHEMA, "patient_id", buckets=8)
+
+    def versions(*rows):  # made-up patients: id, phone, updated_at, received_at
+        time = lambda day: day and dt.datetime(2024, 1, day)
+        return spark.createDataFrame([(i, None, None, None, None, None, phone, None, True, None, time(u), time(r))
+                                      for i, phone, u, r in rows], streaming.PATIENT_VERSION_SCHEMA)
+    first = versions(*((f"p{i}", "old", 5, 6) for i in range(40)), ("q", "old", None, 6))
+    assert len(table.merge(first, streaming.merge_latest)) == 8
+    before = table.folders()
+    second = versions(("p1", "new", 5, 7), ("p1", "older", 4, 7), ("q", "new", None, 7))
+    for batch in (second, first.where("patient_id = 'p1'"), second):  # late and repeated batches change nothing
+        touched = table.merge(batch, streaming.merge_latest)
+        phones = {r["patient_id"]: r["phone"] for r in table.read().collect()}
+        assert phones == {**{f"p{i}": "old" for i in range(40)}, "p1": "new", "q": "new"}
+        assert len(touched) <= 2
+    assert sum(before[b] == folder for b, folder in table.folders().items()) >= 6
+
+
+def note_free(i, received, created):
+    return {**appt(i, received, created), "notes": None}
+
+
+def incremental(spark, tmp_path):
+    """A warehouse, and a run of the ingestion over appointment files."""
+    from somnus.plans import loads
+    wh = loads.Warehouse(spark, f"{tmp_path}/warehouse")
+
+    def run(ledger_root="state", complete=False):
+        from somnus import schemas
+        deliveries = streaming.WholeDeliveries(wh, schemas.APPOINTMENTS, "appointments", f"{tmp_path}/{ledger_root}")
+        streaming.run_stream(streaming.stream_deliveries(spark, schemas.APPOINTMENTS, f"{tmp_path}/files"), deliveries.add,
+                             f"{tmp_path}/checkpoint")
+        if complete:
+            deliveries.end()
+        loaded = sorted(r["appointment_id"] for r in wh.read_raw(schemas.APPOINTMENTS).collect())
+        log = sorted((r["ingested_at"].day, r["rows_ingested"], r["status"]) for r in wh.log.read().collect())
+        return loaded, log
+    return run
+
+
+def test_delivery_in_two_files_is_loaded_whole(spark, tmp_path):
+    run, day = incremental(spark, tmp_path), "2024-01-0{}T10:00:00".format
+    write_json(f"{tmp_path}/files/1.json", [note_free(1, day(1), day(1)), note_free(2, day(2), "2024-01-02T09:00:00")])
+    assert run() == (["a1"], [(1, 1, "success")])
+    write_json(f"{tmp_path}/files/2.json", [note_free(3, day(2), "2024-01-02T08:00:00")])
+    assert run() == (["a1"], [(1, 1, "success")])
+    write_json(f"{tmp_path}/files/3.json", [note_free(4, day(3), "2024-01-03T08:00:00")])
+    assert run() == (["a1", "a2", "a3"], [(1, 1, "success"), (2, 2, "success")])
+    for _ in range(2):
+        assert run(complete=True) == (["a1", "a2", "a3", "a4"], [(1, 1, "success"), (2, 2, "success"), (3, 1, "success")])
+    write_json(f"{tmp_path}/files/5.json", [note_free(5, day(5), "2024-01-05T08:00:00")])
+    assert run(complete=True)[0] == ["a1", "a2", "a3", "a4", "a5"]
+
+
+@pytest.mark.parametrize("moment", ["before the append", "after the append", "before the commit"])
+def test_crash_of_a_batch_loses_and_repeats_nothing(spark, tmp_path, monkeypatch, moment):
+    from somnus.plans import loads
+    run, day = incremental(spark, tmp_path), "2024-01-0{}T10:00:00".format
+    write_json(f"{tmp_path}/files/1.json", [note_free(i, day(i), f"2024-01-0{i}T09:00:00") for i in (1, 2, 3)])
+    append, write = loads.append_rows, streaming.BatchLedger.write
+
+    def broken_append(*args):  # made-up crashes
+        if moment == "after the append":
+            append(*args)
+        raise RuntimeError("crash")
+
+    def broken_write(*args):
+        raise RuntimeError("crash")
+
+    with monkeypatch.context() as m:
+        if moment == "before the commit":
+            m.setattr(streaming.BatchLedger, "write", broken_write)
+        else:
+            m.setattr(loads, "append_rows", broken_append)
+        with pytest.raises(Exception):
+            run()
+    assert streaming.BatchLedger.write is write
+    loaded, log = run(complete=True)
+    assert loaded == ["a1", "a2", "a3"]
+    assert [entry for entry in log if entry[-1] == "success"] == [(1, 1, "success"), (2, 1, "success"), (3, 1, "success")]
