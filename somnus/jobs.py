@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from somnus import schemas
 from somnus.functions.masking import PRIVILEGED_ROLES
-from somnus.plans import (audit, checks, deliveries, loads, masking, metrics, notes, patients, raw,
-                          reports, scheduling)
+from somnus.plans import (audit, checks, deliveries, extracts, loads, masking, metrics, notes, patients, raw,
+                          repair, reports, scheduling)
 from somnus.plans.model import ClinicModel, PastModel
 from somnus.plans.star import next_appointment_lead as _lead
 from somnus.session import run_folder, stored
@@ -398,6 +398,30 @@ def overbooking_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scheduling.overbooking_backtest(apply_appointment_changes(spark, tables_dir))
 
 
+# repairs and extracts ----------------------------------------------------------------------------------
+def backfill_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all deliveries, then append the rows that the load rule lost."""
+    warehouse = loads.Warehouse(spark, run_folder(spark, "backfill"))
+    landings = _landings(spark, tables_dir)
+    files = {name: f"{tables_dir}/{name}.parquet" for name in landings}
+    loads.record(warehouse, [loads.ingest_incremental(warehouse, schemas.BY_NAME[name], landing, files[name])
+                             for name, landing in landings.items()])
+    return repair.backfill_late_rows(warehouse, landings, files)
+
+
+def deidentified_study_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sleep studies for research, without patients of rare profiles."""
+    m = _model(spark, tables_dir)
+    return extracts.deidentified_study_extract(
+        m.stg_sleep_studies, latest_patients(spark, tables_dir), m.landing(schemas.CLINICS, with_delivery=False))
+
+
+def clinic_scoped_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every clinic's own rows of the analytics tables, masked for the clinic role."""
+    return extracts.clinic_scoped_extracts(published_models(_model(spark, tables_dir)),
+                                           run_folder(spark, "clinic-extracts"), DEFAULT_ROLE)
+
+
 # building blocks on their own ------------------------------------------------------------------------
 def scan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register every landing table as a view and read one back by name."""

@@ -52,6 +52,9 @@ class Warehouse:
     def analytics(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/analytics/{name}")
 
+    def quarantine(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/quarantine/{name}")
+
     @property
     def log(self) -> AuditLog:
         return AuditLog(self.spark, self.raw_path("ingestion_log"))
