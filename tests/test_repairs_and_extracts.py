@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from somnus import jobs, schemas
 from somnus.functions.masking import mask_string
-from somnus.plans import extracts, loads, repair
+from somnus.plans import extracts, loads, repair, retries
 from somnus.plans.model import ClinicModel
 
 DAY = lambda d, h=0: dt.datetime(2024, 1, d, h)
@@ -41,6 +41,26 @@ def test_lost_rows_come_back_once(spark, tmp_path):
     assert wh.log.read().where("status = 'success'").agg(F.sum("rows_ingested")).first()[0] == 6
 
 
+def test_refused_delivery_takes_its_place_when_sent_again(spark, tmp_path):
+    kind = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.PATIENTS.landing_schema) + ", received_at timestamp_ntz"
+    frame = lambda *rows: spark.createDataFrame([(i, *[None] * 9, updated, received) for i, updated, received in rows], kind)
+    second = frame(("b", DAY(2), DAY(3)), ("c", DAY(3), DAY(3)))
+    sent = frame(("a", DAY(1), DAY(2)), ("b", DAY(2), DAY(3)), ("c", DAY(3), DAY(3)), (None, DAY(3), DAY(3)),
+                 ("d", DAY(4), DAY(4)), ("e", DAY(5), DAY(5)), ("x" * 40, DAY(5), DAY(5)), ("late", DAY(3), DAY(6)))
+    told = []
+
+    def send_again(refused):
+        told.extend(sorted(r[0] for r in refused.collect()))
+        return second
+    wh = loads.Warehouse(spark, str(tmp_path))
+    assert retries.load_with_retry(wh, schemas.PATIENTS, sent, "f", send_again) == ("patients", 5, 6, 2, 4)
+    assert told == [DAY(3), DAY(5)]
+    assert sorted(r[0] for r in wh.read_raw(schemas.PATIENTS).collect()) == ["a", "b", "c", "d"]
+    log = [(r["ingested_at"], r["rows_ingested"], r["status"], bool(r["error_message"])) for r in wh.log.read().collect()]
+    assert sorted(log) == [(DAY(2), 1, "success", False), (DAY(3), 0, "failed", True), (DAY(3), 2, "success", False),
+                           (DAY(4), 1, "success", False), (DAY(5), 0, "failed", True), (DAY(6), 0, "success", False)]
+
+
 def test_no_released_profile_is_rare(spark):
     def study(i, patient, score=12.5, clinic="C1", status="completed", created=1, day=dt.date(2024, 5, 1)):
         return (i, patient, clinic, day, "psg", status, score, 88.5, DAY(created))
