@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from somnus import schemas
 from somnus.functions.masking import PRIVILEGED_ROLES
 from somnus.plans import (audit, checks, deliveries, extracts, loads, masking, metrics, notes, patients, raw,
-                          repair, reports, scheduling)
+                          repair, reports, scheduling, therapy)
 from somnus.plans.model import ClinicModel, PastModel
 from somnus.plans.star import next_appointment_lead as _lead
 from somnus.session import run_folder, stored
@@ -398,6 +398,29 @@ def overbooking_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scheduling.overbooking_backtest(apply_appointment_changes(spark, tables_dir))
 
 
+def appointment_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected appointments of each clinic in the coming quarter's weeks."""
+    return scheduling.appointment_demand_forecast(_model(spark, tables_dir).stg_appointments)
+
+
+def plan_overdue_followups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slots of the next two weeks for patients whose follow-up is overdue."""
+    return scheduling.plan_overdue_followups(care_gaps(spark, tables_dir), apply_appointment_changes(spark, tables_dir),
+                                             scheduling.read_schedules(spark, tables_dir))
+
+
+# therapy ---------------------------------------------------------------------------------------------------
+def therapy_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apnea severity before and after the start of therapy, per clinic."""
+    m = _model(spark, tables_dir)
+    return therapy.therapy_outcome(m.stg_sleep_studies, m.stg_appointments)
+
+
+def therapy_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each clinic's therapy patients keep attending."""
+    return therapy.therapy_persistence(_model(spark, tables_dir).stg_appointments)
+
+
 # repairs and extracts ----------------------------------------------------------------------------------
 def backfill_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all deliveries, then append the rows that the load rule lost."""

@@ -336,6 +336,59 @@ SELECT g.cohort_month, CAST(g.months_after AS BIGINT) AS months_after, g.cohort_
        {_rate('coalesce(a.active_patients, 0)', 'g.cohort_size')} AS retention
 FROM grid g LEFT JOIN active a USING (cohort_month, months_after)""")
 
+THERAPY_OUTCOME = _select("""
+, visits AS (
+  SELECT patient_id, appointment_date, clinic_id FROM stg_appointments
+  WHERE appointment_type = 'cpap_followup' AND status = 'completed'
+    AND patient_id IS NOT NULL AND appointment_date IS NOT NULL),
+therapy AS (
+  SELECT patient_id, appointment_date AS start, min(clinic_id) AS clinic_id FROM visits
+  GROUP BY patient_id, appointment_date
+  QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY appointment_date) = 1),
+studies AS (
+  SELECT t.clinic_id, t.start, s.patient_id, s.study_date, s.study_id, s.ahi_score,
+         CASE WHEN s.ahi_score < 5 THEN 1 WHEN s.ahi_score < 15 THEN 2 WHEN s.ahi_score < 30 THEN 3 ELSE 4 END AS band
+  FROM stg_sleep_studies s JOIN therapy t USING (patient_id)
+  WHERE s.status = 'completed' AND s.study_date IS NOT NULL AND s.ahi_score IS NOT NULL),
+before AS (
+  SELECT * FROM studies WHERE study_date <= start
+  QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY study_date DESC, study_id, ahi_score) = 1),
+after AS (
+  SELECT * FROM studies WHERE study_date > start
+  QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY study_date, study_id, ahi_score) = 1)
+SELECT b.clinic_id, ['normal', 'mild', 'moderate', 'severe'][b.band] AS severity_before, count(*) AS patients,
+       count(*) FILTER (a.band < b.band) AS improved, count(*) FILTER (a.band > b.band) AS worsened,
+       avg(b.ahi_score) AS mean_ahi_before, avg(a.ahi_score) AS mean_ahi_after
+FROM before b JOIN after a USING (patient_id) GROUP BY b.clinic_id, b.band""")
+
+# each drop-out time is compared with every patient of the clinic
+THERAPY_PERSISTENCE = _select(f"""
+, visits AS (
+  SELECT DISTINCT patient_id, appointment_date AS day FROM stg_appointments
+  WHERE status = 'completed' AND patient_id IS NOT NULL AND appointment_date < {AS_OF}),
+therapy AS (
+  SELECT patient_id, appointment_date AS start, min(clinic_id) AS clinic_id FROM stg_appointments
+  WHERE status = 'completed' AND patient_id IS NOT NULL AND appointment_date < {AS_OF}
+    AND appointment_type = 'cpap_followup'
+  GROUP BY patient_id, appointment_date
+  QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY appointment_date) = 1),
+ends AS (
+  SELECT t.patient_id, min(v.day) AS left_on FROM therapy t JOIN visits v USING (patient_id)
+  WHERE v.day >= t.start AND v.day < {AS_OF} - 180 AND NOT EXISTS (
+    SELECT 1 FROM visits n WHERE n.patient_id = v.patient_id AND n.day > v.day AND n.day <= v.day + 180)
+  GROUP BY t.patient_id),
+spans AS (
+  SELECT coalesce(t.clinic_id, '') AS clinic, t.clinic_id, e.left_on IS NOT NULL AS dropped,
+         CAST(coalesce(e.left_on, {AS_OF} - 180) - t.start AS BIGINT) AS days
+  FROM therapy t LEFT JOIN ends e USING (patient_id) WHERE t.start < {AS_OF} - 180),
+times AS (
+  SELECT d.clinic, any_value(d.clinic_id) AS clinic_id, d.days, any_value(d.dropouts) AS dropouts, count(*) AS at_risk
+  FROM (SELECT clinic, clinic_id, days, count(*) AS dropouts FROM spans WHERE dropped GROUP BY ALL) d
+  JOIN spans s ON s.clinic = d.clinic AND s.days >= d.days GROUP BY d.clinic, d.days)
+SELECT any_value(t.clinic_id) AS clinic_id, t.days, any_value(t.at_risk) AS at_risk, any_value(t.dropouts) AS dropouts,
+       product(1 - e.dropouts / e.at_risk) AS persistence
+FROM times t JOIN times e ON e.clinic = t.clinic AND e.days <= t.days GROUP BY t.clinic, t.days""")
+
 STUDY_TO_THERAPY_DAYS = _select("""
 , first_study AS (
   SELECT patient_id, min(study_date) AS first_study_date FROM stg_sleep_studies
@@ -906,6 +959,8 @@ BY_QUERY = {
     "load_summary": LOAD_SUMMARY,
     "care_episodes": CARE_EPISODES,
     "cohort_retention": COHORT_RETENTION,
+    "therapy_outcome": THERAPY_OUTCOME,
+    "therapy_persistence": THERAPY_PERSISTENCE,
     "study_to_therapy_days": STUDY_TO_THERAPY_DAYS,
     "care_pathway_funnel": CARE_PATHWAY_FUNNEL,
     "clinician_revenue": CLINICIAN_REVENUE,

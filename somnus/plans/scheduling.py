@@ -1,6 +1,6 @@
-"""Planning reports: capacity, reminders and overbooking.
+"""Planning: capacity, reminders, overbooking, expected demand and slots for overdue follow-ups.
 
-They read the current appointments, with the outcomes and dates of the booking
+Most read the current appointments, with the outcomes and dates of the booking
 system's change feed applied (``somnus.streaming.changes``), and the clinicians'
 shifts.
 """
@@ -15,6 +15,10 @@ from somnus.functions.text import lower_trim
 from somnus.sources.landing import read_table
 
 DEFAULT_AS_OF = "2024-10-01"
+DEFAULT_FORECAST_FROM = "2024-07-01"
+FORECAST_WEEKS = 13
+RECENT_WEEKS = 8
+SLOT_MINUTES = 30
 OUTCOMES = ("completed", "no_show", "cancelled")
 SHIFT_COLUMNS = ("starts_at", "ends_at", "clinic_id", "clinician_id", "status")
 
@@ -26,12 +30,24 @@ def read_schedules(spark: SparkSession, root: str) -> DataFrame:
     return shifts.withColumns({c: F.col(c).cast("timestamp_ntz") for c in times})
 
 
-def _shift_weeks(schedules: DataFrame) -> DataFrame:
-    """The current version of every valid shift, cut at the ends of weeks."""
+def _current_shifts(schedules: DataFrame) -> DataFrame:
+    """The current version of every shift that takes place."""
     latest = schedules.groupBy("shift_id").agg(
         F.max(F.struct("updated_at", "received_at", *SHIFT_COLUMNS)).alias("v")).select("v.*")
-    valid = latest.where((F.coalesce(lower_trim("status"), F.lit("")) != "cancelled") & F.col("clinician_id").isNotNull()
-                         & F.col("clinic_id").isNotNull() & (F.col("ends_at") > F.col("starts_at")))
+    return latest.where((F.coalesce(lower_trim("status"), F.lit("")) != "cancelled") & F.col("clinician_id").isNotNull()
+                        & F.col("clinic_id").isNotNull() & (F.col("ends_at") > F.col("starts_at")))
+
+
+def _covered_time(shifts: DataFrame, *period: str) -> DataFrame:
+    """Shifts with ``begins``, where each adds to what all that started before it cover, per clinician, clinic and period."""
+    earlier = (Window.partitionBy("clinic_id", "clinician_id", *period).orderBy("starts_at", "ends_at")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    return shifts.withColumn("begins", F.greatest("starts_at", F.max("ends_at").over(earlier))).where("ends_at > begins")
+
+
+def _shift_weeks(schedules: DataFrame) -> DataFrame:
+    """The current shifts, cut at the ends of weeks."""
+    valid = _current_shifts(schedules)
     last_moment = F.col("ends_at") - F.expr("INTERVAL '0.000001' SECOND")
     weeks = F.sequence(F.trunc(F.col("starts_at").cast("date"), "week"), F.trunc(last_moment.cast("date"), "week"),
                        F.expr("INTERVAL 7 DAYS"))
@@ -47,10 +63,7 @@ def clinic_capacity_utilization(stg_appointments: DataFrame, schedules: DataFram
     Overlapping shifts of a clinician at a clinic count once: each adds only
     what reaches beyond all that started before it.
     """
-    earlier = (Window.partitionBy("clinic_id", "clinician_id", "week_start").orderBy("starts_at", "ends_at")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    covered = _shift_weeks(schedules).withColumn("begins", F.greatest("starts_at", F.max("ends_at").over(earlier)))
-    available = (covered.where("ends_at > begins").groupBy("clinic_id", "week_start")
+    available = (_covered_time(_shift_weeks(schedules), "week_start").groupBy("clinic_id", "week_start")
                  .agg(F.sum(F.col("ends_at") - F.col("begins")).alias("time"))
                  .select("clinic_id", "week_start", F.lit(0).cast("long").alias("booked"),
                          F.expr("CAST(CAST(time AS INTERVAL MINUTE) AS BIGINT)").alias("available")))
@@ -106,3 +119,74 @@ def overbooking_backtest(current: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return (ruled.withColumn("extra", F.coalesce(F.expr("booked * _dropouts div _booked"), F.lit(0)).cast("long"))
             .select("clinic_id", "appointment_date", "booked", "dropouts", "extra", filled.alias("slots_filled"),
                     (F.col("dropouts") - filled).alias("slots_empty"), (F.col("extra") - filled).alias("overbooked")))
+
+
+def appointment_demand_forecast(stg_appointments: DataFrame, forecast_from=DEFAULT_FORECAST_FROM,
+                                weeks: int = FORECAST_WEEKS, recent_weeks: int = RECENT_WEEKS) -> DataFrame:
+    """Expected appointments of every clinic in each of the coming weeks.
+
+    What is booked already counts as it is.  The bookings still to come follow
+    the booking curve: the share of the recent weeks' appointments that were
+    booked as late as that, times the clinic's mean week.  ``forecast_from`` is a
+    Monday; only rows created before it are read.
+    """
+    first = date_lit(forecast_from)
+    week = F.trunc("appointment_date", "week")
+    known = (stg_appointments.where(
+        F.col("clinic_id").isNotNull() & (F.col("created_at") < first.cast("timestamp_ntz"))
+        & (F.col("appointment_date") >= F.date_sub(first, 7 * recent_weeks))
+        & (F.col("appointment_date") < F.date_add(first, 7 * weeks)))
+        .groupBy("clinic_id", week.alias("week_start"), "appointment_id")
+        .agg(F.min("created_at").cast("date").alias("booked_on")))
+    # weeks that lay between the booking and the appointment's week; below zero within that week
+    lead = F.floor((days_between("booked_on", "week_start") - 1) / 7)
+    booked = known.groupBy("clinic_id", "week_start", lead.alias("lead")).count()
+    recent = booked.where(F.col("week_start") < first)
+    means = recent.groupBy("clinic_id").agg((F.sum("count") / recent_weeks).alias("mean"))
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))).alias("ahead")
+    curve = (recent.groupBy("lead").agg(F.sum("count").alias("n")).select("lead", "n", ahead).groupBy("ahead")
+             .agg((F.sum(F.when(F.col("lead") < F.col("ahead"), F.col("n")).otherwise(0)) / F.sum("n")).alias("to_come")))
+    coming = booked.where(F.col("week_start") >= first).groupBy("clinic_id", "week_start").agg(F.sum("count").alias("booked"))
+    return (means.select("*", ahead).join(curve, "ahead")
+            .withColumn("week_start", F.date_add(first, (F.col("ahead") * 7).cast("int")))
+            .join(coming, ["clinic_id", "week_start"], "left")
+            .select("clinic_id", "week_start",
+                    (F.coalesce("booked", F.lit(0)) + F.col("mean") * F.col("to_come")).alias("predicted_appointments")))
+
+
+def _free_slots(current: DataFrame, schedules: DataFrame, as_of, days: int) -> DataFrame:
+    """Free slots of clinicians in the coming days, numbered by day and within each clinic (``turn``)."""
+    soon = lambda day: (day >= date_lit(as_of)) & (day < F.date_add(date_lit(as_of), days))
+    shifts = _current_shifts(schedules).withColumn("slot_date", F.col("starts_at").cast("date")).where(soon(F.col("slot_date")))
+    key = ["clinic_id", "clinician_id", "slot_date"]
+    present = (_covered_time(shifts, "slot_date").groupBy(*key).agg(F.sum(F.col("ends_at") - F.col("begins")).alias("time"))
+               .select(*key, F.expr("CAST(CAST(time AS INTERVAL MINUTE) AS BIGINT)").alias("minutes")))
+    taken = (current.where(soon(F.col("appointment_date"))).withColumnRenamed("appointment_date", "slot_date")
+             .groupBy(*key).agg(F.sum("duration_minutes").alias("taken")))
+    slots = F.floor((F.col("minutes") - F.coalesce("taken", F.lit(0))) / SLOT_MINUTES)
+    turn = F.row_number().over(Window.partitionBy("clinic_id").orderBy("slot_date", "slot_no", "clinician_id"))
+    return (present.join(taken, key, "left").withColumn("slots", slots).where("slots > 0")
+            .select(*key, F.explode(F.sequence(F.lit(1).cast("long"), "slots")).alias("slot_no")).withColumn("turn", turn))
+
+
+def plan_overdue_followups(gaps: DataFrame, current: DataFrame, schedules: DataFrame, as_of=DEFAULT_AS_OF,
+                           days: int = 14) -> DataFrame:
+    """A free slot at their clinic for patients whose follow-up is overdue, longest overdue first.
+
+    ``gaps`` is the result of ``care_gaps``.  Patients who have an appointment
+    ahead need none.  A clinic's patients take its slots in order until either
+    runs out.
+    """
+    standing = current.where(F.coalesce(F.col("status") != "cancelled", F.lit(True)))
+    ahead = standing.where(F.col("appointment_date") >= date_lit(as_of)).select("patient_id")
+    waiting = (gaps.where("next_appointment_date is null and clinic_id is not null")
+               .select("patient_id", "clinic_id", "days_overdue").join(ahead, "patient_id", "left_anti"))
+    # places in the queue: those of a day are few, so only counts are summed over a whole clinic
+    longer = Window.partitionBy("clinic_id").orderBy(F.desc("days_overdue")).rowsBetween(Window.unboundedPreceding, -1)
+    served = (waiting.groupBy("clinic_id", "days_overdue").count()
+              .select("clinic_id", "days_overdue", F.coalesce(F.sum("count").over(longer), F.lit(0)).alias("before")))
+    place = F.row_number().over(Window.partitionBy("clinic_id", "days_overdue").orderBy("patient_id"))
+    queue = (waiting.withColumn("place", place).join(served, ["clinic_id", "days_overdue"])
+             .withColumn("turn", F.col("before") + F.col("place")))
+    return queue.join(_free_slots(standing, schedules, as_of, days), ["clinic_id", "turn"]).select(
+        "patient_id", "clinic_id", "days_overdue", "slot_date", "clinician_id", "slot_no")
