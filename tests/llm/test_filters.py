@@ -114,19 +114,40 @@ def test_rules_hold_their_keyword():
         re.compile(rule.pattern)
 
 
-def test_exchange_counts_add_up():
-    for blocks, shards in [([5, 0, 17, 3], 4), ([1], 3), ([1000, 1, 999], 7), ([], 2)]:
-        matrix = sharding.exchange_counts(blocks, shards, seed=2)
-        assert [sum(row) for row in matrix] == blocks
-        sizes = [sum(row[s] for row in matrix) for s in range(shards)]
-        assert not blocks or max(sizes) - min(sizes) <= 1
-
-
-def test_exchange_counts_have_the_hypergeometric_mean_and_spread():
-    draws = [sharding.exchange_counts([40, 60], 4, seed=s)[0][0] for s in range(4000)]
-    variance = 40 * 0.25 * 0.75 * 60 / 99
-    assert abs(np.mean(draws) - 10) < 4 * math.sqrt(variance / 4000)
-    assert abs(np.var(draws) / variance - 1) < 0.15
+def test_exchange_counts_add_up(spark):
+    for rows, shards, parts in [([5, 0, 17, 3], 4, 2), ([1], 3, 64), ([1000, 1, 999], 7, 64), ([30] * 20, 5, 3), ([], 2, 64)]:
+        blocks = spark.createDataFrame([(b, n) for b, n in enumerate(rows) if n], "block long, rows long")
+        matrix = {r["block"]: r["sent"] for r in sharding.exchange_counts(blocks, len(rows), shards, 2, parts).collect()}
+        assert {b: sum(sent) for b, sent in matrix.items()} == {b: n for b, n in enumerate(rows) if n}
+        sizes = [sum(sent[s] for sent in matrix.values()) for s in range(shards)]
+        assert all(n >= 0 for sent in matrix.values() for n in sent) and max(sizes) - min(sizes) <= 1
+
+
+def test_draws_follow_the_hypergeometric_distribution(spark):
+    def drawn(good, bad, picks, n):
+        numbers = [F.lit(v).cast("long") for v in (good, bad, picks)]
+        return [r[0] for r in spark.range(n).select(sharding.hypergeometric(*numbers, F.xxhash64("id"))).collect()]
+    for good, bad, picks in [(4, 6, 5), (25, 75, 40), (3, 0, 2), (0, 5, 2), (7, 2, 8)]:
+        n, found = 20_000, collections.Counter(drawn(good, bad, picks, 20_000))
+        for k in range(picks + 1):
+            share = math.comb(good, k) * math.comb(bad, picks - k) / math.comb(good + bad, picks)
+            assert abs(found[k] / n - share) <= 4.5 * math.sqrt(share * (1 - share) / n)
+    good, bad, picks = 2 * 10 ** 9, 3 * 10 ** 9, 10 ** 6
+    large, variance = drawn(good, bad, picks, 300), picks * 0.4 * 0.6
+    assert abs(np.mean(large) - 0.4 * picks) < 4 * math.sqrt(variance / 300)
+    assert abs(np.var(large) / variance - 1) < 0.35
+
+
+def test_counts_of_each_part_spread_like_those_of_a_shuffle(spark):
+    parts = F.expr("array(struct(0L as block, 15L as rows), struct(1L as block, 25L as rows), struct(2L as block, 60L as rows))")
+    room = F.expr("array(25L, 25L, 25L, 25L)")
+    dealt = [r[0] for r in spark.range(4000).select(sharding.deal(parts, room, F.xxhash64("id"))).collect()]
+    for part, rows in enumerate((15, 25, 60)):
+        variance = rows * 0.25 * 0.75 * (100 - rows) / 99
+        for shard in range(4):
+            counts = [d[part]["sent"][shard] for d in dealt]
+            assert abs(np.mean(counts) - rows / 4) < 4.5 * math.sqrt(variance / 4000)
+            assert abs(np.var(counts) / variance - 1) < 0.15
 
 
 def test_shards_are_even_and_gapless(spark):
