@@ -1,13 +1,15 @@
 """Near duplicates by SimHash fingerprints that differ in few bits.
 
-Two fingerprints within the radius agree on at least two of ``radius`` + 2 bands
-of bits, so every pair to link meets in the bucket of two bands.  Buckets are
-compared bit-sliced: the fingerprints stand as 64 bit planes, and one pass over
-the planes updates the distances of 64 pairs per machine word in carry-save
-counters.  A word is abandoned once all its pairs are beyond the radius.  Pairs
-that are linked already aren't compared again, so a bucket yields fewer links
-than it has fingerprints.  Very large buckets are cut into tiles that meet two
-by two in tasks of their own.
+Two fingerprints within the radius agree on at least k of ``radius`` + k bands of
+bits, so every pair to link meets in the bucket of k bands.  k grows with the
+number of fingerprints: more bands agree on more bits, which keeps buckets small.
+
+Buckets are compared bit-sliced: the fingerprints stand as 64 bit planes, and one
+pass over the planes updates the distances of 64 pairs per machine word in
+carry-save counters.  A word is abandoned once all its pairs are beyond the
+radius.  Pairs that are linked already aren't compared again, so a bucket yields
+fewer links than it has fingerprints.  Very large buckets are cut into tiles that
+meet two by two in tasks of their own.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from somnus.operators.graph import linked_components
 from somnus.session import checkpoint_root, ship_package
 
 TILE = 4096          # fingerprints of a bucket that one task compares with each other
+BUCKET = 512         # evenly spread fingerprints that share a key, at most
 ROWS_AT_ONCE = 1 << 18
 _FULL = np.uint64(2**64 - 1)
 
@@ -195,12 +198,23 @@ def _compare(rows: DataFrame, radius: int, tile: int | None) -> DataFrame:
             .mapInArrow(work, "a long, b long, key long, block long"))
 
 
-def links(prints: DataFrame, radius: int, tile: int = TILE) -> DataFrame:
-    """Links (a, b) that connect all distinct fingerprints (column ``print``) within ``radius`` bits, directly or not."""
-    bands = radius + 2
+def band_masks(fingerprints: int, radius: int, bucket: int = BUCKET) -> list[int]:
+    """Bits of each key, so that two fingerprints within the radius share a key and few others do.
+
+    Takes the fewest bands a key whose bits tell evenly spread fingerprints apart
+    into buckets of at most ``bucket``.
+    """
+    agree = 2
+    while fingerprints > bucket << 64 * agree // (radius + agree):
+        agree += 1
+    bands = radius + agree
     edges = [64 * i // bands for i in range(bands + 1)]
-    masks = [sum(((1 << edges[i + 1]) - (1 << edges[i])) for i in pair) for pair in combinations(range(bands), 2)]
-    signed = [m - 2**64 if m >= 2**63 else m for m in masks]
+    return [sum((1 << edges[i + 1]) - (1 << edges[i]) for i in chosen) for chosen in combinations(range(bands), agree)]
+
+
+def links(prints: DataFrame, radius: int, tile: int = TILE, bucket: int = BUCKET) -> DataFrame:
+    """Links (a, b) that connect all distinct fingerprints (column ``print``) within ``radius`` bits, directly or not."""
+    signed = [m - 2**64 if m >= 2**63 else m for m in band_masks(prints.count(), radius, bucket)]
     rows = prints.select("print", F.explode(F.array(*[
         F.xxhash64(F.lit(k), F.col("print").bitwiseAND(F.lit(m).cast("long"))) for k, m in enumerate(signed)])).alias("key"))
     found = _compare(rows, radius, tile).checkpoint()

@@ -98,8 +98,20 @@ def around(seed, centres, each, flips):
     return sorted(found)
 
 
-@pytest.mark.parametrize("radius, tile", [(4, 4096), (4, 16), (1, 4096), (7, 32)])
-def test_links_connect_what_all_pairs_connect(spark, radius, tile):
+def test_keys_of_large_corpora_are_wide_and_miss_no_pair():
+    draw = random.Random(3)
+    for count, radius in [(100, 4), (10 ** 9, 4), (5 * 10 ** 10, 4), (10 ** 10, 2)]:
+        masks = simhash.band_masks(count, radius)
+        assert sum(count / 2 ** m.bit_count() for m in masks) / len(masks) <= 2 * simhash.BUCKET
+        for _ in range(2000):
+            differing = sum(1 << b for b in draw.sample(range(64), radius))
+            assert any(m & differing == 0 for m in masks)
+
+
+@pytest.mark.parametrize("radius, tile, size", [(4, 4096, 0), (4, 16, 0), (1, 4096, 0), (7, 32, 0), (4, 16, 5 * 10 ** 10)])
+def test_links_connect_what_all_pairs_connect(spark, monkeypatch, radius, tile, size):
+    masks = simhash.band_masks  # keys as for a corpus of that size
+    monkeypatch.setattr(simhash, "band_masks", lambda count, *others: masks(max(count, size), *others))
     prints = around(radius, 12, 14, radius + 1) + around(9, 80, 1, 0) + [0, 2**64 - 1, 1]
     signed = [p - 2**64 if p >= 2**63 else p for p in prints]
     rows = spark.createDataFrame([(p,) for p in signed], "print long").repartition(3)
