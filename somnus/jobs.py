@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from somnus import schemas
 from somnus.functions.masking import PRIVILEGED_ROLES
-from somnus.plans import (audit, checks, deliveries, extracts, loads, masking, metrics, notes, patients, raw,
+from somnus.plans import (audit, checks, deliveries, drift, extracts, loads, masking, metrics, notes, patients, raw,
                           repair, reports, scheduling, therapy)
 from somnus.plans.model import ClinicModel, PastModel
 from somnus.plans.star import next_appointment_lead as _lead
@@ -409,6 +409,11 @@ def plan_overdue_followups(spark: SparkSession, tables_dir: str) -> DataFrame:
                                              scheduling.read_schedules(spark, tables_dir))
 
 
+def source_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the delivered columns change from month to month."""
+    return drift.source_drift_report(_landings(spark, tables_dir))
+
+
 # therapy ---------------------------------------------------------------------------------------------------
 def therapy_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apnea severity before and after the start of therapy, per clinic."""

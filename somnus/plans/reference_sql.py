@@ -336,6 +336,29 @@ SELECT g.cohort_month, CAST(g.months_after AS BIGINT) AS months_after, g.cohort_
        {_rate('coalesce(a.active_patients, 0)', 'g.cohort_size')} AS retention
 FROM grid g LEFT JOIN active a USING (cohort_month, months_after)""")
 
+def _drift(source: str, column: str, kind: str, coded: bool) -> str:
+    nan = f" OR isnan({column})" if kind == "double" else ""
+    head = f"""SELECT '{source}' AS source_name, '{column}' AS column_name, m.month, m.n,
+  (SELECT count(*) FROM {source} s WHERE date_trunc('month', received_at) = m.month AND ({column} IS NULL{nan})) AS nulls"""
+    months = f"""(SELECT month, n, lag(month) OVER (ORDER BY month) AS before, lag(n) OVER (ORDER BY month) AS n_before
+  FROM (SELECT CAST(date_trunc('month', received_at) AS DATE) AS month, count(*) AS n FROM {source} GROUP BY 1))"""
+    if not coded:
+        return f"{head}, CAST(NULL AS BIGINT) AS new_values, CAST(NULL AS DOUBLE) AS distance FROM {months} m"
+    counts = f"(SELECT CAST(date_trunc('month', received_at) AS DATE) AS month, {column} AS value, count(*) AS n FROM {source} GROUP BY ALL)"
+    return f"""{head}, d.new_values, d.distance FROM {months} m LEFT JOIN (
+  SELECT m.month, count(*) FILTER (v.value IS NOT NULL AND v.first = m.month) AS new_values,
+         round(sum(abs(coalesce(a.n, 0) / m.n - coalesce(b.n, 0) / m.n_before)) / 2, 6) AS distance
+  FROM {months} m CROSS JOIN (SELECT value, min(month) AS first FROM {counts} GROUP BY value) v
+  LEFT JOIN {counts} a ON a.month = m.month AND a.value IS NOT DISTINCT FROM v.value
+  LEFT JOIN {counts} b ON b.month = m.before AND b.value IS NOT DISTINCT FROM v.value
+  WHERE m.before IS NOT NULL GROUP BY m.month) d ON d.month = m.month"""
+
+
+SOURCE_DRIFT_REPORT = " UNION ALL ".join(
+    _drift(t.name, f.name, f.dataType.typeName(),
+           f.name in ("gender", "clinic_id", "appointment_type", "study_type", "note_type", "status"))
+    for t in schemas.INCREMENTAL_SOURCES for f in t.landing_schema)
+
 THERAPY_OUTCOME = _select("""
 , visits AS (
   SELECT patient_id, appointment_date, clinic_id FROM stg_appointments
@@ -959,6 +982,7 @@ BY_QUERY = {
     "load_summary": LOAD_SUMMARY,
     "care_episodes": CARE_EPISODES,
     "cohort_retention": COHORT_RETENTION,
+    "source_drift_report": SOURCE_DRIFT_REPORT,
     "therapy_outcome": THERAPY_OUTCOME,
     "therapy_persistence": THERAPY_PERSISTENCE,
     "study_to_therapy_days": STUDY_TO_THERAPY_DAYS,
