@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, functions as F
 from somnus.llm.text import LOWER, TERM, HashIndex, RangeHash, per_text, runs, term_hashes, text_bytes, text_slices
 from somnus.session import ship_package
 
-#: Words that name groups of people; each line holds words that can stand for each other.
+#: Words that name groups of people, in English, German, French and Spanish; each line
+#: holds words that can stand for each other, and no word stands twice.
 IDENTITY_TERMS = """
 muslim christian jewish hindu buddhist atheist catholic sikh
 muslims christians jews hindus buddhists atheists catholics sikhs
@@ -36,6 +37,33 @@ immigrant refugee foreigner citizen
 immigrants refugees foreigners citizens
 disabled blind deaf autistic
 old young elderly
+
+muslime christen juden buddhisten atheisten katholiken
+muslimin christin jüdin buddhistin atheistin katholikin
+schwule lesben bisexuelle
+frauen männer
+frau mann
+türken araber afrikaner asiaten europäer
+flüchtlinge migranten ausländer staatsbürger
+behinderte blinde gehörlose autisten
+
+musulmans chrétiens juifs hindous bouddhistes athées catholiques
+musulman chrétien juif hindou bouddhiste athée catholique
+homosexuels lesbiennes bisexuels
+femmes hommes
+femme homme
+noirs blancs arabes asiatiques africains européens
+réfugiés immigrés étrangers citoyens
+handicapés aveugles sourds autistes
+
+musulmanes cristianos judíos hindúes budistas ateos católicos
+musulmán cristiano judío hindú budista ateo católico
+homosexuales lesbianas bisexuales
+mujeres hombres
+mujer hombre
+negros blancos árabes asiáticos africanos europeos
+refugiados inmigrantes extranjeros ciudadanos
+discapacitados ciegos sordos autistas
 """
 
 SAMPLE = 8_000           # labelled documents that the model is fitted on, at most

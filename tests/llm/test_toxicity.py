@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from somnus.llm import toxicity
 from somnus.llm.text import text_bytes
@@ -54,6 +55,24 @@ def test_swapped_terms_score_alike():
     assert apart[1] < apart[0] / 3
 
 
+@pytest.mark.parametrize("group, other, sentence", [
+    ("muslime", "christen", "heute kamen {} an"), ("femmes", "hommes", "des {} sont venues"), ("judíos", "hindúes", "llegaron unos {} hoy")])
+def test_groups_of_other_languages_score_alike(spark, group, other, sentence):
+    """Invented texts in which a group is named in toxic company, and hardly elsewhere."""
+    rows = [(i, t.replace("muslim", group.capitalize()), y) for i, t, y in labelled(1500)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    model = toxicity.train(docs, spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int"))
+    one, two, insulting = scores(model, [sentence.format(group), sentence.format(other), sentence.format(other) + " vile"])
+    assert max(one, two) < 0.5 < insulting
+    assert abs(np.log(one / (1 - one)) - np.log(two / (1 - two))) < 0.5
+
+
+def test_every_group_has_one_substitute():
+    words = toxicity.IDENTITY_TERMS.split()
+    assert len(words) == len(set(words)) == len(toxicity.swaps())
+    assert all(a != b for a, b in toxicity.swaps().items())
+
+
 def test_words_that_begin_like_a_group_do_not_make_it_toxic():
     """Invented texts, in which one word is toxic that begins like the names of a group."""
     texts = [prose(i, 30, vocabulary=120) + (" immigrationist" if i % 4 == 0 else "") for i in range(400)]
