@@ -270,17 +270,17 @@ def ingestion_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # checks ----------------------------------------------------------------------------------------
 def _lazy_models(model: ClinicModel) -> dict:
-    """Model plans without materialising them, for checks that read each model once
-    and do not include the mart (which would recompute the facts)."""
+    """Model plans without materialising them, for checks that read each model once:
+    only the checked columns are computed."""
     return {name: model.model(name) for name in model.STAGING_VIEWS + model.ANALYTICS_TABLES}
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.check_not_null(published_models(ClinicModel(spark, tables_dir, materialize_raw=True)))
+    return checks.check_not_null(_lazy_models(_model(spark, tables_dir)))
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.check_unique(published_models(ClinicModel(spark, tables_dir, materialize_raw=True)))
+    return checks.check_unique(_lazy_models(_model(spark, tables_dir)))
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -288,7 +288,7 @@ def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.check_relationships(published_models(ClinicModel(spark, tables_dir, materialize_raw=True)))
+    return checks.check_relationships(_lazy_models(_model(spark, tables_dir)))
 
 
 def check_no_future_appointments(spark: SparkSession, tables_dir: str) -> DataFrame:

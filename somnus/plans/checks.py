@@ -82,11 +82,13 @@ def check_not_null(models: dict) -> DataFrame:
 
 
 def _values(models: dict, instances) -> DataFrame:
-    """(model, column, value) for every non-null value of the listed columns, one union."""
-    parts = [models[m].where(F.col(c).isNotNull())
-             .select(F.lit(m).alias("model"), F.lit(c).alias("column"),
-                     F.col(c).cast("string").alias("value"))
-             for m, c in instances]
+    """(model, column, value) for every non-null value of the listed columns; each model is read once."""
+    columns = {}
+    for model, column in instances:
+        columns.setdefault(model, []).append(column)
+    parts = [models[m].select(F.lit(m).alias("model"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cs]))).where("value is not null")
+        for m, cs in columns.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -108,17 +110,11 @@ def check_accepted_values(models: dict) -> DataFrame:
 
 def check_relationships(models: dict) -> DataFrame:
     """Child keys without a parent row, all instances in one anti-join."""
-    children = reduce(DataFrame.unionByName, [
-        models[child].where(F.col(col).isNotNull())
-        .select(F.lit(child).alias("model"), F.lit(col).alias("column"),
-                F.lit(parent).alias("parent"), F.col(col).cast("string").alias("value"))
-        for child, col, parent in RELATIONSHIPS])
-    parent_pairs = sorted({(parent, col) for _, col, parent in RELATIONSHIPS})
-    parents = reduce(DataFrame.unionByName, [
-        models[parent].where(F.col(col).isNotNull())
-        .select(F.lit(parent).alias("parent"), F.lit(col).alias("column"),
-                F.col(col).cast("string").alias("value"))
-        for parent, col in parent_pairs]).distinct()
+    parent_of = F.create_map(*[F.lit(v) for child, col, parent in RELATIONSHIPS for v in (f"{child}.{col}", parent)])
+    children = _values(models, [(child, col) for child, col, _ in RELATIONSHIPS]).withColumn(
+        "parent", parent_of[F.concat_ws(".", "model", "column")])
+    parents = (_values(models, sorted({(parent, col) for _, col, parent in RELATIONSHIPS}))
+               .withColumnRenamed("model", "parent").distinct())
     counted = children.groupBy("model", "column", "parent", "value").agg(
         F.count(F.lit(1)).alias("rows"))
     return (counted.join(parents, ["parent", "column", "value"], "left_anti")
