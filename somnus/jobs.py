@@ -387,6 +387,15 @@ def apply_appointment_changes(spark: SparkSession, tables_dir: str) -> DataFrame
     return changes.current_appointments(staged, ledger)
 
 
+def stream_unanswered_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reminders that no patient answered within a day, with the change feed taken in as a stream."""
+    from somnus.streaming import reminders
+    ledger = reminders.stream_unanswered_reminders(
+        spark, reminders.appointment_change_feed(tables_dir), stored(_model(spark, tables_dir).stg_appointments, "visits"),
+        run_folder(spark, "unanswered-reminders"))
+    return ledger.read("unanswered", reminders.UNANSWERED_SCHEMA)
+
+
 def reminder_timing_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcomes of appointments by days from the last reminder to the visit."""
     return scheduling.reminder_timing_effect(apply_appointment_changes(spark, tables_dir),
