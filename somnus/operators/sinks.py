@@ -6,6 +6,8 @@ Tables are Parquet folders addressed by path.
   new sub-folder of the table, whose row count is read from the Parquet
   footers (no data is read again); an empty batch writes nothing.  A batch with
   an id is appended once, however often it is sent.
+* A rewrite (``operators.compaction``) puts the rows of neighbouring batches into
+  a folder of its own, which takes their place for readers once it is verified.
 * ``VersionedTable`` replaces a table atomically: every snapshot is written
   to a fresh version folder and becomes current only when Spark's commit has
   completed (``_SUCCESS`` present).  Readers always see a whole version; a
@@ -47,7 +49,7 @@ def append_rows(df: DataFrame, path: str, batch_id: str | None = None) -> int:
 
     With a ``batch_id``, a batch that is in the table already isn't appended again.
     """
-    if batch_id and any(folder.endswith(f"-{batch_id}") for folder in batch_folders(df.sparkSession, path)):
+    if batch_id and any(name.endswith(f"-{batch_id}") for name in _committed(df.sparkSession, path)):
         return 0
     if df.isEmpty():
         return 0
@@ -57,15 +59,35 @@ def append_rows(df: DataFrame, path: str, batch_id: str | None = None) -> int:
     return written_rows(df.sparkSession, target)
 
 
-def batch_folders(spark: SparkSession, path: str) -> list:
-    """Committed batch folders of an appended table, oldest first."""
+REWRITE, VERIFIED = "rewrite-", "_VERIFIED"
+
+
+def _committed(spark: SparkSession, path: str) -> dict:
+    """{folder: (first, last, written)} of every batch and verified rewrite, as times of writing."""
     fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(hpath)
-             if s.getPath().getName().startswith("batch-")
-             and fs.exists(s.getPath().suffix("/_SUCCESS"))]
-    return [f"{path.rstrip('/')}/{n}" for n in sorted(names)]
+    found = {}
+    for status in fs.listStatus(hpath) if fs.exists(hpath) else []:
+        name = status.getPath().getName()
+        marker = {"batch": "/_SUCCESS", "rewrite": f"/{VERIFIED}"}.get(name.split("-")[0])
+        if marker and fs.exists(status.getPath().suffix(marker)):
+            times = name.split("-")[1:4]
+            found[name] = tuple(times) if name.startswith(REWRITE) else (times[0],) * 3
+    return found
+
+
+def batch_folders(spark: SparkSession, path: str) -> list:
+    """Committed folders with the rows of an appended table, oldest first; without those a rewrite replaces."""
+    found = _committed(spark, path)
+    rewrites = [span for name, span in found.items() if name.startswith(REWRITE)]
+    replaced = {name for name, (first, last, written) in found.items()
+                if any(f <= first and last <= l and w > written for f, l, w in rewrites)}
+    return [f"{path.rstrip('/')}/{name}" for name in sorted(set(found) - replaced, key=lambda n: (found[n], n))]
+
+
+def replaced_folders(spark: SparkSession, path: str) -> list:
+    """Folders that no reader needs any more, for the storage's retention to remove."""
+    current = set(batch_folders(spark, path))
+    return sorted({f"{path.rstrip('/')}/{name}" for name in _committed(spark, path)} - current)
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -26,6 +26,7 @@ from somnus import schemas
 from somnus.functions.dates import ts_lit
 from somnus.operators.audit_log import AuditLog, MAX_ERROR_CHARS
 from somnus.operators.conform import row_violates, violations
+from somnus.operators.erased import ErasedIds
 from somnus.operators.sinks import VersionedTable, append_rows, batch_folders, path_exists, read_or_empty
 from somnus.plans import checks
 from somnus.plans.deliveries import delivery_audit
@@ -55,6 +56,11 @@ class Warehouse:
     def quarantine(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/quarantine/{name}")
 
+    @property
+    def erased(self) -> ErasedIds:
+        """The patients whose rows no load may bring back."""
+        return ErasedIds(self.spark, f"{self.root}/erased_ids")
+
     @property
     def log(self) -> AuditLog:
         return AuditLog(self.spark, self.raw_path("ingestion_log"))
@@ -112,7 +118,7 @@ def ingest_incremental(wh: Warehouse, table: schemas.RawTable, landing: DataFram
     """
     spark = wh.spark
     try:
-        replayed = _replayed_once(wh, table, landing, load_id)
+        replayed = wh.erased.not_kept(_replayed_once(wh, table, landing, load_id), table)
         # audit rows first (one per delivery, materialised), then the append
         entries = delivery_audit(replayed, table.name, F.lit(file_name)).checkpoint(eager=True)
         append_rows(raw_from_replay(replayed, table), wh.raw_path(table.name), load_id)
@@ -151,7 +157,7 @@ def load_snapshot(wh: Warehouse, table: schemas.RawTable, landing: DataFrame, fi
         if landing.where(row_violates(table, cols)).limit(1).count() > 0:
             raise ValueError(f"{table.name} snapshot breaks a not-null or length rule; "
                              "the previous table is kept")
-        rows = wh.snapshot(table.name).replace(raw_snapshot(landing, table, run_ts))
+        rows = wh.snapshot(table.name).replace(raw_snapshot(wh.erased.without(landing, table), table, run_ts))
         return _entry(spark, table.name, file_name, rows, run_ts, "success")
     except Exception as exc:
         return _entry(spark, table.name, file_name, 0, run_ts, "failed", _describe(exc))
