@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from somnus.functions.clinical import SEVERE, SEVERITY_BANDS
 from somnus.functions.dates import date_lit
+from somnus.session import stored
 
 TRAIN_BEFORE = "2024-07-01"
 SCORE_UNTIL = "2024-09-30"
@@ -74,7 +75,8 @@ def no_show_cases(stg_appointments: DataFrame, latest_patients: DataFrame) -> Da
 
 def no_show_model(stg_appointments: DataFrame, latest_patients: DataFrame,
                   train_before=TRAIN_BEFORE, score_until=SCORE_UNTIL) -> DataFrame:
-    cases = no_show_cases(stg_appointments, latest_patients)
+    # every step of the pipeline reads the cases again
+    cases = stored(no_show_cases(stg_appointments, latest_patients), "no-show-cases")
     train = cases.where(F.col("appointment_date") < date_lit(train_before))
     score = cases.where(F.col("appointment_date").between(date_lit(train_before),
                                                           date_lit(score_until)))
