@@ -441,7 +441,7 @@ def backfill_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse = loads.Warehouse(spark, run_folder(spark, "backfill"))
     landings = _landings(spark, tables_dir)
     files = {name: f"{tables_dir}/{name}.parquet" for name in landings}
-    loads.record(warehouse, [loads.ingest_incremental(warehouse, schemas.BY_NAME[name], landing, files[name])
+    loads.record(warehouse, [loads.ingest_incremental(warehouse, schemas.BY_NAME[name], landing, files[name], parse_once=False)
                              for name, landing in landings.items()])
     return repair.backfill_late_rows(warehouse, landings, files)
 
