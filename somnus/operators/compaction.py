@@ -61,11 +61,13 @@ def _in_files(placed: DataFrame, stamp: str, max_rows: int) -> DataFrame:
 
 
 def rewrite(spark: SparkSession, path: str, schema: StructType, stamp: str, folders: list, max_rows: int = MAX_ROWS,
-            keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+            keep: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Put the rows of neighbouring ``folders`` that ``keep`` leaves into new files, in place of the old ones."""
-    kept = keep(spark.read.schema(schema).parquet(*folders).select(
+    kept = spark.read.schema(schema).parquet(*folders).select(
         "*", F.col("_metadata.file_path").alias("_file"),
-        F.expr(f"_metadata.row_index div {max(1, max_rows // BLOCKS_PER_FILE)}").alias("_block")))
+        F.expr(f"_metadata.row_index div {max(1, max_rows // BLOCKS_PER_FILE)}").alias("_block"))
+    if keep:
+        kept = stored(keep(kept), "kept")  # counted, placed and compared below, but chosen once
     spans = [_committed(spark, path)[folder.rsplit("/", 1)[1]] for folder in folders]
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     # the end of a name tells what its batches hold, see ``Warehouse.current_mark``

@@ -2,7 +2,11 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F, types as T
+
+from somnus.operators import compaction
 from somnus.operators.incremental import replay_deliveries
+from somnus.operators.sinks import append_rows, batch_folders, read_table
 from somnus.plans import models
 
 
@@ -33,3 +37,13 @@ def test_no_show_cases_are_built_once(spark):
     scored = models.no_show_model(visits, people)
     assert scored.count() == sum(1 for i in range(80) if i % 60 >= 30)
     assert "Exchange" not in plan(scored)
+
+
+def test_rows_of_a_rewrite_are_chosen_once(spark, tmp_path):
+    path, schema = f"{tmp_path}/t", T.StructType().add("id", "long").add("at", "timestamp_ntz")
+    rows = spark.range(2000).select("id", F.lit("2024-01-01").cast("timestamp_ntz").alias("at"))
+    append_rows(rows, path)
+    # a choice that differs each time it is made would not match its own copy
+    differs = F.udf(lambda: __import__("random").random() < 0.5, "boolean").asNondeterministic()
+    compaction.rewrite(spark, path, schema, "at", batch_folders(spark, path), keep=lambda found: found.where(differs()))
+    assert 0 < read_table(spark, path, schema).count() < 2000
