@@ -2,12 +2,14 @@
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import functions as F, types as T
 
 from somnus.operators import compaction
 from somnus.operators.incremental import replay_deliveries
 from somnus.operators.sinks import append_rows, batch_folders, read_table
 from somnus.plans import models
+from somnus.sources import workbooks
 
 
 def plan(df) -> str:
@@ -47,3 +49,9 @@ def test_rows_of_a_rewrite_are_chosen_once(spark, tmp_path):
     differs = F.udf(lambda: __import__("random").random() < 0.5, "boolean").asNondeterministic()
     compaction.rewrite(spark, path, schema, "at", batch_folders(spark, path), keep=lambda found: found.where(differs()))
     assert 0 < read_table(spark, path, schema).count() < 2000
+
+
+def test_each_workbook_leaves_the_decoder_by_itself(monkeypatch):
+    monkeypatch.setattr(workbooks, "read_sheet_rows", lambda content, sheet: [["id"], [content.decode()]])
+    files = pd.DataFrame({"path": ["a", "b"], "content": [b"1", b"2"]})
+    assert [frame["id"].tolist() for frame in workbooks._decoder(["id"], "Billing")(iter([files]))] == [["1"], ["2"]]
