@@ -16,7 +16,7 @@ from somnus.llm import decontamination, packing, quality, repeats, simhash
 from somnus.session import run_folder
 
 SHINGLE_WORDS, MAX_BITS = 4, 4
-REPEAT_BYTES = 400
+REPEAT_BYTES = 200  # nearly every passage of over 50 words is longer
 WINDOW_TOKENS = 2048
 
 

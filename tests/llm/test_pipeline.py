@@ -46,3 +46,12 @@ def test_each_stage_decides_as_stated(spark, tmp_path):
         pieces = sorted((p["start"], p["ids"]) for p in kept[4] if p["doc_id"] == r["doc_id"])
         assert np.frombuffer(b"".join(ids for _, ids in pieces), "<u4").tolist() == [
             *tokenizer.encode(r["text"], add_special_tokens=False).ids, 1]
+
+
+def test_passage_of_over_fifty_words_goes_from_all_its_documents(spark, tmp_path):
+    passage = prose(77, 52, vocabulary=3000)  # made up, as all texts here
+    assert len(passage) < 400
+    text = {1: f"{prose(1, 90)} {passage} {prose(2, 60)}", 2: f"{prose(3, 70)} {passage} {prose(4, 80)}", 3: prose(5, 150)}
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in text.items()], "doc_id long, text string, n_chars long")
+    left = {r["doc_id"]: r["text"] for r in corpus_pipeline.without_repeats(spark, docs, str(tmp_path)).collect()}
+    assert all(passage[5:-5] not in left[i] and len(left[i]) < len(text[i]) - 200 for i in (1, 2)) and left[3] == text[3]
