@@ -5,12 +5,16 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import functions as F, types as T
 
+from somnus import schemas
 from somnus.operators import compaction
 from somnus.operators.incremental import replay_deliveries
 from somnus.operators.sinks import append_rows, batch_folders, read_table
-from somnus.plans import models
+from somnus.plans import model, models
+from somnus.plans.loads import Warehouse, load_snapshot
 from somnus.sources import workbooks
 
+from tests.test_sources_and_sinks import _xlsx
+
 
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -55,3 +59,16 @@ def test_each_workbook_leaves_the_decoder_by_itself(monkeypatch):
     monkeypatch.setattr(workbooks, "read_sheet_rows", lambda content, sheet: [["id"], [content.decode()]])
     files = pd.DataFrame({"path": ["a", "b"], "content": [b"1", b"2"]})
     assert [frame["id"].tolist() for frame in workbooks._decoder(["id"], "Billing")(iter([files]))] == [["1"], ["2"]]
+
+
+def test_a_sheet_is_read_without_a_tree_of_its_cells(monkeypatch):
+    trees, build = [], workbooks.ET.fromstring
+
+    def recorded(text):
+        trees.append(build(text))
+        return trees[-1]
+
+    monkeypatch.setattr(workbooks.ET, "fromstring", recorded)
+    book = _xlsx({"Billing": [["billing_id", "amount"], ["b1", 1.5], ["b2", 2]]})
+    assert workbooks.read_sheet_rows(book, "Billing") == [["billing_id", "amount"], ["b1", "1.5"], ["b2", "2.0"]]
+    assert not any(tree.tag.endswith("worksheet") for tree in trees)
