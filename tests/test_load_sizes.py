@@ -72,3 +72,17 @@ def test_a_sheet_is_read_without_a_tree_of_its_cells(monkeypatch):
     book = _xlsx({"Billing": [["billing_id", "amount"], ["b1", 1.5], ["b2", 2]]})
     assert workbooks.read_sheet_rows(book, "Billing") == [["billing_id", "amount"], ["b1", "1.5"], ["b2", "2.0"]]
     assert not any(tree.tag.endswith("worksheet") for tree in trees)
+
+
+def test_a_snapshot_is_parsed_once(spark, tmp_path):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def parse(frames):
+        for frame in frames:
+            parsed.add(len(frame))
+            yield frame
+
+    clinics = spark.createDataFrame([("C1", "One", "Town", "X"), ("C2", "Two", "Town", "X")], schemas.CLINICS.landing_schema)
+    wh = Warehouse(spark, str(tmp_path))
+    entry = load_snapshot(wh, schemas.CLINICS, clinics.mapInPandas(parse, clinics.schema), "clinics").first()
+    assert (entry["status"], entry["rows_ingested"], parsed.value) == ("success", 2, 2)
