@@ -300,7 +300,7 @@ def check_rates_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.quality_report(published_models(ClinicModel(spark, tables_dir, materialize_raw=True)))
+    return checks.quality_report(published_models(ClinicModel(spark, tables_dir, store_marks=True)))
 
 
 # publishing --------------------------------------------------------------------------------------
@@ -308,7 +308,7 @@ def build_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish staging views and rebuild the analytics tables in a fresh warehouse folder."""
     from somnus.plans.loads import Warehouse, build_analytics as build
     wh = Warehouse(spark, run_folder(spark, "build-analytics"))
-    return build(ClinicModel(spark, tables_dir, materialize_raw=True), wh)
+    return build(ClinicModel(spark, tables_dir, store_marks=True), wh)
 
 
 def clustered_write(spark: SparkSession, tables_dir: str) -> DataFrame:

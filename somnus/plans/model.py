@@ -26,12 +26,12 @@ DEFAULT_RUN_TS = "2024-10-01 06:00:00"
 
 class ClinicModel:
     def __init__(self, spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
-                 run_ts=DEFAULT_RUN_TS, materialize_raw: bool = False):
+                 run_ts=DEFAULT_RUN_TS, store_marks: bool = False):
         self.spark = spark
         self.tables_dir = tables_dir
         self.as_of = as_of
         self.run_ts = run_ts
-        self.materialize_raw = materialize_raw
+        self.store_marks = store_marks
 
     # landing ---------------------------------------------------------------
     def landing(self, table: schemas.RawTable, with_delivery: bool = True) -> DataFrame:
@@ -53,12 +53,15 @@ class ClinicModel:
 
     def _build_raw(self, table: schemas.RawTable) -> DataFrame:
         if table.mark_column:
-            replayed = raw.raw_incremental(self.landing(table), table)
-            # With materialize_raw the replayed load is stored once in the
-            # checkpoint folder, so plans that read a raw table several times scan
-            # it instead of replaying the deliveries again; a plan that reads it
-            # once is cheaper without the extra write.
-            return stored(replayed, f"raw-{table.name}") if self.materialize_raw else replayed
+            landing = self.landing(table)
+            marks = raw.load_marks(landing, table)
+            # With store_marks the outcome of the load rule, one row per delivery, is
+            # stored once in the checkpoint folder, so plans that read a raw table
+            # several times scan only the columns they need and don't replay the
+            # deliveries again; a plan that reads it once is cheaper without the write.
+            if self.store_marks:
+                marks = stored(marks, f"marks-{table.name}")
+            return raw.raw_from_replay(raw.with_marks(landing, table, marks), table)
         return raw.raw_snapshot(self.landing(table), table, self.run_ts)
 
     # staging -----------------------------------------------------------------
@@ -143,7 +146,7 @@ class WarehouseModel(ClinicModel):
     def __init__(self, spark: SparkSession, warehouse, as_of=DEFAULT_AS_OF,
                  run_ts=DEFAULT_RUN_TS):
         super().__init__(spark, tables_dir=None, as_of=as_of, run_ts=run_ts,
-                         materialize_raw=False)
+                         store_marks=False)
         self.warehouse = warehouse
 
     def _build_raw(self, table: schemas.RawTable) -> DataFrame:

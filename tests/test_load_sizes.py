@@ -86,3 +86,17 @@ def test_a_snapshot_is_parsed_once(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
     entry = load_snapshot(wh, schemas.CLINICS, clinics.mapInPandas(parse, clinics.schema), "clinics").first()
     assert (entry["status"], entry["rows_ingested"], parsed.value) == ("success", 2, 2)
+
+
+def test_models_store_marks_and_no_second_copy_of_the_rows(spark, monkeypatch):
+    table, at = schemas.APPOINTMENTS, dt.datetime(2024, 1, 2)
+    rows = spark.createDataFrame([(f"a{i}", at - dt.timedelta(days=1), at) for i in range(50)],
+                                 "appointment_id string, created_at timestamp_ntz, received_at timestamp_ntz")
+    rows = rows.select(*[F.col(name) if name in rows.columns else F.lit(None).cast(kind).alias(name) for name, kind in table.columns],
+                       "received_at")
+    kept, store = [], model.stored
+    monkeypatch.setattr(model, "stored", lambda df, purpose: kept.append(store(df, purpose)) or kept[-1])
+    clinic = model.ClinicModel(spark, "", store_marks=True)
+    monkeypatch.setattr(clinic, "landing", lambda table: rows)
+    assert clinic.raw("appointments").count() == 50
+    assert [df.count() for df in kept] == [1]
